@@ -4,21 +4,26 @@ A tick series (one coin may carry a large share of all ticks) cannot be held
 in one task. The EMA recurrence is affine in the carried average, so the
 series is cut into time blocks and scanned in three phases:
 
-1. Per block (grouped by ``(symbol, block)``): a summary of how the block maps
-   the incoming state to its outgoing one: row and observation counts, leading
-   and trailing null runs, the first value ``x1``, the block's own EMA end value
-   when seeded at ``x1`` and the product ``A`` of the decay factors after it.
-   Then ``end(e1) = end(x1) + A * (e1 - x1)``.
+1. Per block: a summary of how the block maps the incoming state to its
+   outgoing one: row and observation counts, leading and trailing null runs,
+   the first value ``x1``, the block's own EMA end value when seeded at ``x1``
+   and the product ``A`` of the decay factors after it, so that
+   ``end(e1) = end(x1) + A * (e1 - x1)``.
 2. Per symbol, over its block summaries only (one small row per block): a
    sequential scan giving each block's incoming state ``(e_in, k_in)``, the
    average before the block and the null run pending at its start.
-3. Per block again (a cogroup of the block's ticks with its state): the exact
-   recurrence, seeded with ``e_in`` followed by the pending nulls.
+3. Per block again: the exact recurrence, seeded with ``e_in`` followed by the
+   pending nulls.
+
+Phases 1 and 3 hash-partition rows by ``(symbol, block)``, sort within
+partitions and run one vectorized pandas pass per Arrow batch (a grouped EWM
+over all blocks in the batch; a block cut by a batch boundary is carried into
+the next batch). Memory per task is bounded by the batch plus one block, set by
+``block_seconds``.
 
 The result equals the one-pass recursion up to floating-point rounding (well
 within 1e-12 of the series' largest price); no tick is dropped or repeated and
-series never affect each other. Memory per task is bounded by the block, set
-by ``block_seconds``.
+series never affect each other.
 
 Null handling matches the bar EMAs: seeded at the first non-null value, a null
 repeats the previous average, and after ``k`` nulls the previous average weighs
@@ -35,46 +40,91 @@ from pyspark.sql import types as T
 
 from candlewick.operators.bars import bucket_start
 
-DEFAULT_BLOCK_SECONDS = 3600
+DEFAULT_BLOCK_SECONDS = 86400
 # Beyond this many pending nulls the carried average's weight (1 - a)^(k + 1)
 # is 0 in doubles for every span used here, so longer runs change nothing.
 MAX_PENDING_NULLS = 10_000
 
 
+def _batch_helpers():
+    """Helpers shared by the per-partition passes, built inside the pickled
+    closures so Python workers only need numpy and pandas."""
+
+    def _blocks(batches, fn):
+        """Feed ``fn`` whole blocks: rows arrive sorted by (symbol, block), and the
+        last block of a batch may continue in the next one."""
+        import pandas as pd
+
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = (pdf["symbol"] == pdf["symbol"].iloc[-1]) & (pdf["block"] == pdf["block"].iloc[-1])
+            carry = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                yield fn(done.reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield fn(carry.reset_index(drop=True))
+
+
+    def _group_ids(pdf):
+        import numpy as np
+
+        new = (pdf["symbol"] != pdf["symbol"].shift()) | (pdf["block"] != pdf["block"].shift())
+        return np.cumsum(new.to_numpy()) - 1
+
+    return _blocks, _group_ids
+
+
 def _summary_fn(spans: Sequence[int], value: str):
     spans = [int(s) for s in spans]
+    _blocks, _group_ids = _batch_helpers()
 
     def summarize(pdf):
         import numpy as np
         import pandas as pd
 
-        pdf = pdf.sort_values(["ts", "seq"], kind="mergesort")
+        gid = _group_ids(pdf)
         x = pdf[value].to_numpy(dtype="float64")
-        obs = np.flatnonzero(~np.isnan(x))
-        row = {
-            "symbol": pdf["symbol"].iloc[0],
-            "block": pdf["block"].iloc[0],
-            "n": len(x),
-            "nobs": len(obs),
-        }
-        if len(obs) == 0:
-            row.update({"lead": len(x), "trail": len(x), "x1": np.nan})
-            for s in spans:
-                row[f"end_{s}"] = np.nan
-                row[f"a_{s}"] = np.nan
-            return pd.DataFrame([row])
-        first, last = obs[0], obs[-1]
-        gaps = np.diff(obs) - 1
-        row.update({"lead": int(first), "trail": int(len(x) - 1 - last), "x1": x[first]})
-        tail = pd.Series(x[first:])
+        obs = ~np.isnan(x)
+        pos = pdf.groupby(gid).cumcount().to_numpy()
+        first_rows = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
+        out = pd.DataFrame(
+            {
+                "symbol": pdf["symbol"].to_numpy()[first_rows],
+                "block": pdf["block"].to_numpy()[first_rows],
+                "n": np.bincount(gid).astype("int64"),
+            }
+        )
+        ngroups = len(out)
+        out["nobs"] = np.bincount(gid, weights=obs, minlength=ngroups).astype("int64")
+        o = pd.DataFrame({"g": gid[obs], "pos": pos[obs], "x": x[obs]})
+        firsts = o.groupby("g").agg(lead=("pos", "min"), lastpos=("pos", "max"), x1=("x", "first"))
+        firsts = firsts.reindex(range(ngroups))
+        out["lead"] = firsts["lead"].fillna(out["n"]).to_numpy().astype("int64")
+        out["trail"] = np.where(
+            out["nobs"] > 0, out["n"] - 1 - firsts["lastpos"].fillna(0).to_numpy(), out["n"]
+        ).astype("int64")
+        out["x1"] = firsts["x1"].to_numpy()
+        gaps = o.groupby("g")["pos"].diff().to_numpy() - 1.0
+        series = pd.Series(x)
         for s in spans:
             a = 2.0 / (s + 1.0)
-            row[f"end_{s}"] = float(tail.ewm(span=s, adjust=False).mean().iloc[-1])
+            ew = series.groupby(gid).ewm(span=s, adjust=False).mean().to_numpy()
+            last_rows = np.r_[first_rows[1:] - 1, len(x) - 1]
+            out[f"end_{s}"] = ew[last_rows]
             w = (1.0 - a) ** (gaps + 1.0)
-            row[f"a_{s}"] = float(np.exp(np.sum(np.log(w) - np.log(w + a))))
-        return pd.DataFrame([row])
+            logc = np.where(np.isnan(gaps), 0.0, np.log(w) - np.log(w + a))
+            out[f"a_{s}"] = np.exp(np.bincount(o["g"].to_numpy(), weights=logc, minlength=ngroups))
+        return out
+
+    def run(batches):
+        yield from _blocks(batches, summarize)
 
-    return summarize
+    return run
 
 
 def _carry_fn(spans: Sequence[int]):
@@ -115,29 +165,48 @@ def _carry_fn(spans: Sequence[int]):
 
 def _replay_fn(spans: Sequence[int], value: str, max_pending: int):
     spans = [int(s) for s in spans]
+    _blocks, _group_ids = _batch_helpers()
 
-    def replay(ticks, state):
+    def replay(pdf):
         import numpy as np
         import pandas as pd
 
-        ticks = ticks.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
-        x = ticks[value].to_numpy(dtype="float64")
-        out = ticks[["symbol", "ts", "seq"]].copy()
-        st = state.iloc[0] if len(state) else None
+        gid = _group_ids(pdf)
+        kind = pdf["_kind"].to_numpy()
+        st = pdf[kind == 0]
+        tk = pdf[kind == 1]
+        st_gid, tk_gid = gid[kind == 0], gid[kind == 1]
+        seed0 = st[f"e_in_{spans[0]}"].to_numpy(dtype="float64")
+        has_seed = ~np.isnan(seed0)
+        pending = np.minimum(st["k_in"].fillna(0).to_numpy(dtype="int64"), max_pending)
+        n_prefix = np.where(has_seed, 1 + pending, 0)
+        total = int(n_prefix.sum())
+        pre_gid = np.repeat(st_gid, n_prefix)
+        offs = np.arange(total) - np.repeat(np.cumsum(n_prefix) - n_prefix, n_prefix)
+        all_gid = np.concatenate([pre_gid, tk_gid])
+        part = np.concatenate([np.zeros(total), np.ones(len(tk_gid))])
+        rank = np.concatenate([np.arange(total), np.arange(len(tk_gid))])
+        order = np.lexsort((rank, part, all_gid))
+        keep = part[order] == 1
+        out = pd.DataFrame(
+            {
+                "symbol": tk["symbol"].to_numpy(),
+                "ts": tk["ts"].to_numpy(),
+                "seq": tk["seq"].to_numpy(),
+            }
+        )
         for s in spans:
-            e_in = np.nan if st is None else float(st[f"e_in_{s}"])
-            if np.isnan(e_in):
-                seeded = x
-                skip = 0
-            else:
-                pending = min(int(st["k_in"]), max_pending)
-                seeded = np.concatenate([[e_in], np.full(pending, np.nan), x])
-                skip = 1 + pending
-            ema = pd.Series(seeded).ewm(span=s, adjust=False).mean().to_numpy()[skip:]
-            out[f"ema_{s}"] = ema
+            seeds = np.repeat(st[f"e_in_{s}"].to_numpy(dtype="float64"), n_prefix)
+            vals = np.concatenate([np.where(offs == 0, seeds, np.nan), tk[value].to_numpy(dtype="float64")])
+            ordered = pd.Series(vals[order])
+            ew = ordered.groupby(all_gid[order]).ewm(span=s, adjust=False).mean().to_numpy()
+            out[f"ema_{s}"] = ew[keep]
         return out
 
-    return replay
+    def run(batches):
+        yield from _blocks(batches, replay)
+
+    return run
 
 
 def ema_blocked(
@@ -145,11 +214,15 @@ def ema_blocked(
     spans: Sequence[int] = (12, 26),
     value: str = "price",
     block_seconds: int = DEFAULT_BLOCK_SECONDS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per tick ``(symbol, ts, seq)``, ``ema_<span>`` of ``value`` ordered by
     ``(ts, seq)`` within each symbol, computed block by block."""
+    spark = ticks.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = ticks.select(
-        "symbol", "ts", "seq", value, bucket_start(F.col("ts"), block_seconds).alias("block")
+        "symbol", "ts", "seq", F.col(value).cast("double").alias(value),
+        bucket_start(F.col("ts"), block_seconds).alias("block"),
     )
     summary_fields = [
         T.StructField("symbol", T.StringType()),
@@ -165,8 +238,10 @@ def ema_blocked(
             T.StructField(f"end_{s}", T.DoubleType()),
             T.StructField(f"a_{s}", T.DoubleType()),
         ]
-    summaries = keyed.groupBy("symbol", "block").applyInPandas(
-        _summary_fn(spans, value), schema=T.StructType(summary_fields)
+    summaries = (
+        keyed.repartition(n, "symbol", "block")
+        .sortWithinPartitions("symbol", "block", "ts", "seq")
+        .mapInPandas(_summary_fn(spans, value), schema=T.StructType(summary_fields))
     )
     state_fields = [
         T.StructField("symbol", T.StringType()),
@@ -174,8 +249,17 @@ def ema_blocked(
     ]
     state_fields += [T.StructField(f"e_in_{s}", T.DoubleType()) for s in spans]
     state_fields += [T.StructField("k_in", T.LongType())]
-    states = summaries.groupBy("symbol").applyInPandas(
-        _carry_fn(spans), schema=T.StructType(state_fields)
+    states = summaries.groupBy("symbol").applyInPandas(_carry_fn(spans), schema=T.StructType(state_fields))
+    tagged_ticks = keyed.select(
+        "symbol", "block", F.lit(1).alias("_kind"), "ts", "seq", value,
+        *[F.lit(None).cast("double").alias(f"e_in_{s}") for s in spans],
+        F.lit(None).cast("long").alias("k_in"),
+    )
+    tagged_states = states.select(
+        "symbol", "block", F.lit(0).alias("_kind"),
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("seq"),
+        F.lit(None).cast("double").alias(value),
+        *[F.col(f"e_in_{s}") for s in spans], "k_in",
     )
     out_fields = [
         T.StructField("symbol", T.StringType()),
@@ -183,7 +267,8 @@ def ema_blocked(
         T.StructField("seq", T.LongType()),
     ] + [T.StructField(f"ema_{s}", T.DoubleType()) for s in spans]
     return (
-        keyed.groupBy("symbol", "block")
-        .cogroup(states.groupBy("symbol", "block"))
-        .applyInPandas(_replay_fn(spans, value, MAX_PENDING_NULLS), schema=T.StructType(out_fields))
+        tagged_ticks.unionByName(tagged_states)
+        .repartition(n, "symbol", "block")
+        .sortWithinPartitions("symbol", "block", "_kind", "ts", "seq")
+        .mapInPandas(_replay_fn(spans, value, MAX_PENDING_NULLS), schema=T.StructType(out_fields))
     )
