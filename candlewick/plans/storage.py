@@ -1,9 +1,10 @@
 """Where jobs write their tables.
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
-(read from the session, never invented here), under ``candlewick/<table>``. A
-caller may pass an explicit root instead. Writing a table is also how jobs cut
-lineage between stages; nothing uses a machine-local temporary folder.
+(read from the session, never invented here), under ``candlewick/<table>``;
+without it, into the session's table warehouse (``spark.sql.warehouse.dir``).
+A caller may pass an explicit root instead. Writing a table is also how jobs
+cut lineage between stages; nothing uses a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -26,8 +27,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_root(spark: SparkSession) -> str:
+    """``<spark.checkpoint.dir>/candlewick``, else ``<warehouse>/candlewick``."""
+    try:
+        return shared_root(spark) + "/candlewick"
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/candlewick"
+
+
 def output_path(spark: SparkSession, table: str, root: str | None = None) -> str:
-    base = root.rstrip("/") if root else shared_root(spark) + "/candlewick"
+    base = root.rstrip("/") if root else table_root(spark)
     return f"{base}/{table}"
 
 
