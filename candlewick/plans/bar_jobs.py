@@ -138,3 +138,181 @@ def rsi_zone_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select(*KEY, "from_zone", F.col("zone").alias("to_zone"), "rsi")
     )
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names).
+# Each statement states what its job returns; timestamps are UTC instants.
+
+CLEAN_BARS_CTE = """
+clean_bars AS (
+    SELECT symbol, interval, ts, open, high, low, close, volume, downloaded_at
+    FROM (
+        SELECT symbol, interval, timezone('UTC', Date) AS ts,
+               CASE WHEN isfinite(Open) THEN Open END AS open,
+               CASE WHEN isfinite(High) THEN High END AS high,
+               CASE WHEN isfinite(Low) THEN Low END AS low,
+               CASE WHEN isfinite(Close) THEN Close END AS close,
+               CAST(Volume AS DOUBLE) AS volume,
+               timezone('UTC', downloaded_at) AS downloaded_at,
+               row_number() OVER (PARTITION BY symbol, interval, Date ORDER BY downloaded_at DESC) AS rn
+        FROM vendor_bars
+    )
+    WHERE rn = 1
+)"""
+
+LOOKBACK_CTE = """
+lookback_bars AS (
+    SELECT symbol, interval, ts, open, high, low, close, volume
+    FROM (
+        SELECT *, max(ts) OVER (PARTITION BY symbol, interval) AS as_of
+        FROM clean_bars
+    )
+    WHERE ts > as_of - CASE interval WHEN '1d' THEN INTERVAL 12 MONTH
+                                     WHEN '1h' THEN INTERVAL 1 MONTH
+                                     WHEN '4h' THEN INTERVAL 3 MONTH END
+)"""
+
+BARS_NORMALIZE_SQL = """
+SELECT symbol, interval, timezone('UTC', Date) AS ts,
+       CASE WHEN isfinite(Open) THEN Open END AS open,
+       CASE WHEN isfinite(High) THEN High END AS high,
+       CASE WHEN isfinite(Low) THEN Low END AS low,
+       CASE WHEN isfinite(Close) THEN Close END AS close,
+       CAST(Volume AS DOUBLE) AS volume,
+       timezone('UTC', downloaded_at) AS downloaded_at
+FROM vendor_bars
+"""
+
+BARS_INGEST_SQL = "WITH" + CLEAN_BARS_CTE + "\nSELECT * FROM clean_bars"
+
+BARS_SCAN_SQL = """
+SELECT symbol, interval, timezone('UTC', Date) AS Date, Open, High, Low, Close, Volume,
+       timezone('UTC', downloaded_at) AS downloaded_at
+FROM vendor_bars
+WHERE symbol IN (
+    SELECT upper(asset) FROM signal_requests
+    WHERE market IN ('stock', 'forex') AND asset IS NOT NULL
+)
+"""
+
+LOOKBACK_FILTER_SQL = "WITH" + CLEAN_BARS_CTE + "," + LOOKBACK_CTE + "\nSELECT * FROM lookback_bars"
+
+MIN_HISTORY_GATE_SQL = (
+    "WITH" + CLEAN_BARS_CTE + "," + LOOKBACK_CTE + """
+SELECT symbol, interval, ts, open, high, low, close, volume
+FROM (SELECT *, count(*) OVER (PARTITION BY symbol, interval) AS n FROM lookback_bars)
+WHERE n >= 31
+"""
+)
+
+COMPLETE_ROWS_SQL = (
+    "WITH" + CLEAN_BARS_CTE + "," + LOOKBACK_CTE + """
+SELECT * FROM lookback_bars
+WHERE symbol IS NOT NULL AND interval IS NOT NULL AND ts IS NOT NULL AND open IS NOT NULL
+  AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+"""
+)
+
+_SERIES_WINDOWS = """
+WINDOW w AS (PARTITION BY symbol, interval ORDER BY ts),
+       w7 AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w14 AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
+
+DELTA_CTE = """
+deltas AS (
+    SELECT symbol, interval, ts, close,
+           close - lag(close) OVER (PARTITION BY symbol, interval ORDER BY ts) AS delta
+    FROM clean_bars
+)"""
+
+GAIN_LOSS_CTE = """
+gain_loss AS (
+    SELECT symbol, interval, ts,
+           CASE WHEN count(*) OVER w14 = 14
+                THEN avg(CASE WHEN delta > 0 THEN delta ELSE 0.0 END) OVER w14 END AS avg_gain,
+           CASE WHEN count(*) OVER w14 = 14
+                THEN avg(CASE WHEN delta < 0 THEN -delta ELSE 0.0 END) OVER w14 END AS avg_loss
+    FROM deltas
+    WINDOW w14 AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)"""
+
+RSI_CTE = """
+rsi_rows AS (
+    SELECT symbol, interval, ts,
+           100.0 - 100.0 / (1.0 + avg_gain / (avg_loss + CAST(1e-9 AS DOUBLE))) AS rsi
+    FROM gain_loss
+)"""
+
+PRICE_DELTA_SQL = "WITH" + CLEAN_BARS_CTE + "," + DELTA_CTE + "\nSELECT * FROM deltas"
+
+AVG_GAIN_LOSS_SQL = "WITH" + CLEAN_BARS_CTE + "," + DELTA_CTE + "," + GAIN_LOSS_CTE + "\nSELECT * FROM gain_loss"
+
+RSI_SQL = (
+    "WITH" + CLEAN_BARS_CTE + "," + DELTA_CTE + "," + GAIN_LOSS_CTE + "," + RSI_CTE
+    + "\nSELECT * FROM rsi_rows"
+)
+
+RSI_ZONE_SQL = (
+    "WITH" + CLEAN_BARS_CTE + "," + DELTA_CTE + "," + GAIN_LOSS_CTE + "," + RSI_CTE + """
+SELECT symbol, interval, ts, rsi,
+       CASE WHEN rsi IS NULL THEN NULL WHEN rsi > 70 THEN 'overbought'
+            WHEN rsi < 30 THEN 'oversold' ELSE 'neutral' END AS zone
+FROM rsi_rows
+"""
+)
+
+RSI_ZONE_ALERTS_SQL = (
+    "WITH" + CLEAN_BARS_CTE + "," + DELTA_CTE + "," + GAIN_LOSS_CTE + "," + RSI_CTE + """,
+zones AS (
+    SELECT symbol, interval, ts, rsi,
+           CASE WHEN rsi IS NULL THEN NULL WHEN rsi > 70 THEN 'overbought'
+                WHEN rsi < 30 THEN 'oversold' ELSE 'neutral' END AS zone
+    FROM rsi_rows
+),
+changes AS (
+    SELECT *, lag(zone) OVER (PARTITION BY symbol, interval ORDER BY ts) AS from_zone FROM zones
+)
+SELECT symbol, interval, ts, from_zone, zone AS to_zone, rsi
+FROM changes
+WHERE zone IS NOT NULL AND from_zone IS NOT NULL AND zone <> from_zone
+"""
+)
+
+SMA_SQL = (
+    "WITH" + CLEAN_BARS_CTE + """
+SELECT symbol, interval, ts,
+       CASE WHEN count(close) OVER w7 = 7 THEN avg(close) OVER w7 END AS ma7,
+       CASE WHEN count(close) OVER w30 = 30 THEN avg(close) OVER w30 END AS ma30
+FROM clean_bars
+""" + _SERIES_WINDOWS
+)
+
+VOLATILITY_SQL = (
+    "WITH" + CLEAN_BARS_CTE + """
+SELECT symbol, interval, ts,
+       CASE WHEN count(close) OVER w14 = 14 THEN stddev_samp(close) OVER w14 END AS volatility
+FROM clean_bars
+""" + _SERIES_WINDOWS
+)
+
+BOLLINGER_SQL = (
+    "WITH" + CLEAN_BARS_CTE + """
+SELECT symbol, interval, ts,
+       CASE WHEN count(close) OVER w20 = 20
+            THEN avg(close) OVER w20 + 2.0 * stddev_samp(close) OVER w20 END AS bb_upper,
+       CASE WHEN count(close) OVER w20 = 20
+            THEN avg(close) OVER w20 - 2.0 * stddev_samp(close) OVER w20 END AS bb_lower
+FROM clean_bars
+""" + _SERIES_WINDOWS
+)
+
+DIRECTION_LABEL_SQL = (
+    "WITH" + CLEAN_BARS_CTE + """
+SELECT symbol, interval, ts,
+       CAST(CASE WHEN lead(close) OVER w > close THEN 1 ELSE 0 END AS INTEGER) AS target
+FROM clean_bars
+""" + _SERIES_WINDOWS
+)

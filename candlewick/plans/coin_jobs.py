@@ -143,3 +143,51 @@ def coin_signal_board_job(spark: SparkSession, data_dir: str, out_root: str | No
     path = output_path(spark, "coin_board", out_root)
     write_table(coin_board(spark, data_dir).select(*cols), path)
     return spark.read.parquet(path).select(*cols)
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names).
+
+_CHART_REASON = """
+    CASE WHEN payload IS NULL THEN 'missing'
+         WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'bad_json'
+         WHEN coalesce(json_type(payload, '$.prices'), '') <> 'ARRAY'
+              OR coalesce(json_type(payload, '$.total_volumes'), '') <> 'ARRAY' THEN 'no_prices'
+         WHEN json_array_length(payload, '$.prices') <> json_array_length(payload, '$.total_volumes')
+              THEN 'length_mismatch'
+    END"""
+
+_QUOTE_ENTRY = "json_extract(payload, '$.\"' || coin || '\"')"
+
+_QUOTE_REASON = """
+    CASE WHEN payload IS NULL THEN 'missing'
+         WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'bad_json'
+         WHEN NOT list_contains(json_keys(payload), coin) THEN 'coin_absent'
+         WHEN coalesce(json_type(ENTRY), '') <> 'OBJECT'
+              OR NOT list_has_all(json_keys(ENTRY), ['usd', 'usd_market_cap', 'usd_24h_vol', 'usd_24h_change'])
+              THEN 'bad_fields'
+    END""".replace("ENTRY", _QUOTE_ENTRY)
+
+INGEST_QUARANTINE_SQL = (
+    """
+SELECT 'chart' AS kind, payload_id, coin,""" + _CHART_REASON + """ AS reason
+FROM (SELECT DISTINCT ON (payload_id) * FROM chart_payloads)
+UNION ALL
+SELECT 'quote' AS kind, payload_id, coin,""" + _QUOTE_REASON + """ AS reason
+FROM (SELECT DISTINCT ON (payload_id) * FROM quote_payloads)
+"""
+)
+
+QUOTE_INGEST_SQL = (
+    """
+WITH q AS (
+    SELECT payload_id, coin, timezone('UTC', fetched_at) AS fetched_at, payload,""" + _QUOTE_REASON + """ AS reason
+    FROM (SELECT DISTINCT ON (payload_id) * FROM quote_payloads)
+)
+SELECT payload_id, coin, fetched_at,
+       CAST(json_extract(ENTRY, '$.usd') AS DOUBLE) AS usd,
+       CAST(json_extract(ENTRY, '$.usd_market_cap') AS DOUBLE) AS usd_market_cap,
+       CAST(json_extract(ENTRY, '$.usd_24h_vol') AS DOUBLE) AS usd_24h_vol,
+       CAST(json_extract(ENTRY, '$.usd_24h_change') AS DOUBLE) AS usd_24h_change
+FROM q WHERE reason IS NULL
+""".replace("ENTRY", _QUOTE_ENTRY)
+)

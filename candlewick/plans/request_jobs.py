@@ -217,3 +217,53 @@ def request_signal_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "market", "timeframe", "symbol", "status", "n_bars",
         *[F.when(ok, F.col(c)).alias(c) for c in value_cols],
     )
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names).
+
+SYMBOL_NORMALIZE_SQL = """
+SELECT request_id, market, asset,
+       coalesce(upper(asset), CASE market WHEN 'stock' THEN 'BBCA.JK' ELSE 'USDIDR=X' END) AS symbol
+FROM signal_requests
+WHERE market IN ('stock', 'forex')
+"""
+
+_TIMEFRAME_CASES = """
+       CASE WHEN market IN ('stock', 'forex') AND timeframe IN ('Daily', 'H1', 'H4') THEN 'vendor_bars'
+            WHEN market = 'crypto' AND timeframe IN ('Daily', 'H1', 'H4') THEN 'chart_payloads' END AS source,
+       CASE WHEN market IN ('stock', 'forex') THEN
+                 CASE timeframe WHEN 'Daily' THEN '1y' WHEN 'H1' THEN '1mo' WHEN 'H4' THEN '3mo' END
+            WHEN market = 'crypto' THEN
+                 CASE timeframe WHEN 'Daily' THEN '90d' WHEN 'H1' THEN '30d' WHEN 'H4' THEN '30d' END
+       END AS lookback,
+       CASE WHEN market IN ('stock', 'forex') THEN
+                 CASE timeframe WHEN 'Daily' THEN '1d' WHEN 'H1' THEN '1h' WHEN 'H4' THEN '4h' END
+       END AS bar_size"""
+
+TIMEFRAME_RESOLVE_SQL = "SELECT request_id, market, timeframe," + _TIMEFRAME_CASES + "\nFROM signal_requests"
+
+ASSET_LOOKUP_SQL = """
+SELECT r.request_id, r.asset,
+       CASE WHEN r.asset IS NULL THEN (SELECT symbol FROM asset_catalog WHERE position = 1)
+            ELSE c.symbol END AS symbol
+FROM signal_requests r
+LEFT JOIN asset_catalog c ON c.display_name = r.asset
+WHERE r.market = 'crypto'
+"""
+
+REQUEST_RESOLVE_SQL = """
+WITH sym AS (
+    SELECT r.request_id,
+           CASE WHEN r.market IN ('stock', 'forex')
+                     THEN coalesce(upper(r.asset), CASE r.market WHEN 'stock' THEN 'BBCA.JK' ELSE 'USDIDR=X' END)
+                WHEN r.market = 'crypto' AND r.asset IS NULL
+                     THEN (SELECT symbol FROM asset_catalog WHERE position = 1)
+                WHEN r.market = 'crypto' THEN c.symbol END AS symbol
+    FROM signal_requests r
+    LEFT JOIN asset_catalog c ON r.market = 'crypto' AND c.display_name = r.asset
+)
+SELECT r.request_id, r.market, r.timeframe, s.symbol,""" + _TIMEFRAME_CASES + """,
+       CAST(CASE WHEN r.horizon IS NULL THEN 3
+                 WHEN r.horizon BETWEEN 1 AND 7 THEN r.horizon END AS INTEGER) AS horizon
+FROM signal_requests r JOIN sym s USING (request_id)
+"""

@@ -77,3 +77,53 @@ def quote_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ema_blocked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick-level EMAs of price per symbol over the clean ticks, in blocks."""
     return ema_blocked(clean_ticks(spark, data_dir)).select("symbol", "ts", "seq", "ema_12", "ema_26")
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names).
+
+CLEAN_TICKS_CTE = """
+clean_ticks AS (
+    SELECT symbol, timezone('UTC', ts) AS ts, seq, price, volume,
+           timezone('UTC', received_at) AS received_at
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn FROM ticks
+    )
+    WHERE rn = 1
+)"""
+
+TICK_DEDUP_SQL = "WITH" + CLEAN_TICKS_CTE + "\nSELECT * FROM clean_ticks"
+
+RESAMPLE_BARS_SQL = (
+    "WITH" + CLEAN_TICKS_CTE + """
+SELECT symbol, date_trunc('hour', ts) AS ts,
+       first(price ORDER BY ts, seq) AS open,
+       max(price) AS high,
+       min(price) AS low,
+       last(price ORDER BY ts, seq) AS close,
+       sum(volume) AS volume,
+       count(*) AS n_ticks
+FROM clean_ticks
+WHERE price IS NOT NULL
+GROUP BY symbol, date_trunc('hour', ts)
+"""
+)
+
+QUOTE_24H_SQL = (
+    "WITH" + CLEAN_TICKS_CTE + """,
+priced AS (SELECT * FROM clean_ticks WHERE price IS NOT NULL),
+last_tick AS (
+    SELECT symbol, last(ts ORDER BY ts, seq) AS last_ts, last(price ORDER BY ts, seq) AS last_price
+    FROM priced GROUP BY symbol
+),
+agg AS (
+    SELECT p.symbol, l.last_ts, l.last_price,
+           sum(CASE WHEN p.ts > l.last_ts - INTERVAL 24 HOUR THEN p.volume END) AS volume_24h,
+           last(p.price ORDER BY p.ts, p.seq) FILTER (WHERE p.ts <= l.last_ts - INTERVAL 24 HOUR) AS ref
+    FROM priced p JOIN last_tick l USING (symbol)
+    GROUP BY p.symbol, l.last_ts, l.last_price
+)
+SELECT symbol, last_ts AS ts, last_price, volume_24h,
+       CASE WHEN ref IS NULL OR ref = 0 THEN NULL ELSE (last_price - ref) / ref * 100.0 END AS change_24h_pct
+FROM agg
+"""
+)
