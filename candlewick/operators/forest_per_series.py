@@ -38,7 +38,7 @@ def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, t
         pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
         out = {k: [pdf[k].iloc[0]] for k in keys}
         out["ts"] = [pdf["ts"].iloc[-1]]
-        y = pdf[label_col].to_numpy(dtype="int64")
+        y = pdf[label_col].to_numpy(dtype="float64")
         if len(np.unique(y)) < 2:
             out["prob_down"] = [None]
             out["prob_up"] = [None]
@@ -46,54 +46,75 @@ def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, t
         X = pdf[zcols].to_numpy(dtype="float64")
         q = X[-1]
         n, m = X.shape
-        total = np.zeros(2)
+        # Per tree: bootstrap counts, then one feature order per level, drawn
+        # from the tree's own stream.
+        counts = np.empty((trees, n))
+        perms = np.empty((trees, depth, m), dtype="int64")
         for t in range(trees):
             rng = np.random.default_rng([seed, t])
-            counts = np.bincount(rng.integers(0, n, n), minlength=n).astype("float64")
-            idx = np.flatnonzero(counts)
-            for level in range(depth + 1):
-                w = counts[idx]
-                yy = y[idx]
-                pos = float(np.sum(w[yy == 1]))
-                tot = float(np.sum(w))
-                if level == depth or len(idx) < 2 or pos == 0.0 or pos == tot:
-                    break
-                best = None
-                done = 0
-                for f in rng.permutation(m):
-                    if done >= tried:
-                        break
-                    xv = X[idx, f]
-                    order = np.argsort(xv, kind="mergesort")
-                    xs, ws, ys = xv[order], w[order], yy[order]
-                    if xs[0] == xs[-1]:
-                        continue
-                    done += 1
-                    cw = np.cumsum(ws)[:-1]
-                    cp = np.cumsum(ws * ys)[:-1]
-                    valid = xs[1:] > xs[:-1]
-                    lw, lp = cw, cp
-                    rw, rp = tot - cw, pos - cp
-                    gl = 1.0 - (lp / lw) ** 2 - (1.0 - lp / lw) ** 2
-                    gr = 1.0 - (rp / rw) ** 2 - (1.0 - rp / rw) ** 2
-                    cost = np.where(valid, lw * gl + rw * gr, np.inf)
-                    i = int(np.argmin(cost))
-                    if best is None or cost[i] < best[0]:
-                        thr = (xs[i] + xs[i + 1]) / 2.0
-                        if thr == xs[i + 1]:
-                            thr = xs[i]
-                        best = (cost[i], f, thr)
-                if best is None:
-                    break
-                _, f, thr = best
-                side = X[idx, f] <= thr
-                idx = idx[side] if q[f] <= thr else idx[~side]
-            w = counts[idx]
-            share_up = float(np.sum(w[y[idx] == 1]) / np.sum(w))
-            total += (1.0 - share_up, share_up)
-        prob = total / trees
-        out["prob_down"] = [float(prob[0])]
-        out["prob_up"] = [float(prob[1])]
+            counts[t] = np.bincount(rng.integers(0, n, n), minlength=n)
+            for level in range(depth):
+                perms[t, level] = rng.permutation(m)
+        order = np.argsort(X, axis=0, kind="mergesort")
+        xs = np.take_along_axis(X, order, axis=0)
+        inside = counts > 0
+        active = np.ones(trees, dtype=bool)
+        rows = np.arange(trees)
+        pos_idx = np.arange(n)
+        for level in range(depth):
+            w = np.where(inside, counts, 0.0)
+            tot = w.sum(axis=1)
+            pos = (w * y).sum(axis=1)
+            distinct = inside.sum(axis=1)
+            active &= (distinct >= 2) & (pos > 0) & (pos < tot)
+            if not active.any():
+                break
+            big = np.where(inside[:, :, None], X[None, :, :], np.inf).min(axis=1)
+            small = np.where(inside[:, :, None], X[None, :, :], -np.inf).max(axis=1)
+            varies = small > big
+            ranked = np.take_along_axis(varies, perms[:, level], axis=1)
+            chosen_rank = np.cumsum(ranked, axis=1)
+            candidate_in_order = ranked & (chosen_rank <= tried)
+            cost = np.full((trees, m), np.inf)
+            thr = np.zeros((trees, m))
+            for f in range(m):
+                o = order[:, f]
+                ws = w[:, o]
+                cw = np.cumsum(ws, axis=1)[:, :-1]
+                cp = np.cumsum(ws * y[o], axis=1)[:, :-1]
+                rw = tot[:, None] - cw
+                rp = pos[:, None] - cp
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    fl = cp / cw
+                    fr = rp / rw
+                    c = cw * (1.0 - fl**2 - (1.0 - fl) ** 2) + rw * (1.0 - fr**2 - (1.0 - fr) ** 2)
+                ok = (xs[1:, f] > xs[:-1, f])[None, :] & (cw > 0) & (rw > 0)
+                c = np.where(ok, c, np.inf)
+                i = np.argmin(c, axis=1)
+                cost[:, f] = c[rows, i]
+                ins = inside[:, o]
+                last_in = np.maximum.accumulate(np.where(ins, pos_idx, -1), axis=1)
+                next_in = np.minimum.accumulate(np.where(ins, pos_idx, n)[:, ::-1], axis=1)[:, ::-1]
+                left = xs[np.clip(last_in[rows, i], 0, n - 1), f]
+                right = xs[np.clip(next_in[rows, np.minimum(i + 1, n - 1)], 0, n - 1), f]
+                mid = (left + right) / 2.0
+                thr[:, f] = np.where(mid == right, left, mid)
+            in_order = np.take_along_axis(cost, perms[:, level], axis=1)
+            in_order = np.where(candidate_in_order, in_order, np.inf)
+            pick = np.argmin(in_order, axis=1)
+            feat = perms[rows, level, pick]
+            has_split = np.isfinite(in_order[rows, pick])
+            active &= has_split
+            t_thr = thr[rows, feat]
+            goes_left = q[feat] <= t_thr
+            row_left = X[:, feat].T <= t_thr[:, None]
+            keep = np.where(goes_left[:, None], row_left, ~row_left)
+            inside = np.where(active[:, None], inside & keep, inside)
+        w = np.where(inside, counts, 0.0)
+        share_up = (w * y).sum(axis=1) / w.sum(axis=1)
+        prob_up = float(share_up.mean())
+        out["prob_down"] = [1.0 - prob_up]
+        out["prob_up"] = [prob_up]
         return pd.DataFrame(out)
 
     return score
@@ -116,4 +137,8 @@ def forest_score_per_series(
         T.StructField("prob_up", T.DoubleType()),
     ]
     fn = _path_forest_fn(list(keys), zcols, trees, depth, tried, seed)
-    return z.select(*keys, "ts", *zcols, LABEL).groupBy(*keys).applyInPandas(fn, schema=T.StructType(fields))
+    # Each group is CPU-heavy but its rows are few, so spread series over a
+    # fixed number of tasks (an explicit repartition is never coalesced).
+    n = int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = z.select(*keys, "ts", *zcols, LABEL).repartition(n, *keys)
+    return rows.groupBy(*keys).applyInPandas(fn, schema=T.StructType(fields))

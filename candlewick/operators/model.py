@@ -37,9 +37,10 @@ FOREST = {
     "bootstrap": True,
     "subsamplingRate": 1.0,
 }
-# Training rows are hash-partitioned into a fixed number of partitions and
-# sorted, so the forest's per-partition sampling is the same on every run.
-TRAIN_PARTITIONS = 8
+# Training settings that change speed, not the fitted trees: more memory per
+# pass lets each pass over the data split more nodes, and cached node ids
+# avoid re-walking trees for every row.
+FOREST_TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 
 def feature_matrix(indicators: DataFrame, keys: Sequence[str] = BAR_SERIES) -> DataFrame:
@@ -67,10 +68,16 @@ def _assembled(scored: DataFrame) -> DataFrame:
     return assembler.transform(scored)
 
 
-def training_frame(z: DataFrame, keys: Sequence[str] = BAR_SERIES) -> DataFrame:
-    """Assembled, labelled rows in a fixed layout for reproducible fits."""
+def training_frame(z: DataFrame, keys: Sequence[str] = BAR_SERIES, partitions: int | None = None) -> DataFrame:
+    """Assembled, labelled rows in a fixed layout for reproducible fits.
+
+    The forest samples per partition, so rows are hash-partitioned into a set
+    number of partitions (the session's shuffle partitions unless given) and
+    sorted within them: the same seed, input and setting give the same forest.
+    """
+    n = partitions or int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df = _assembled(z).withColumn("label", F.col(LABEL).cast("double"))
-    return df.repartition(TRAIN_PARTITIONS, *keys).sortWithinPartitions(*keys, "ts")
+    return df.repartition(n, *keys).sortWithinPartitions(*keys, "ts")
 
 
 def label_classes(z: DataFrame) -> int:
@@ -81,7 +88,7 @@ def forest_fit(z: DataFrame, keys: Sequence[str] = BAR_SERIES, **overrides) -> R
     """Fit one forest on every standardized row; None when labels hold one class."""
     if label_classes(z) < 2:
         return None
-    params = {**FOREST, **overrides}
+    params = {**FOREST, **FOREST_TRAINING, **overrides}
     clf = RandomForestClassifier(featuresCol="features", labelCol="label", **params)
     return clf.fit(training_frame(z, keys))
 

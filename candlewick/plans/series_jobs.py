@@ -113,15 +113,25 @@ def chart_series_job(spark: SparkSession, data_dir: str, out_root: str | None =
 
 
 def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per interval, the ten biggest gainers and losers by last change."""
+    """Per interval, the ten biggest gainers and losers by last change.
+
+    Both rankings run over one partitioning of the per-series changes, and a
+    series listed on a side becomes one row per side (one pass, no union of
+    two recomputed branches). ``rank <= 10`` lets Spark keep only the top rows
+    of each partition before the shuffle.
+    """
     moves = series.price_change(whole_indicators(spark, data_dir)).filter(F.col("change_pct").isNotNull())
     gain = Window.partitionBy("interval").orderBy(F.col("change_pct").desc(), F.col("symbol").asc())
     lose = Window.partitionBy("interval").orderBy(F.col("change_pct").asc(), F.col("symbol").asc())
-    g = moves.withColumn("rank", F.row_number().over(gain)).filter(F.col("rank") <= TOP_N)
-    lo = moves.withColumn("rank", F.row_number().over(lose)).filter(F.col("rank") <= TOP_N)
-    cols = ("interval", "side", "rank", "symbol", "change_pct")
-    return g.withColumn("side", F.lit("gainers")).select(*cols).unionByName(
-        lo.withColumn("side", F.lit("losers")).select(*cols)
+    ranked = moves.withColumns({"_g": F.row_number().over(gain), "_l": F.row_number().over(lose)})
+    ranked = ranked.filter((F.col("_g") <= TOP_N) | (F.col("_l") <= TOP_N))
+    sides = F.array(
+        F.when(F.col("_g") <= TOP_N, F.struct(F.lit("gainers").alias("side"), F.col("_g").alias("rank"))),
+        F.when(F.col("_l") <= TOP_N, F.struct(F.lit("losers").alias("side"), F.col("_l").alias("rank"))),
+    )
+    out = ranked.select("interval", "symbol", "change_pct", F.explode(sides).alias("_s"))
+    return out.filter(F.col("_s").isNotNull()).select(
+        "interval", "_s.side", F.col("_s.rank").cast("int").alias("rank"), "symbol", "change_pct"
     )
 
 

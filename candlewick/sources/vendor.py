@@ -76,9 +76,14 @@ def bars_ingest(vendor_bars: DataFrame) -> DataFrame:
 
 
 def write_bars(bars: DataFrame, path: str) -> None:
-    """Write the bars table partitioned by interval and bar date, replacing it."""
+    """Write the bars table partitioned by interval and bar date, replacing it.
+
+    Rows are first hash-partitioned by the same columns so each table
+    partition is written by one task (one file per bar date, not one per task).
+    """
+    dated = bars.withColumn("bar_date", F.to_date("ts"))
     write_table(
-        bars.withColumn("bar_date", F.to_date("ts")),
+        dated.repartition("interval", "bar_date"),
         path,
         partition_by=("interval", "bar_date"),
     )
