@@ -120,7 +120,7 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     )
     old = before.select(
         *BAR_KEY,
-        *[F.col(c).alias(f"{c}_before") for c in ("open", "high", "low", "close", "volume")],
+        *[F.col(c).alias(f"{c}_before") for c in ("open", "high", "low", "close", "volume", "downloaded_at")],
     )
     unchanged = F.lit(True)
     for c in ("open", "high", "low", "close", "volume"):
@@ -128,16 +128,34 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     # A key is new when the left join finds no row from before the merge.
     existed = F.col("_existed")
     joined = merged.join(old.withColumn("_existed", F.lit(True)), on=list(BAR_KEY), how="left")
-    changes = joined.filter(existed.isNull() | ~unchanged).select(
+    joined = joined.withColumns(
+        {
+            "_report": existed.isNull() | ~unchanged,
+            "_rewrite": existed.isNull() | ~(unchanged & _same(F.col("downloaded_at"), F.col("downloaded_at_before"))),
+        }
+    )
+    # Materialize before rewriting the partitions the plan reads from.
+    joined = joined.filter(F.col("_rewrite")).checkpoint(eager=True)
+    changes = joined.filter(F.col("_report")).select(
         *BAR_KEY,
         F.when(existed.isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
         F.col("close_before"),
         F.col("close").alias("close_after"),
     )
-    # Materialize before rewriting the partitions the plan reads from.
-    changes = changes.checkpoint(eager=True)
-    if changes.isEmpty():
+    if joined.isEmpty():
         return changes
+    # Every bar whose stored copy differs (a later download, even with the same
+    # prices) is rewritten with its whole partition; only value changes are reported.
+    affected = joined.select("interval", "bar_date").distinct()
+    rewrite = merged.join(affected, on=["interval", "bar_date"], how="left_semi").checkpoint(eager=True)
+    (
+        rewrite.select(*BAR_COLUMNS, "bar_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("interval", "bar_date")
+        .parquet(table_path)
+    )
+    return changes
     affected = changes.select("interval", F.to_date("ts").alias("bar_date")).distinct()
     rewrite = merged.join(affected, on=["interval", "bar_date"], how="left_semi").checkpoint(
         eager=True

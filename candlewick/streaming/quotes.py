@@ -22,10 +22,14 @@ DEFAULT_TRIGGER = {"processingTime": "300 seconds"}
 LATEST_COLUMNS = ("coin", "payload_id", "fetched_at", *pl.QUOTE_FIELDS)
 
 
-def read_quote_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
+def read_quote_stream(
+    spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
     reader = spark.readStream.schema(QUOTE_PAYLOADS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(source)
 
 
