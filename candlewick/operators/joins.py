@@ -5,8 +5,9 @@ measures it first and otherwise leaves the join to the planner (AQE still turns
 it into a broadcast at run time when the shuffled side turns out small).
 
 ``asof_latest`` finds, for each probe row, the latest reference row of the same
-key at or before the probe time, with one sort per key instead of a join that
-pairs every probe with every reference row.
+key at or before the probe time with a time-bucketed equi-join, instead of a
+join that pairs every probe with every reference row or a window that gathers a
+whole key into one task.
 """
 
 from __future__ import annotations
@@ -32,39 +33,57 @@ def asof_latest(
     ref_value: str,
     tie_breaker: str,
     out: str,
+    bucket_seconds: int = 86400,
 ) -> DataFrame:
     """Add ``out`` to each probe: ``ref_value`` of the latest ref row with the
     same ``keys`` and ``ref_time <= probe_time``; ties in time go to the larger
     ``tie_breaker``. Probes without such a ref get NULL.
 
-    Probes and refs are unioned and ordered per key by time, refs before probes
-    at equal time, then ``last(..., ignorenulls)`` over the running frame.
+    A bucketed interval join, so no key is ever gathered into one task and no
+    probe is paired with every ref of its key:
+
+    1. Each ref is valid from its own time until the next ref of its key (refs
+       ordered by time, then tie breaker). A window over the refs alone (few
+       rows) gives that end.
+    2. Each ref is repeated once per time bucket its validity overlaps; probes
+       join them on ``(keys, bucket)`` and keep the one whose interval holds
+       the probe time. A key's last ref is open-ended, so it is repeated only in
+       its own bucket, and probes after that bucket join a one-row-per-key table
+       of last refs instead.
     """
-    p_cols = probes.columns
-    tagged_p = probes.select(
-        *[F.col(k) for k in keys],
-        F.col(probe_time).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_tb"),
-        F.lit(None).cast(refs.schema[ref_value].dataType).alias("_v"),
-        F.struct(*[F.col(c) for c in p_cols]).alias("_probe"),
-    )
-    tagged_r = refs.select(
+    size = bucket_seconds * 1_000_000
+    r = refs.select(
         *[F.col(k) for k in keys],
         F.col(ref_time).alias("_t"),
-        F.lit(0).alias("_kind"),
         F.col(tie_breaker).cast("long").alias("_tb"),
         F.col(ref_value).alias("_v"),
-        F.lit(None).cast(tagged_p.schema["_probe"].dataType).alias("_probe"),
     )
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy("_t", "_kind", "_tb")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = Window.partitionBy(*keys).orderBy("_t", "_tb")
+    r = r.withColumn("_next_t", F.lead("_t").over(nxt))
+    first_b = F.floor(F.unix_micros(F.col("_t")) / F.lit(size)).cast("long")
+    last_b = F.coalesce(F.floor(F.unix_micros(F.col("_next_t")) / F.lit(size)).cast("long"), first_b)
+    spans = r.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys],
+        F.explode(F.sequence(first_b, last_b)).alias("_s_b"),
+        F.col("_t").alias("_s_t"),
+        F.col("_next_t").alias("_s_next"),
+        F.col("_v").alias("_s_v"),
     )
-    found = (
-        tagged_p.unionByName(tagged_r)
-        .withColumn(out, F.last("_v", ignorenulls=True).over(w))
-        .filter(F.col("_kind") == 1)
+    last_refs = r.filter(F.col("_next_t").isNull()).select(
+        *[F.col(k).alias(f"_l_{k}") for k in keys],
+        first_b.alias("_l_b"),
+        F.col("_v").alias("_l_v"),
     )
-    return found.select(*[F.col(f"_probe.{c}").alias(c) for c in p_cols], F.col(out))
+    p = probes.withColumn("_b", F.floor(F.unix_micros(F.col(probe_time)) / F.lit(size)).cast("long"))
+    pt = F.col(probe_time)
+    # Within a bucket the validity intervals of one key are disjoint, so each
+    # probe matches at most one ref copy, and at most one open-ended last ref.
+    in_span = F.col("_b") == F.col("_s_b")
+    for k in keys:
+        in_span = in_span & (F.col(k) == F.col(f"_s_{k}"))
+    in_span = in_span & (F.col("_s_t") <= pt) & (F.col("_s_next").isNull() | (F.col("_s_next") > pt))
+    after_last = F.col("_b") > F.col("_l_b")
+    for k in keys:
+        after_last = after_last & (F.col(k) == F.col(f"_l_{k}"))
+    joined = p.join(spans, on=in_span, how="left").join(last_refs, on=after_last, how="left")
+    return joined.select(*[F.col(c) for c in probes.columns], F.coalesce(F.col("_s_v"), F.col("_l_v")).alias(out))
