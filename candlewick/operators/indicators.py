@@ -204,6 +204,30 @@ def all_indicators(bars: DataFrame, keys: Sequence[str] = BAR_SERIES) -> DataFra
     return macd(df, keys)
 
 
+WINDOW_COLUMNS = ("rsi", "ma7", "ma30", "volatility", "bb_upper", "bb_lower", "target")
+
+
+def surviving_rows(
+    bars: DataFrame,
+    keys: Sequence[str] = BAR_SERIES,
+    required: Sequence[str] = ("open", "high", "low", "close", "volume"),
+) -> DataFrame:
+    """The rows ``indicator_table`` keeps, with the window indicators but
+    without the exponential averages, computed entirely by JVM windows.
+
+    The EMAs, MACD and its signal line are present on every row whose close is
+    present (they are seeded at the first non-null close and carried forward),
+    so they never decide which rows survive. Jobs that need only surviving
+    closes, RSI, averages, bands or labels use this and skip the grouped
+    Python pass.
+    """
+    df = rolling_indicators(bars, keys).drop("delta", "avg_gain", "avg_loss")
+    cond = F.lit(True)
+    for c in (*keys, "ts", *required, *WINDOW_COLUMNS):
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
 def indicator_table(
     bars: DataFrame,
     keys: Sequence[str] = BAR_SERIES,

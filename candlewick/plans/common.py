@@ -7,10 +7,9 @@ and pins the session zone to UTC before building its plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.operators.bars import lookback_filter, min_history_gate
-from candlewick.operators.indicators import indicator_table
+from candlewick.operators.indicators import indicator_table, surviving_rows
 from candlewick.plans.storage import checkpoint_dir_set
 from candlewick.session import ensure_utc
 from candlewick.sources.tables import read_table
@@ -68,6 +67,19 @@ def board_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_table(gated_bars(spark, data_dir)).select(*INDICATOR_OUTPUT)
 
 
+SURVIVOR_OUTPUT = tuple(c for c in INDICATOR_OUTPUT if c not in ("macd", "macd_signal"))
+
+
+def whole_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving indicator rows of each whole series, without the EMA columns."""
+    return surviving_rows(clean_bars(spark, data_dir)).select(*SURVIVOR_OUTPUT)
+
+
+def board_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving indicator rows of the gated lookback, without the EMA columns."""
+    return surviving_rows(gated_bars(spark, data_dir)).select(*SURVIVOR_OUTPUT)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute once and cut lineage: a reliable checkpoint in the shared folder
     when one is configured, else a persisted copy."""
@@ -78,5 +90,3 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def ts_order(df: DataFrame, *cols: str) -> DataFrame:
-    return df.orderBy(*[F.col(c) for c in cols])

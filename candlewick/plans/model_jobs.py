@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import rules
 from candlewick.operators import model, series
 from candlewick.operators.forest_per_series import forest_score_per_series
-from candlewick.plans.common import board_indicators, materialize
+from candlewick.plans.common import board_indicators, board_survivors, materialize
 from candlewick.plans.series_jobs import forecast_report
 from candlewick.plans.storage import output_path, write_table
 
@@ -94,7 +94,7 @@ def signal_board_job(spark: SparkSession, data_dir: str, out_root: str | None =
 def advice_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model signal beside the trend advice, flagging opposite calls."""
     sig = signal_board(spark, data_dir).select(*SERIES, "signal")
-    report = forecast_report(board_indicators(spark, data_dir)).select(*SERIES, "advice", "trend")
+    report = forecast_report(board_survivors(spark, data_dir)).select(*SERIES, "advice", "trend")
     df = sig.join(report, on=list(SERIES))
     opposite = ((F.col("signal") == "BUY") & (F.col("advice") == "SELL")) | (
         (F.col("signal") == "SELL") & (F.col("advice") == "BUY")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import rules
 from candlewick.operators import forecast as fc
 from candlewick.operators import model, series
-from candlewick.operators.indicators import indicator_table
+from candlewick.operators.indicators import indicator_table, surviving_rows
 from candlewick.operators.joins import asof_latest
 from candlewick.operators.requests import (
     asset_lookup,
@@ -162,8 +162,8 @@ def request_outcome_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.withColumn("share", F.col("n_requests").cast("double") / group_total.cast("double"))
 
 
-def ok_series_indicators(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> DataFrame:
-    """Indicator tables of every distinct series some ok request uses."""
+def ok_series_bars(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> DataFrame:
+    """Bars of every distinct series some ok request uses, keyed by series."""
     ok = outcomes.filter(F.col("status") == "ok").select("series").distinct()
     vend = lookback_bars(spark, data_dir).select(
         _vendor_key(F.col("symbol"), F.col("interval")).alias("series"), "ts", "open", "high", "low", "close", "volume"
@@ -172,15 +172,20 @@ def ok_series_indicators(spark: SparkSession, data_dir: str, outcomes: DataFrame
         F.element_at(F.split(F.col("series"), "\\|"), 2).cast("long").alias("payload_id")
     )
     charts = chart_series_bars(spark, data_dir, chart_ids)
-    return indicator_table(vend.unionByName(charts), keys=SERIES_KEY)
+    return vend.unionByName(charts)
+
+
+def ok_series_indicators(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> DataFrame:
+    """Indicator tables of every distinct series some ok request uses."""
+    return indicator_table(ok_series_bars(spark, data_dir, outcomes), keys=SERIES_KEY)
 
 
 def request_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ok request with a valid horizon, its daily projected path over
     that horizon, with the series' trend and advice."""
     outcomes = materialize(request_outcomes(spark, data_dir))
-    ind = ok_series_indicators(spark, data_dir, outcomes)
-    trends = series.recent_trend(ind, SERIES_KEY)
+    survivors = surviving_rows(ok_series_bars(spark, data_dir, outcomes), keys=SERIES_KEY)
+    trends = series.recent_trend(survivors, SERIES_KEY)
     req = outcomes.filter((F.col("status") == "ok") & F.col("horizon").isNotNull()).select(
         "request_id", "series", "horizon"
     )

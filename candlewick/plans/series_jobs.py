@@ -10,7 +10,7 @@ from candlewick.functions import rules
 from candlewick.operators import forecast as fc
 from candlewick.operators import series
 from candlewick.operators.model import feature_matrix, standardize
-from candlewick.plans.common import board_indicators, whole_indicators
+from candlewick.plans.common import board_survivors, whole_indicators, whole_survivors
 from candlewick.plans.storage import output_path, write_table
 
 SERIES = ("symbol", "interval")
@@ -27,33 +27,33 @@ def latest_row_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = whole_indicators(spark, data_dir).select(*SERIES, "ts", "close")
+    df = whole_survivors(spark, data_dir).select(*SERIES, "ts", "close")
     return series.history_tail(df).select(*SERIES, "ts", "close", "rank")
 
 
 def price_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = series.price_change(whole_indicators(spark, data_dir))
+    df = series.price_change(whole_survivors(spark, data_dir))
     return df.select(*SERIES, "ts", "last_price", "change_pct", "direction")
 
 
 def recent_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.recent_trend(whole_indicators(spark, data_dir)).select(*SERIES, "ts", "close", "trend")
+    return series.recent_trend(whole_survivors(spark, data_dir)).select(*SERIES, "ts", "close", "trend")
 
 
 def trend_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    trends = series.recent_trend(whole_indicators(spark, data_dir))
+    trends = series.recent_trend(whole_survivors(spark, data_dir))
     return trends.select(*SERIES, "trend", rules.trend_advice(F.col("trend")).alias("advice"))
 
 
 def price_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    trends = series.recent_trend(whole_indicators(spark, data_dir))
+    trends = series.recent_trend(whole_survivors(spark, data_dir))
     return fc.price_projection(trends).select(
         *SERIES, "horizon", "close", "trend", "predicted_price", "predicted_pct"
     )
 
 
 def forecast_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    trends = series.recent_trend(whole_indicators(spark, data_dir))
+    trends = series.recent_trend(whole_survivors(spark, data_dir))
     return fc.forecast_path(trends, fc.DEFAULT_HORIZON).select(
         *SERIES, F.col("step").cast("int").alias("step"), "ts", "price"
     )
@@ -61,7 +61,7 @@ def forecast_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_with_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 14 closes tagged historical, then the 3-day path tagged prediction."""
-    ind = whole_indicators(spark, data_dir).select(*SERIES, "ts", "close")
+    ind = whole_survivors(spark, data_dir).select(*SERIES, "ts", "close")
     trends = series.recent_trend(ind).filter(F.col("trend").isNotNull())
     hist = series.history_tail(ind).join(trends.select(*SERIES), on=list(SERIES), how="left_semi")
     hist = hist.select(*SERIES, "ts", F.col("close").alias("price"), F.lit("historical").alias("kind"))
@@ -89,7 +89,7 @@ def stand_in_probabilities(indicators: DataFrame) -> DataFrame:
 
 
 def signal_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    probs = stand_in_probabilities(whole_indicators(spark, data_dir))
+    probs = stand_in_probabilities(whole_survivors(spark, data_dir))
     conf = rules.confidence(F.col("prob_down"), F.col("prob_up"))
     return probs.select(*SERIES, "prob_down", "prob_up", conf.alias("confidence")).withColumn(
         "signal", rules.signal(F.col("confidence"), F.col("prob_up"))
@@ -120,7 +120,7 @@ def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     two recomputed branches). ``rank <= 10`` lets Spark keep only the top rows
     of each partition before the shuffle.
     """
-    moves = series.price_change(whole_indicators(spark, data_dir)).filter(F.col("change_pct").isNotNull())
+    moves = series.price_change(whole_survivors(spark, data_dir)).filter(F.col("change_pct").isNotNull())
     gain = Window.partitionBy("interval").orderBy(F.col("change_pct").desc(), F.col("symbol").asc())
     lose = Window.partitionBy("interval").orderBy(F.col("change_pct").asc(), F.col("symbol").asc())
     ranked = moves.withColumns({"_g": F.row_number().over(gain), "_l": F.row_number().over(lose)})
@@ -136,7 +136,7 @@ def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rsi_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    last = series.latest_row(whole_indicators(spark, data_dir).select(*SERIES, "ts", "close", "rsi"))
+    last = series.latest_row(whole_survivors(spark, data_dir).select(*SERIES, "ts", "close", "rsi"))
     zone = rules.rsi_zone(F.col("rsi"))
     return last.withColumn("zone", zone).filter(F.col("zone").isin("overbought", "oversold")).select(
         *SERIES, "ts", "close", "rsi", "zone"
@@ -144,7 +144,7 @@ def rsi_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = whole_indicators(spark, data_dir).filter(F.col("interval") == "1d")
+    daily = whole_survivors(spark, data_dir).filter(F.col("interval") == "1d")
     return fc.forecast_backtest(daily, keys=("symbol",)).select("symbol", "n", "mae_pct", "hit_rate")
 
 
@@ -158,14 +158,14 @@ def forecast_report(indicators: DataFrame) -> DataFrame:
 def forecast_report_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Trend, 3-day projection and advice per gated series; written as the
     forecast table."""
-    report = forecast_report(board_indicators(spark, data_dir))
+    report = forecast_report(board_survivors(spark, data_dir))
     path = output_path(spark, "forecast", out_root)
     write_table(report, path)
     return spark.read.parquet(path)
 
 
 def market_advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = forecast_report(board_indicators(spark, data_dir))
+    report = forecast_report(board_survivors(spark, data_dir))
     market = F.when(F.col("symbol").endswith("=X"), F.lit("forex")).otherwise(F.lit("stock"))
     return (
         report.withColumn("market", market)
@@ -176,7 +176,7 @@ def market_advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report labels per forecast series, with the stand-in confidence."""
-    ind = board_indicators(spark, data_dir)
+    ind = board_survivors(spark, data_dir)
     summary = series.series_summary(ind)
     probs = stand_in_probabilities(ind)
     report = fc.forecast_summary(summary.withColumn("close", F.col("last_price")))

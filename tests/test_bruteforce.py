@@ -177,3 +177,12 @@ def test_forecast_backtest(spark, case):
             rows.append((sym, len(errs), float(np.mean(errs)), float(np.mean(hits))))
     exp = pd.DataFrame(rows, columns=["symbol", "n", "mae_pct", "hit_rate"])
     assert_same_rows(spark_pdf(series_jobs.forecast_backtest_job(spark, data_dir)), exp)
+
+
+def test_survivors_equal_indicator_table_rows(spark, case):
+    from candlewick.plans.common import whole_survivors
+
+    data_dir, _, _, table = case
+    got = spark_pdf(whole_survivors(spark, data_dir))
+    cols = [c for c in bf.INDICATOR_COLUMNS if c not in ("macd", "macd_signal")]
+    assert_same_rows(got, table[cols])
