@@ -37,10 +37,13 @@ FOREST = {
     "bootstrap": True,
     "subsamplingRate": 1.0,
 }
-# Training settings that change speed, not the fitted trees: more memory per
-# pass lets each pass over the data split more nodes, and cached node ids
-# avoid re-walking trees for every row.
+# Training settings that change speed, not the fitted trees: more histogram
+# memory per pass lets each pass over the data split more nodes, and cached
+# node ids avoid re-walking trees for every row. Every concurrent task holds
+# the histogram budget, so it is a deployment setting
+# (``spark.candlewick.forest.histogramMemoryMB`` on the session).
 FOREST_TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+HISTOGRAM_MEMORY_CONF = "spark.candlewick.forest.histogramMemoryMB"
 
 
 def feature_matrix(indicators: DataFrame, keys: Sequence[str] = BAR_SERIES) -> DataFrame:
@@ -88,7 +91,9 @@ def forest_fit(z: DataFrame, keys: Sequence[str] = BAR_SERIES, **overrides) -> R
     """Fit one forest on every standardized row; None when labels hold one class."""
     if label_classes(z) < 2:
         return None
-    params = {**FOREST, **FOREST_TRAINING, **overrides}
+    budget = z.sparkSession.conf.get(HISTOGRAM_MEMORY_CONF, None)
+    training = {**FOREST_TRAINING, **({"maxMemoryInMB": int(budget)} if budget else {})}
+    params = {**FOREST, **training, **overrides}
     clf = RandomForestClassifier(featuresCol="features", labelCol="label", **params)
     return clf.fit(training_frame(z, keys))
 
