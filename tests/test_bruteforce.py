@@ -186,3 +186,39 @@ def test_survivors_equal_indicator_table_rows(spark, case):
     got = spark_pdf(whole_survivors(spark, data_dir))
     cols = [c for c in bf.INDICATOR_COLUMNS if c not in ("macd", "macd_signal")]
     assert_same_rows(got, table[cols])
+
+
+def test_metric_labels(spark, case):
+    data_dir, bars, _, _ = case
+    table = bf.indicator_table(bf.gate(bf.lookback(bars)))
+    s = bf.summaries(table)
+    share = table.groupby(["symbol", "interval"])["target"].mean().rename("up").reset_index()
+    s = s.merge(share, on=["symbol", "interval"])
+    rows = []
+    for r in s.itertuples():
+        conf = max(1.0 - r.up, r.up) * 100.0
+        pred_pct = None if pd.isna(r.trend) else ((r.close * (1 + r.trend * 3)) - r.close) / r.close * 100
+        chg = None if pd.isna(r.change_pct) else r.change_pct
+        rows.append((
+            r.symbol, r.interval,
+            f"${r.close:,.2f}",
+            None if chg is None else ("▲ " if chg >= 0 else "▼ ") + f"{abs(chg):.2f}%",
+            f"{conf:.1f}%",
+            None if pred_pct is None else f"{pred_pct:.2f}%",
+        ))
+    exp = pd.DataFrame(rows, columns=["symbol", "interval", "price_label", "change_label", "confidence_label", "predicted_label"])
+    assert_same_rows(spark_pdf(series_jobs.metric_labels_job(spark, data_dir)), exp)
+
+
+def test_chart_series_round_trip(spark, case, out_root):
+    data_dir, _, _, table = case
+    long = spark_pdf(series_jobs.chart_series_job(spark, data_dir, out_root=out_root))
+    assert len(long) == 11 * len(table)
+    wide = long.pivot_table(index=KEY, columns="series", values="value", aggfunc="first").reset_index()
+    cols = ["open", "high", "low", "close", "ma7", "ma30", "bb_upper", "bb_lower", "rsi", "macd", "macd_signal"]
+    assert_same_rows(wide[KEY + cols], table[KEY + cols])
+    panels = long.groupby("series")["panel"].unique().to_dict()
+    assert {k: list(v) for k, v in panels.items()} == {
+        **{c: ["price"] for c in ["open", "high", "low", "close", "ma7", "ma30", "bb_upper", "bb_lower"]},
+        **{c: ["oscillator"] for c in ["rsi", "macd", "macd_signal"]},
+    }
