@@ -17,7 +17,7 @@ from candlewick.plans.common import (
     load,
     lookback_bars,
 )
-from candlewick.plans.storage import output_path, write_table
+from candlewick.plans.storage import output_path, save_and_reload
 from candlewick.sources import vendor
 
 KEY = ("symbol", "interval", "ts")
@@ -38,10 +38,10 @@ def bars_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_ingest_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Build and write the clean bars table (partitioned by interval and bar
     date, replaced on rerun); return it as read back."""
-    bars = vendor.bars_ingest(load(spark, data_dir, "vendor_bars"))
+    bars = vendor.bars_ingest(load(spark, data_dir, "vendor_bars")).select(*vendor.BAR_COLUMNS)
     path = output_path(spark, "bars", out_root)
     vendor.write_bars(bars, path)
-    return vendor.read_bars(spark, path)
+    return spark.read.schema(bars.schema).parquet(path).select(*vendor.BAR_COLUMNS)
 
 
 def bars_upsert_job(
@@ -115,9 +115,7 @@ def indicator_table_job(spark: SparkSession, data_dir: str, out_root: str | None
     """Compute the indicator table over each whole series, write it partitioned
     by interval, and return it as read back."""
     table = ind.indicator_table(clean_bars(spark, data_dir)).select(*INDICATOR_OUTPUT)
-    path = output_path(spark, "indicators", out_root)
-    write_table(table, path, partition_by=("interval",))
-    return spark.read.parquet(path).select(*INDICATOR_OUTPUT)
+    return save_and_reload(table, output_path(spark, "indicators", out_root), partition_by=("interval",))
 
 
 def rsi_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from candlewick.operators.bars import min_history_gate
 from candlewick.operators.indicators import indicator_table
 from candlewick.operators.joins import checked_broadcast
 from candlewick.plans.common import load, materialize
-from candlewick.plans.storage import output_path, write_table
+from candlewick.plans.storage import output_path, save_and_reload, write_table
 from candlewick.sources import payloads as pl
 
 COIN_KEYS = ("coin", "payload_id")
@@ -48,9 +48,7 @@ def quote_ingest_job(spark: SparkSession, data_dir: str, out_root: str | None =
     """Usable quotes with their four USD figures; written as the quotes table."""
     quarantine(spark, data_dir, out_root)
     quotes = pl.quote_ingest(load(spark, data_dir, "quote_payloads"))
-    path = output_path(spark, "quotes", out_root)
-    write_table(quotes, path)
-    return spark.read.parquet(path).select("payload_id", "coin", "fetched_at", *pl.QUOTE_FIELDS)
+    return save_and_reload(quotes, output_path(spark, "quotes", out_root))
 
 
 def synthetic_ohlc_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,8 @@ def merge_coin_history(spark: SparkSession, points: DataFrame, path: str, fresh:
     both, exists = incoming, False
     if not fresh:
         try:
-            current = spark.read.parquet(path)
+            current = spark.read.schema(incoming.schema).parquet(path)
+            current.limit(1).count()
             exists = True
         except Exception:
             exists = False
@@ -94,7 +93,7 @@ def merge_coin_history(spark: SparkSession, points: DataFrame, path: str, fresh:
     else:
         writer = writer.mode("overwrite")
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
 
 def coin_history_merge_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -140,9 +139,7 @@ def coin_signal_board_job(spark: SparkSession, data_dir: str, out_root: str | No
     shared forest and a signal; written as the coin board table."""
     quarantine(spark, data_dir, out_root)
     cols = ("coin", "payload_id", "ts", "last_price", "change_pct", "direction", "prob_down", "prob_up", "confidence", "signal")
-    path = output_path(spark, "coin_board", out_root)
-    write_table(coin_board(spark, data_dir).select(*cols), path)
-    return spark.read.parquet(path).select(*cols)
+    return save_and_reload(coin_board(spark, data_dir).select(*cols), output_path(spark, "coin_board", out_root))
 
 
 # Reference SQL (DuckDB dialect, landed tables as views under their names).

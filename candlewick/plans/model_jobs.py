@@ -11,7 +11,7 @@ from candlewick.operators import model, series
 from candlewick.operators.forest_per_series import forest_score_per_series
 from candlewick.plans.common import board_indicators, board_survivors, materialize
 from candlewick.plans.series_jobs import forecast_report
-from candlewick.plans.storage import output_path, write_table
+from candlewick.plans.storage import output_path, save_and_reload
 
 SERIES = ("symbol", "interval")
 BOARD_COLUMNS = (
@@ -86,9 +86,7 @@ def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_board_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Per gated series: last price, change, forest confidence and signal;
     written as the board table."""
-    path = output_path(spark, "board", out_root)
-    write_table(signal_board(spark, data_dir), path)
-    return spark.read.parquet(path).select(*SERIES, *BOARD_COLUMNS)
+    return save_and_reload(signal_board(spark, data_dir), output_path(spark, "board", out_root))
 
 
 def advice_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:

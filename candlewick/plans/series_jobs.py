@@ -11,7 +11,7 @@ from candlewick.operators import forecast as fc
 from candlewick.operators import series
 from candlewick.operators.model import feature_matrix, standardize
 from candlewick.plans.common import board_survivors, whole_indicators, whole_survivors
-from candlewick.plans.storage import output_path, write_table
+from candlewick.plans.storage import output_path, save_and_reload
 
 SERIES = ("symbol", "interval")
 TOP_N = 10
@@ -107,9 +107,7 @@ def chart_series_job(spark: SparkSession, data_dir: str, out_root: str | None =
         ]
     )
     long = ind.select(*SERIES, "ts", F.inline(pairs))
-    path = output_path(spark, "chart_series", out_root)
-    write_table(long, path, partition_by=("panel",))
-    return spark.read.parquet(path).select(*SERIES, "ts", "panel", "series", "value")
+    return save_and_reload(long, output_path(spark, "chart_series", out_root), partition_by=("panel",))
 
 
 def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +157,7 @@ def forecast_report_job(spark: SparkSession, data_dir: str, out_root: str | None
     """Trend, 3-day projection and advice per gated series; written as the
     forecast table."""
     report = forecast_report(board_survivors(spark, data_dir))
-    path = output_path(spark, "forecast", out_root)
-    write_table(report, path)
-    return spark.read.parquet(path)
+    return save_and_reload(report, output_path(spark, "forecast", out_root))
 
 
 def market_advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

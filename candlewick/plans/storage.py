@@ -53,6 +53,20 @@ def write_table(
     writer.parquet(path)
 
 
+def save_and_reload(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | tuple[str, ...] = (),
+    repartition_by_partitions: bool = False,
+) -> DataFrame:
+    """Write ``df`` as a table (replacing it) and read it back with the same
+    declared schema, so partition values keep their types (a numeric-looking
+    coin id stays a string) and readers never infer."""
+    out = df.repartition(*partition_by) if (partition_by and repartition_by_partitions) else df
+    write_table(out, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def checkpoint_dir_set(spark: SparkSession) -> bool:
     try:
         shared_root(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.bars import BAR_SECONDS, resample_ticks, rollup_bars
 from candlewick.operators.ema_blocked import ema_blocked
 from candlewick.plans.common import load
-from candlewick.plans.storage import output_path, write_table
+from candlewick.plans.storage import output_path, save_and_reload
 from candlewick.sources import payloads as pl
 from candlewick.sources.ticks import quote_24h, tick_dedup, write_ticks
 
@@ -23,9 +23,10 @@ def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_dedup_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """One row per seq (earliest arrival); written partitioned by trade date."""
+    ticks = clean_ticks(spark, data_dir)
     path = output_path(spark, "ticks", out_root)
-    write_ticks(clean_ticks(spark, data_dir), path)
-    return spark.read.parquet(path).select("symbol", "ts", "seq", "price", "volume", "received_at")
+    write_ticks(ticks, path)
+    return spark.read.schema(ticks.schema).parquet(path).select(*ticks.columns)
 
 
 def resample_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +43,10 @@ def multi_timeframe_bars(ticks: DataFrame) -> DataFrame:
 def multi_timeframe_bars_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Bars of three sizes from the clean ticks, written as the bars table
     partitioned by bar size."""
-    bars = multi_timeframe_bars(clean_ticks(spark, data_dir))
-    path = output_path(spark, "tick_bars", out_root)
-    write_table(bars, path, partition_by=("bar_size",))
-    return spark.read.parquet(path).select(
+    bars = multi_timeframe_bars(clean_ticks(spark, data_dir)).select(
         "symbol", "bar_size", "ts", "open", "high", "low", "close", "volume", "n_ticks"
     )
+    return save_and_reload(bars, output_path(spark, "tick_bars", out_root), partition_by=("bar_size",))
 
 
 def quote_24h_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,8 +89,14 @@ def write_bars(bars: DataFrame, path: str) -> None:
     )
 
 
+BAR_TABLE_SCHEMA = (
+    "symbol string, interval string, ts timestamp, open double, high double, low double, "
+    "close double, volume double, downloaded_at timestamp, bar_date date"
+)
+
+
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    return spark.read.schema(BAR_TABLE_SCHEMA).parquet(path).select(*BAR_COLUMNS)
 
 
 def _same(a: F.Column, b: F.Column) -> F.Column:
@@ -107,7 +113,7 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     batch again finds no change and writes nothing.
     """
     incoming = bars_ingest(batch).withColumn("bar_date", F.to_date("ts"))
-    current = spark.read.parquet(table_path)
+    current = spark.read.schema(BAR_TABLE_SCHEMA).parquet(table_path)
     touched = incoming.select("interval", "bar_date").distinct()
     before = current.join(touched, on=["interval", "bar_date"], how="left_semi")
 
