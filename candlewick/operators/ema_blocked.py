@@ -40,7 +40,10 @@ from pyspark.sql import types as T
 
 from candlewick.operators.bars import bucket_start
 
-DEFAULT_BLOCK_SECONDS = 86400
+# Target ticks per block when block sizes adapt to each symbol's rate.
+DEFAULT_BLOCK_ROWS = 200_000
+# Block lengths to choose from, in seconds; each divides a day.
+BLOCK_CHOICES = (1, 2, 5, 10, 15, 30, 60, 120, 300, 600, 900, 1800, 3600, 7200, 14400, 21600, 43200, 86400)
 # Beyond this many pending nulls the carried average's weight (1 - a)^(k + 1)
 # is 0 in doubles for every span used here, so longer runs change nothing.
 MAX_PENDING_NULLS = 10_000
@@ -209,20 +212,49 @@ def _replay_fn(spans: Sequence[int], value: str, max_pending: int):
     return run
 
 
+def adaptive_block_seconds(ticks: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per symbol, the longest block length from ``BLOCK_CHOICES`` whose
+    expected size on the symbol's busiest day stays within ``block_rows``.
+
+    One small aggregation (partial counts per symbol and day): a hot symbol
+    gets short blocks, a sparse one day-long blocks.
+    """
+    daily = ticks.groupBy("symbol", F.to_date("ts").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+    busiest = daily.groupBy("symbol").agg(F.max("_n").alias("_n"))
+    pick = None
+    for secs in sorted(BLOCK_CHOICES, reverse=True):
+        fits = F.col("_n") * F.lit(secs) <= F.lit(block_rows * 86400)
+        pick = (F.when if pick is None else pick.when)(fits, F.lit(secs))
+    return busiest.select("symbol", pick.otherwise(F.lit(BLOCK_CHOICES[0])).alias("_block_seconds"))
+
+
 def ema_blocked(
     ticks: DataFrame,
     spans: Sequence[int] = (12, 26),
     value: str = "price",
-    block_seconds: int = DEFAULT_BLOCK_SECONDS,
+    block_seconds: int | None = None,
     partitions: int | None = None,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Per tick ``(symbol, ts, seq)``, ``ema_<span>`` of ``value`` ordered by
-    ``(ts, seq)`` within each symbol, computed block by block."""
+    ``(ts, seq)`` within each symbol, computed block by block.
+
+    Blocks are ``block_seconds`` long when given; otherwise each symbol's
+    block length adapts to its busiest day so a block holds about
+    ``block_rows`` ticks at most (one row per symbol is joined back; AQE
+    broadcasts it when small).
+    """
     spark = ticks.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = ticks.select(
-        "symbol", "ts", "seq", F.col(value).cast("double").alias(value),
-        bucket_start(F.col("ts"), block_seconds).alias("block"),
+    if block_seconds is None:
+        sized = ticks.join(adaptive_block_seconds(ticks, block_rows), on="symbol")
+        micros = F.col("_block_seconds").cast("long") * F.lit(1_000_000)
+        block = F.timestamp_micros(F.floor(F.unix_micros(F.col("ts")) / micros).cast("long") * micros)
+    else:
+        sized = ticks
+        block = bucket_start(F.col("ts"), block_seconds)
+    keyed = sized.select(
+        "symbol", "ts", "seq", F.col(value).cast("double").alias(value), block.alias("block"),
     )
     summary_fields = [
         T.StructField("symbol", T.StringType()),

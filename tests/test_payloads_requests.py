@@ -217,6 +217,8 @@ def test_ema_blocked(spark, data_dir):
     exp = pd.concat(parts, ignore_index=True)
     for c in ("ema_12", "ema_26"):
         exp[c] = exp[c].astype("float64")
-    for block in (86400, 900):
-        got = spark_pdf(ema_blocked(clean_ticks(spark, data_dir), block_seconds=block).select("symbol", "ts", "seq", "ema_12", "ema_26"))
+    for block, rows in ((86400, None), (900, None), (None, None), (None, 40)):
+        extra = {"block_rows": rows} if rows else {}
+        out = ema_blocked(clean_ticks(spark, data_dir), block_seconds=block, **extra)
+        got = spark_pdf(out.select("symbol", "ts", "seq", "ema_12", "ema_26"))
         assert_same_rows(got, exp, rtol=1e-12, atol=1e-12)
