@@ -138,8 +138,9 @@ def rsi_zone_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, landed tables as views under their names).
-# Each statement states what its job returns; timestamps are UTC instants.
+# SQL stating what the jobs above return (DuckDB dialect, landed tables as views
+# under their names).
+# Timestamps are UTC instants.
 
 CLEAN_BARS_CTE = """
 clean_bars AS (

@@ -142,7 +142,8 @@ def coin_signal_board_job(spark: SparkSession, data_dir: str, out_root: str | No
     return save_and_reload(coin_board(spark, data_dir).select(*cols), output_path(spark, "coin_board", out_root))
 
 
-# Reference SQL (DuckDB dialect, landed tables as views under their names).
+# SQL stating what the jobs above return (DuckDB dialect, landed tables as views
+# under their names).
 
 _CHART_REASON = """
     CASE WHEN payload IS NULL THEN 'missing'

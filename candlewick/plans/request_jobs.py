@@ -224,7 +224,8 @@ def request_signal_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, landed tables as views under their names).
+# SQL stating what the jobs above return (DuckDB dialect, landed tables as views
+# under their names).
 
 SYMBOL_NORMALIZE_SQL = """
 SELECT request_id, market, asset,

@@ -78,7 +78,8 @@ def ema_blocked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ema_blocked(clean_ticks(spark, data_dir)).select("symbol", "ts", "seq", "ema_12", "ema_26")
 
 
-# Reference SQL (DuckDB dialect, landed tables as views under their names).
+# SQL stating what the jobs above return (DuckDB dialect, landed tables as views
+# under their names).
 
 CLEAN_TICKS_CTE = """
 clean_ticks AS (

@@ -7,15 +7,12 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1 (and the
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from candlewick.session import build_session  # noqa: E402
+from candlewick.session import build_session
 
 
 def data_root() -> Path:

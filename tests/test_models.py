@@ -67,7 +67,9 @@ def test_one_class_gives_null(spark):
 
 
 def test_separable_pattern_is_learned(spark):
-    rule = lambda x, i, n: x[0] > 0 if i < n - 1 else 1
+    def rule(x, i, n):
+        return x[0] > 0 if i < n - 1 else 1
+
     rows = feature_rows(spark, {"A": (200, rule)})
     last = rows.orderBy(F.col("ts").desc()).first()
     z = model.standardize(model.feature_matrix(rows))
@@ -79,7 +81,9 @@ def test_separable_pattern_is_learned(spark):
 
 
 def test_per_series_forest_isolation(spark):
-    rule = lambda x, i, n: x[1] + 0.3 * x[2] > 0
+    def rule(x, i, n):
+        return x[1] + 0.3 * x[2] > 0
+
     both = feature_rows(spark, {"A": (120, rule), "B": (90, rule)})
     z_both = model.standardize(model.feature_matrix(both))
     z_a = z_both.filter("symbol = 'A'")

@@ -1,4 +1,4 @@
-"""Each deterministic job equals the reference SQL that states its result,
+"""Each deterministic job equals the SQL statement that states its result,
 on the regular tables and on the odd ones (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
