@@ -60,15 +60,37 @@ def forecast_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_with_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 14 closes tagged historical, then the 3-day path tagged prediction."""
-    ind = whole_survivors(spark, data_dir).select(*SERIES, "ts", "close")
-    trends = series.recent_trend(ind).filter(F.col("trend").isNotNull())
-    hist = series.history_tail(ind).join(trends.select(*SERIES), on=list(SERIES), how="left_semi")
-    hist = hist.select(*SERIES, "ts", F.col("close").alias("price"), F.lit("historical").alias("kind"))
-    path = fc.forecast_path(trends, fc.DEFAULT_HORIZON).select(
-        *SERIES, "ts", "price", F.lit("prediction").alias("kind")
-    )
-    return hist.unionByName(path)
+    """The last 14 closes tagged historical, then the 3-day path tagged
+    prediction, for series with a trend.
+
+    One pass over one partitioning: the lag, the descending rank and the
+    series' trend (taken from its latest row) are windows on the same key; the
+    latest row then also emits the three path points.
+    """
+    h = fc.DEFAULT_HORIZON
+    df = series.with_lags(whole_survivors(spark, data_dir).select(*SERIES, "ts", "close"))
+    rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("ts").desc()))
+    df = df.withColumn("_rank", rank)
+    own_trend = F.when(F.col("_rank") == 1, F.try_divide(F.col("close") - F.col("_base"), F.col("_base")))
+    df = df.withColumn("_trend", F.max(own_trend).over(Window.partitionBy(*SERIES)))
+    df = df.filter((F.col("_rank") <= series.TAIL_ROWS) & F.col("_trend").isNotNull())
+    predicted = fc.projected_price(F.col("close"), F.col("_trend"), F.lit(h))
+
+    def point(ts, price, kind):
+        return F.struct(ts.alias("ts"), price.alias("price"), F.lit(kind).alias("kind"))
+
+    steps = [
+        point(
+            F.col("ts") + F.make_dt_interval(F.lit(i)),
+            F.col("close") + (predicted - F.col("close")) * F.lit(i) / F.lit(h),
+            "prediction",
+        )
+        for i in range(1, h + 1)
+    ]
+    emitted = F.when(
+        F.col("_rank") == 1, F.array(point(F.col("ts"), F.col("close"), "historical"), *steps)
+    ).otherwise(F.array(point(F.col("ts"), F.col("close"), "historical")))
+    return df.select(*SERIES, F.inline(emitted))
 
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +193,26 @@ def market_advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report labels per forecast series, with the stand-in confidence."""
+    """Report labels per forecast series, with the stand-in confidence.
+
+    The up-label share is a whole-series window on the same partitioning as
+    the lags, so last price, change, trend and confidence come from one pass.
+    """
     ind = board_survivors(spark, data_dir)
-    summary = series.series_summary(ind)
-    probs = stand_in_probabilities(ind)
-    report = fc.forecast_summary(summary.withColumn("close", F.col("last_price")))
-    df = report.join(probs, on=list(SERIES), how="left")
-    conf = rules.confidence(F.col("prob_down"), F.col("prob_up"))
-    return df.select(
+    ind = ind.withColumn("_up", F.avg(F.col("target").cast("double")).over(Window.partitionBy(*SERIES)))
+    last = series.latest_row(
+        series.with_lags(ind).select(*SERIES, "ts", "close", "_prev", "_has_prev", "_base", "_up")
+    )
+    change = F.when(~F.col("_has_prev"), F.lit(0.0)).otherwise(
+        F.try_divide(F.col("close") - F.col("_prev"), F.col("_prev")) * F.lit(100.0)
+    )
+    trend = F.try_divide(F.col("close") - F.col("_base"), F.col("_base"))
+    predicted = fc.projected_price(F.col("close"), trend, F.lit(fc.DEFAULT_HORIZON))
+    conf = rules.confidence(F.lit(1.0) - F.col("_up"), F.col("_up"))
+    return last.select(
         *SERIES,
-        rules.price_label(F.col("last_price")).alias("price_label"),
-        rules.change_label(F.col("change_pct")).alias("change_label"),
+        rules.price_label(F.col("close")).alias("price_label"),
+        rules.change_label(change).alias("change_label"),
         rules.confidence_label(conf).alias("confidence_label"),
-        rules.signed_pct_label(F.col("predicted_pct")).alias("predicted_label"),
+        rules.signed_pct_label(fc.projected_pct(predicted, F.col("close"))).alias("predicted_label"),
     )
