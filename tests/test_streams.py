@@ -102,3 +102,31 @@ def test_stream_bars_and_indicators_equal_batch(spark, data_dir):
     ref = bf.indicators(exp.assign(interval="1h"))
     cols = [f.name for f in sind.OUTPUT_SCHEMA.fields]
     assert_same_rows(got, ref[cols], rtol=1e-7, atol=1e-7)
+
+
+def test_bar_and_indicator_streams_resume_after_stop(spark, data_dir):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = split_into_files(spark, data_dir, "ticks", TICKS, "received_at", 6, staging)
+    for step, batch in enumerate((files[:3], files[3:])):
+        for f in batch:
+            os.link(f, os.path.join(src, os.path.basename(f)))
+        stream = sbars.read_tick_stream(spark, src, max_files=1)
+        drain(sbars.start_stream_bars(stream, f"{out}/bars", f"{out}/late", f"{out}/cp_bars", DRAIN))
+        if step == 0:
+            # Indicators extend over the bars closed so far; the rest arrive later.
+            closed = spark.readStream.schema(sbars.BAR_SCHEMA).parquet(f"{out}/bars")
+            drain([sind.start_stream_indicators(closed, f"{out}/ind", f"{out}/cp_ind", DRAIN)])
+            first_run = spark.read.schema(sind.OUTPUT_SCHEMA).parquet(f"{out}/ind").count()
+    sbars.close_open_hours(spark, spark.read.schema(TICKS).parquet(src), f"{out}/bars")
+    closed = spark.readStream.schema(sbars.BAR_SCHEMA).parquet(f"{out}/bars")
+    drain([sind.start_stream_indicators(closed, f"{out}/ind", f"{out}/cp_ind", DRAIN)])
+    bars = spark_pdf(sbars.read_bars(spark, f"{out}/bars"))
+    exp = batch_bar_rule(spark, data_dir)
+    assert_same_rows(bars, exp[list(sbars.BAR_COLUMNS)])
+    got = spark_pdf(spark.read.schema(sind.OUTPUT_SCHEMA).parquet(f"{out}/ind"))
+    assert 0 < first_run < len(got)
+    ref = bf.indicators(exp.assign(interval="1h"))
+    cols = [f.name for f in sind.OUTPUT_SCHEMA.fields]
+    assert_same_rows(got, ref[cols], rtol=1e-7, atol=1e-7)
