@@ -38,24 +38,29 @@ def _json_array(raw: F.Column) -> F.Column:
 
 
 def parse_charts(payloads: DataFrame) -> DataFrame:
-    """Add ``reason`` and, for usable payloads, typed ``prices`` and ``volumes``."""
+    """Add ``reason`` and, for usable payloads, typed ``prices`` and ``volumes``.
+
+    A usable payload is parsed once, straight into its typed arrays. Only a
+    payload whose arrays do not come out typed takes the diagnostic path (is it
+    an object, are the fields arrays, do their lengths agree), which parses
+    its text again.
+    """
+    typed = F.from_json(F.col("payload"), f"prices {POINTS}, total_volumes {POINTS}")
+    df = payloads.withColumn("_typed", typed).withColumns(
+        {"prices": F.col("_typed.prices"), "volumes": F.col("_typed.total_volumes")}
+    )
+    both_typed = F.col("prices").isNotNull() & F.col("volumes").isNotNull()
     raw = F.from_json(F.col("payload"), "prices string, total_volumes string")
-    df = payloads.withColumn("_raw", raw)
-    prices = F.from_json(F.col("_raw.prices"), POINTS)
-    volumes = F.from_json(F.col("_raw.total_volumes"), POINTS)
-    df = df.withColumns({"prices": prices, "volumes": volumes})
-    n_prices = F.coalesce(F.size(F.col("prices")), F.json_array_length(F.col("_raw.prices")))
-    n_volumes = F.coalesce(F.size(F.col("volumes")), F.json_array_length(F.col("_raw.total_volumes")))
+    raw_prices, raw_volumes = raw.getField("prices"), raw.getField("total_volumes")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("missing"))
+        .when(both_typed & (F.size("prices") == F.size("volumes")), F.lit(None).cast("string"))
+        .when(both_typed, F.lit("length_mismatch"))
         .when(~_is_object(F.col("payload")), F.lit("bad_json"))
-        .when(
-            ~_json_array(F.col("_raw.prices")) | ~_json_array(F.col("_raw.total_volumes")),
-            F.lit("no_prices"),
-        )
-        .when(n_prices != n_volumes, F.lit("length_mismatch"))
+        .when(~_json_array(raw_prices) | ~_json_array(raw_volumes), F.lit("no_prices"))
+        .when(F.json_array_length(raw_prices) != F.json_array_length(raw_volumes), F.lit("length_mismatch"))
     )
-    return df.withColumn("reason", reason).drop("_raw")
+    return df.withColumn("reason", reason).drop("_typed")
 
 
 def parse_quotes(payloads: DataFrame) -> DataFrame:
