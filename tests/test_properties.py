@@ -66,3 +66,40 @@ def test_ranges(spark, a):
             tol = 1e-9 * max(1.0, hi)
             assert lo - tol <= r["ema_12"] <= hi + tol
         assert r["target"] in (0, 1)
+
+
+prices = st.lists(
+    st.one_of(st.none(), st.none(), st.floats(min_value=0.5, max_value=2e4, allow_nan=False)),
+    min_size=1,
+    max_size=80,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(a=prices, b=prices, block=st.sampled_from([60, 300, 3600]))
+def test_blocked_ema_equals_recursion(spark, a, b, block):
+    from bruteforce import ema_values
+
+    from candlewick.operators.ema_blocked import ema_blocked
+
+    rows = []
+    seq = 0
+    for sym, values in (("A", a), ("B", b)):
+        for i, p in enumerate(values):
+            seq += 1
+            # Ticks 40 seconds apart, so null runs cross several blocks.
+            rows.append((sym, START + dt.timedelta(seconds=40 * i), seq, p))
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, seq long, price double")
+    got = {r["seq"]: r for r in ema_blocked(df, block_seconds=block).collect()}
+    assert len(got) == len(rows)
+    for sym, values in (("A", a), ("B", b)):
+        seqs = [r[2] for r in rows if r[0] == sym]
+        scale = max([abs(v) for v in values if v is not None] or [1.0])
+        for span in (12, 26):
+            want = ema_values(values, span)
+            for s, w in zip(seqs, want):
+                have = got[s][f"ema_{span}"]
+                if w is None:
+                    assert have is None
+                else:
+                    assert abs(have - w) <= 1e-12 * scale
