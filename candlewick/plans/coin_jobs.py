@@ -20,10 +20,20 @@ BOARD_DAYS = 30
 CATALOG_MAX_ROWS = 100_000
 
 
-def quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def parsed_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct chart landings parsed once (reason, typed arrays), materialized
+    so quarantine, payload choice and decoding share one parse."""
+    return materialize(pl.parse_charts(pl.distinct_landings(load(spark, data_dir, "chart_payloads"))))
+
+
+def quarantine(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, charts: DataFrame | None = None
+) -> DataFrame:
     """Classify every landed payload and write the rejected ones, with their
     reason, to the quarantine table. Returns all classified payloads."""
-    classified = pl.ingest_quarantine(load(spark, data_dir, "chart_payloads"), load(spark, data_dir, "quote_payloads"))
+    classified = pl.ingest_quarantine(
+        load(spark, data_dir, "chart_payloads"), load(spark, data_dir, "quote_payloads"), charts
+    )
     classified = materialize(classified)
     write_table(classified.filter(F.col("reason").isNotNull()), output_path(spark, "quarantine", out_root))
     return classified
@@ -34,9 +44,9 @@ def ingest_quarantine_job(spark: SparkSession, data_dir: str, out_root: str | No
 
 
 def market_chart_ingest_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    quarantine(spark, data_dir, out_root)
-    ticks = pl.market_chart_ingest(load(spark, data_dir, "chart_payloads"))
-    return ticks.select("coin", "payload_id", "seq", "ts", "price", "volume")
+    charts = parsed_charts(spark, data_dir)
+    quarantine(spark, data_dir, out_root, charts)
+    return pl.chart_ticks(charts).select("coin", "payload_id", "seq", "ts", "price", "volume")
 
 
 def price_volume_align_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +109,17 @@ def merge_coin_history(spark: SparkSession, points: DataFrame, path: str, fresh:
 def coin_history_merge_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge every usable chart fetch into the per-coin history table (rejected
     payloads are quarantined and never merged); return the table."""
-    quarantine(spark, data_dir, out_root)
-    points = pl.market_chart_ingest(load(spark, data_dir, "chart_payloads"))
+    charts = parsed_charts(spark, data_dir)
+    quarantine(spark, data_dir, out_root, charts)
+    points = pl.chart_ticks(charts)
     path = output_path(spark, "coin_history", out_root)
     table = merge_coin_history(spark, points, path, fresh=True)
     return table.select("coin", "ts", "price", "volume", "payload_id")
 
 
-def latest_chart_per_coin(spark: SparkSession, data_dir: str, days: int = BOARD_DAYS) -> DataFrame:
+def latest_chart_per_coin(spark: SparkSession, data_dir: str, charts: DataFrame, days: int = BOARD_DAYS) -> DataFrame:
     """Per catalog coin, its usable chart payload of ``days`` with the latest
     fetch (ties to the larger payload_id)."""
-    charts = pl.parse_charts(pl.distinct_landings(load(spark, data_dir, "chart_payloads")))
     usable = charts.filter(F.col("reason").isNull() & (F.col("days") == days))
     catalog = load(spark, data_dir, "asset_catalog").select(F.col("symbol").alias("coin"))
     usable = usable.join(checked_broadcast(catalog, CATALOG_MAX_ROWS), on="coin", how="left_semi")
@@ -117,10 +127,10 @@ def latest_chart_per_coin(spark: SparkSession, data_dir: str, days: int = BOARD_
     return usable.groupBy("coin").agg(F.max_by(F.col("payload_id"), order).alias("payload_id"))
 
 
-def coin_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = latest_chart_per_coin(spark, data_dir)
-    ticks = pl.market_chart_ingest(load(spark, data_dir, "chart_payloads"))
-    ticks = ticks.join(chosen, on=["coin", "payload_id"], how="left_semi")
+def coin_board(spark: SparkSession, data_dir: str, charts: DataFrame | None = None) -> DataFrame:
+    charts = parsed_charts(spark, data_dir) if charts is None else charts
+    chosen = latest_chart_per_coin(spark, data_dir, charts)
+    ticks = pl.chart_ticks(charts.join(chosen, on=["coin", "payload_id"], how="left_semi"))
     bars = pl.chart_bars(ticks).select(*COIN_KEYS, "ts", "open", "high", "low", "close", "volume")
     bars = min_history_gate(bars, keys=COIN_KEYS)
     ind = materialize(indicator_table(bars, keys=COIN_KEYS))
@@ -137,9 +147,11 @@ def coin_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_signal_board_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Per catalog coin: bars from its latest 30-day chart, indicators, one
     shared forest and a signal; written as the coin board table."""
-    quarantine(spark, data_dir, out_root)
+    charts = parsed_charts(spark, data_dir)
+    quarantine(spark, data_dir, out_root, charts)
     cols = ("coin", "payload_id", "ts", "last_price", "change_pct", "direction", "prob_down", "prob_up", "confidence", "signal")
-    return save_and_reload(coin_board(spark, data_dir).select(*cols), output_path(spark, "coin_board", out_root))
+    board = coin_board(spark, data_dir, charts).select(*cols)
+    return save_and_reload(board, output_path(spark, "coin_board", out_root))
 
 
 # SQL stating what the jobs above return (DuckDB dialect, landed tables as views

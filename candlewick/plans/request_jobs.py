@@ -26,6 +26,7 @@ from candlewick.operators.requests import (
     symbol_normalize,
     timeframe_resolve,
 )
+from candlewick.plans.coin_jobs import parsed_charts
 from candlewick.plans.common import BAR_VALUES, load, lookback_bars, materialize
 from candlewick.sources import payloads as pl
 
@@ -75,31 +76,31 @@ def request_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.join(bars, on=["symbol", "interval"]).select("request_id", *BAR_VALUES)
 
 
-def crypto_choices(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
+def crypto_choices(resolved: DataFrame, charts: DataFrame) -> DataFrame:
     """Crypto requests with the chart payload each one uses: the coin's landing
     with the timeframe's history length and the latest fetch at or before the
-    request (ties to the larger payload_id), with that payload's reason."""
+    request (ties to the larger payload_id), with that payload's reason.
+    ``charts`` is the parsed distinct landings."""
     probes = resolved.filter(F.col("market") == "crypto").withColumn("days", chart_days(F.col("timeframe")))
-    landings = pl.distinct_landings(load(spark, data_dir, "chart_payloads"))
-    refs = landings.select(F.col("coin").alias("symbol"), "days", "fetched_at", "payload_id")
+    refs = charts.select(F.col("coin").alias("symbol"), "days", "fetched_at", "payload_id")
     chosen = asof_latest(
         probes, refs, ["symbol", "days"], "requested_at", "fetched_at", "payload_id", "payload_id", "used_payload"
     )
-    reasons = pl.parse_charts(landings).select(F.col("payload_id").alias("used_payload"), "reason")
+    reasons = charts.select(F.col("payload_id").alias("used_payload"), "reason")
     return chosen.join(reasons, on="used_payload", how="left")
 
 
-def chart_series_bars(spark: SparkSession, data_dir: str, payload_ids: DataFrame) -> DataFrame:
+def chart_series_bars(charts: DataFrame, payload_ids: DataFrame) -> DataFrame:
     """Synthetic bars of the given chart payloads, keyed by series."""
-    ticks = pl.market_chart_ingest(load(spark, data_dir, "chart_payloads"))
-    ticks = ticks.join(payload_ids, on="payload_id", how="left_semi")
+    ticks = pl.chart_ticks(charts.join(payload_ids, on="payload_id", how="left_semi"))
     return pl.chart_bars(ticks).select(
         _chart_key(F.col("payload_id")).alias("series"), "ts", "open", "high", "low", "close", "volume"
     )
 
 
-def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_outcomes(spark: SparkSession, data_dir: str, charts: DataFrame | None = None) -> DataFrame:
     """Every request with its series key, ``n_bars`` and ``status``."""
+    charts = parsed_charts(spark, data_dir) if charts is None else charts
     resolved = materialize(resolved_requests(spark, data_dir))
     vend = resolved.filter(F.col("source") == "vendor_bars").withColumn(
         "series", _vendor_key(F.col("symbol"), F.col("bar_size"))
@@ -116,10 +117,10 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("ok")),
     )
 
-    crypto = crypto_choices(spark, data_dir, resolved)
+    crypto = crypto_choices(resolved, charts)
     chosen_ids = crypto.filter(F.col("used_payload").isNotNull()).select(F.col("used_payload").alias("payload_id")).distinct()
     chart_counts = (
-        chart_series_bars(spark, data_dir, chosen_ids)
+        chart_series_bars(charts, chosen_ids)
         .groupBy("series")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -162,7 +163,7 @@ def request_outcome_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.withColumn("share", F.col("n_requests").cast("double") / group_total.cast("double"))
 
 
-def ok_series_bars(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> DataFrame:
+def ok_series_bars(spark: SparkSession, data_dir: str, outcomes: DataFrame, charts: DataFrame) -> DataFrame:
     """Bars of every distinct series some ok request uses, keyed by series."""
     ok = outcomes.filter(F.col("status") == "ok").select("series").distinct()
     vend = lookback_bars(spark, data_dir).select(
@@ -171,20 +172,20 @@ def ok_series_bars(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> D
     chart_ids = ok.filter(F.col("series").startswith("chart|")).select(
         F.element_at(F.split(F.col("series"), "\\|"), 2).cast("long").alias("payload_id")
     )
-    charts = chart_series_bars(spark, data_dir, chart_ids)
-    return vend.unionByName(charts)
+    return vend.unionByName(chart_series_bars(charts, chart_ids))
 
 
-def ok_series_indicators(spark: SparkSession, data_dir: str, outcomes: DataFrame) -> DataFrame:
+def ok_series_indicators(spark: SparkSession, data_dir: str, outcomes: DataFrame, charts: DataFrame) -> DataFrame:
     """Indicator tables of every distinct series some ok request uses."""
-    return indicator_table(ok_series_bars(spark, data_dir, outcomes), keys=SERIES_KEY)
+    return indicator_table(ok_series_bars(spark, data_dir, outcomes, charts), keys=SERIES_KEY)
 
 
 def request_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ok request with a valid horizon, its daily projected path over
     that horizon, with the series' trend and advice."""
-    outcomes = materialize(request_outcomes(spark, data_dir))
-    survivors = surviving_rows(ok_series_bars(spark, data_dir, outcomes), keys=SERIES_KEY)
+    charts = parsed_charts(spark, data_dir)
+    outcomes = materialize(request_outcomes(spark, data_dir, charts))
+    survivors = surviving_rows(ok_series_bars(spark, data_dir, outcomes, charts), keys=SERIES_KEY)
     trends = series.recent_trend(survivors, SERIES_KEY)
     req = outcomes.filter((F.col("status") == "ok") & F.col("horizon").isNotNull()).select(
         "request_id", "series", "horizon"
@@ -205,8 +206,9 @@ def request_signal_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every request with its outcome and, when ok, the last
     price, change, forest probabilities (one forest over all requested series),
     confidence and BUY, SELL or HOLD."""
-    outcomes = materialize(request_outcomes(spark, data_dir))
-    ind = materialize(ok_series_indicators(spark, data_dir, outcomes))
+    charts = parsed_charts(spark, data_dir)
+    outcomes = materialize(request_outcomes(spark, data_dir, charts))
+    ind = materialize(ok_series_indicators(spark, data_dir, outcomes, charts))
     z = materialize(model.standardize(model.feature_matrix(ind, SERIES_KEY), SERIES_KEY))
     fitted = model.forest_fit(z, SERIES_KEY)
     probs = model.forest_probabilities(fitted, model.latest_rows(z, SERIES_KEY), SERIES_KEY)

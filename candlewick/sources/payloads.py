@@ -83,10 +83,15 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumns(figures).drop("_body", "_entry")
 
 
-def ingest_quarantine(chart_payloads: DataFrame, quote_payloads: DataFrame) -> DataFrame:
+def ingest_quarantine(
+    chart_payloads: DataFrame, quote_payloads: DataFrame, parsed_charts: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct ``(kind, payload_id)``: ``kind``, ``payload_id``,
-    ``coin`` and ``reason`` (NULL when usable)."""
-    charts = parse_charts(distinct_landings(chart_payloads)).select(
+    ``coin`` and ``reason`` (NULL when usable). ``parsed_charts`` reuses an
+    earlier ``parse_charts`` of the distinct chart landings."""
+    if parsed_charts is None:
+        parsed_charts = parse_charts(distinct_landings(chart_payloads))
+    charts = parsed_charts.select(
         F.lit("chart").alias("kind"), "payload_id", "coin", "reason"
     )
     quotes = parse_quotes(distinct_landings(quote_payloads)).select(
@@ -116,13 +121,18 @@ def chart_points(parsed: DataFrame) -> DataFrame:
     )
 
 
-def market_chart_ingest(chart_payloads: DataFrame) -> DataFrame:
-    """Usable chart payloads to price ticks: ``coin, payload_id, seq, ts, price,
-    volume`` (plus ``days`` and ``fetched_at`` when present)."""
-    points = chart_points(parse_charts(distinct_landings(chart_payloads)))
+def chart_ticks(parsed: DataFrame) -> DataFrame:
+    """Parsed charts to price ticks: ``coin, payload_id, seq, ts, price, volume``
+    (plus ``days`` and ``fetched_at`` when present)."""
+    points = chart_points(parsed)
     return points.withColumn("ts", F.timestamp_millis(F.col("epoch_ms"))).drop("epoch_ms")
 
 
+def market_chart_ingest(chart_payloads: DataFrame) -> DataFrame:
+    """Usable chart payloads to price ticks (see ``chart_ticks``)."""
+    return chart_ticks(parse_charts(distinct_landings(chart_payloads)))
+
+
 def quote_ingest(quote_payloads: DataFrame) -> DataFrame:
     """One row per usable quote payload with its four USD figures."""
     parsed = parse_quotes(distinct_landings(quote_payloads)).filter(F.col("reason").isNull())
