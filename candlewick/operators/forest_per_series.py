@@ -59,24 +59,31 @@ def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, t
         xs = np.take_along_axis(X, order, axis=0)
         inside = counts > 0
         active = np.ones(trees, dtype=bool)
-        rows = np.arange(trees)
         pos_idx = np.arange(n)
         for level in range(depth):
-            w = np.where(inside, counts, 0.0)
+            # Work only on trees whose path is still splitting.
+            act = np.flatnonzero(active)
+            if not act.size:
+                break
+            ins_a = inside[act]
+            w = np.where(ins_a, counts[act], 0.0)
             tot = w.sum(axis=1)
             pos = (w * y).sum(axis=1)
-            distinct = inside.sum(axis=1)
-            active &= (distinct >= 2) & (pos > 0) & (pos < tot)
-            if not active.any():
+            keep_going = (ins_a.sum(axis=1) >= 2) & (pos > 0) & (pos < tot)
+            active[act[~keep_going]] = False
+            act, ins_a, w, tot, pos = act[keep_going], ins_a[keep_going], w[keep_going], tot[keep_going], pos[keep_going]
+            if not act.size:
                 break
-            big = np.where(inside[:, :, None], X[None, :, :], np.inf).min(axis=1)
-            small = np.where(inside[:, :, None], X[None, :, :], -np.inf).max(axis=1)
+            k = len(act)
+            rows = np.arange(k)
+            big = np.where(ins_a[:, :, None], X[None, :, :], np.inf).min(axis=1)
+            small = np.where(ins_a[:, :, None], X[None, :, :], -np.inf).max(axis=1)
             varies = small > big
-            ranked = np.take_along_axis(varies, perms[:, level], axis=1)
-            chosen_rank = np.cumsum(ranked, axis=1)
-            candidate_in_order = ranked & (chosen_rank <= tried)
-            cost = np.full((trees, m), np.inf)
-            thr = np.zeros((trees, m))
+            order_l = perms[act, level]
+            ranked = np.take_along_axis(varies, order_l, axis=1)
+            candidate_in_order = ranked & (np.cumsum(ranked, axis=1) <= tried)
+            cost = np.full((k, m), np.inf)
+            thr = np.zeros((k, m))
             for f in range(m):
                 o = order[:, f]
                 ws = w[:, o]
@@ -92,24 +99,25 @@ def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, t
                 c = np.where(ok, c, np.inf)
                 i = np.argmin(c, axis=1)
                 cost[:, f] = c[rows, i]
-                ins = inside[:, o]
+                ins = ins_a[:, o]
                 last_in = np.maximum.accumulate(np.where(ins, pos_idx, -1), axis=1)
                 next_in = np.minimum.accumulate(np.where(ins, pos_idx, n)[:, ::-1], axis=1)[:, ::-1]
                 left = xs[np.clip(last_in[rows, i], 0, n - 1), f]
                 right = xs[np.clip(next_in[rows, np.minimum(i + 1, n - 1)], 0, n - 1), f]
                 mid = (left + right) / 2.0
                 thr[:, f] = np.where(mid == right, left, mid)
-            in_order = np.take_along_axis(cost, perms[:, level], axis=1)
+            in_order = np.take_along_axis(cost, order_l, axis=1)
             in_order = np.where(candidate_in_order, in_order, np.inf)
             pick = np.argmin(in_order, axis=1)
-            feat = perms[rows, level, pick]
+            feat = order_l[rows, pick]
             has_split = np.isfinite(in_order[rows, pick])
-            active &= has_split
+            active[act[~has_split]] = False
             t_thr = thr[rows, feat]
             goes_left = q[feat] <= t_thr
             row_left = X[:, feat].T <= t_thr[:, None]
             keep = np.where(goes_left[:, None], row_left, ~row_left)
-            inside = np.where(active[:, None], inside & keep, inside)
+            split_rows = act[has_split]
+            inside[split_rows] = ins_a[has_split] & keep[has_split]
         w = np.where(inside, counts, 0.0)
         share_up = (w * y).sum(axis=1) / w.sum(axis=1)
         prob_up = float(share_up.mean())
