@@ -133,11 +133,11 @@ def coin_board(spark: SparkSession, data_dir: str, charts: DataFrame | None = No
     ticks = pl.chart_ticks(charts.join(chosen, on=["coin", "payload_id"], how="left_semi"))
     bars = pl.chart_bars(ticks).select(*COIN_KEYS, "ts", "open", "high", "low", "close", "volume")
     bars = min_history_gate(bars, keys=COIN_KEYS)
-    ind = materialize(indicator_table(bars, keys=COIN_KEYS))
+    ind = indicator_table(bars, keys=COIN_KEYS)
     z = materialize(model.standardize(model.feature_matrix(ind, COIN_KEYS), COIN_KEYS))
     fitted = model.forest_fit(z, COIN_KEYS)
     probs = model.forest_probabilities(fitted, model.latest_rows(z, COIN_KEYS), COIN_KEYS)
-    df = series.price_change(ind, COIN_KEYS).join(probs.drop("ts"), on=list(COIN_KEYS), how="left")
+    df = series.price_change(z, COIN_KEYS).join(probs.drop("ts"), on=list(COIN_KEYS), how="left")
     conf = rules.confidence(F.col("prob_down"), F.col("prob_up"))
     return df.withColumn("confidence", conf).withColumn(
         "signal", rules.signal(F.col("confidence"), F.col("prob_up"))

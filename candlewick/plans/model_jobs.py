@@ -76,11 +76,12 @@ def board(summary: DataFrame, probs: DataFrame, keys=SERIES) -> DataFrame:
 
 
 def signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    ind = materialize(board_indicators(spark, data_dir))
-    z = materialize(model.standardize(model.feature_matrix(ind)))
+    """The standardized rows keep every surviving row's ``ts`` and ``close``,
+    so the price change comes from the same materialized table as the fit."""
+    z = _standardized(spark, data_dir)
     fitted = model.forest_fit(z)
     probs = model.forest_probabilities(fitted, model.latest_rows(z))
-    return board(series.price_change(ind), probs).select(*SERIES, *BOARD_COLUMNS)
+    return board(series.price_change(z), probs).select(*SERIES, *BOARD_COLUMNS)
 
 
 def signal_board_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -208,11 +208,11 @@ def request_signal_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     confidence and BUY, SELL or HOLD."""
     charts = parsed_charts(spark, data_dir)
     outcomes = materialize(request_outcomes(spark, data_dir, charts))
-    ind = materialize(ok_series_indicators(spark, data_dir, outcomes, charts))
+    ind = ok_series_indicators(spark, data_dir, outcomes, charts)
     z = materialize(model.standardize(model.feature_matrix(ind, SERIES_KEY), SERIES_KEY))
     fitted = model.forest_fit(z, SERIES_KEY)
     probs = model.forest_probabilities(fitted, model.latest_rows(z, SERIES_KEY), SERIES_KEY)
-    per_series = series.price_change(ind, SERIES_KEY).join(probs.drop("ts"), on="series", how="left")
+    per_series = series.price_change(z, SERIES_KEY).join(probs.drop("ts"), on="series", how="left")
     conf = rules.confidence(F.col("prob_down"), F.col("prob_up"))
     per_series = per_series.withColumn("confidence", conf).withColumn(
         "signal", rules.signal(F.col("confidence"), F.col("prob_up"))
