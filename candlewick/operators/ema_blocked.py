@@ -9,15 +9,19 @@ series is cut into time blocks and scanned in three phases:
    the first value ``x1``, the block's own EMA end value when seeded at ``x1``
    and the product ``A`` of the decay factors after it, so that
    ``end(e1) = end(x1) + A * (e1 - x1)``.
-2. Per symbol, over its block summaries only (one small row per block): a
-   sequential scan giving each block's incoming state ``(e_in, k_in)``, the
-   average before the block and the null run pending at its start.
+2. Over block summaries only (one small row per block): each block's incoming
+   state ``(e_in, k_in)``, the average before the block and the null run
+   pending at its start. A summary of a run of rows has the same form as a
+   block's, so blocks compose into one summary per UTC day, the days of a
+   symbol are scanned in order (a few hundred rows a year), and the blocks of
+   each day are scanned from that day's incoming state; no scan holds more
+   than one day of blocks or one symbol's days.
 3. Per block again: the exact recurrence, seeded with ``e_in`` followed by the
    pending nulls.
 
-Phases 1 and 3 hash-partition rows by ``(symbol, block)``, sort within
-partitions and run one vectorized pandas pass per Arrow batch (a grouped EWM
-over all blocks in the batch; a block cut by a batch boundary is carried into
+Every phase hash-partitions its rows, sorts within partitions and streams
+through them with one pass per Arrow batch (phases 1 and 3 as a grouped EWM
+over all blocks in the batch; a group cut by a batch boundary is carried into
 the next batch). Memory per task is bounded by the batch plus one block, set by
 ``block_seconds``.
 
@@ -39,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators.bars import bucket_start
+from candlewick.plans.storage import materialize
 
 # Target ticks per block when block sizes adapt to each symbol's rate.
 DEFAULT_BLOCK_ROWS = 200_000
@@ -130,40 +135,110 @@ def _summary_fn(spans: Sequence[int], value: str):
     return run
 
 
-def _carry_fn(spans: Sequence[int]):
+def _compose_fn(spans: Sequence[int], key: str):
+    """Fold consecutive block summaries of each ``(symbol, key)`` into one
+    summary of the same form (the summary of a run of rows is closed under
+    concatenation). Rows arrive sorted by symbol, ``key`` and block; groups may
+    straddle Arrow batches."""
     spans = [int(s) for s in spans]
+    numeric = ("n", "nobs", "lead", "trail", "x1", *[f"end_{s}" for s in spans], *[f"a_{s}" for s in spans])
+
+    def combine(acc, cur):
+        if cur["nobs"] == 0:
+            acc["n"] += cur["n"]
+            acc["trail"] += cur["n"]
+            if acc["nobs"] == 0:
+                acc["lead"] += cur["n"]
+            return acc
+        if acc["nobs"] == 0:
+            cur["n"] += acc["n"]
+            cur["lead"] += acc["n"]
+            return cur
+        for s in spans:
+            a = 2.0 / (s + 1.0)
+            w = (1.0 - a) ** (acc["trail"] + cur["lead"] + 1.0)
+            c, d = w / (w + a), a * cur["x1"] / (w + a)
+            acc[f"end_{s}"] = cur[f"end_{s}"] + cur[f"a_{s}"] * (c * acc[f"end_{s}"] + d - cur["x1"])
+            acc[f"a_{s}"] = cur[f"a_{s}"] * c * acc[f"a_{s}"]
+        acc["n"] += cur["n"]
+        acc["nobs"] += cur["nobs"]
+        acc["trail"] = cur["trail"]
+        return acc
 
-    def carry(pdf):
-        import numpy as np
+    def run(batches):
+        import pandas as pd
 
-        pdf = pdf.sort_values("block", kind="mergesort").reset_index(drop=True)
-        e = {s: np.nan for s in spans}
-        k = 0
-        out = {f"e_in_{s}": [] for s in spans}
-        out["k_in"] = []
-        for r in pdf.itertuples(index=False):
-            for s in spans:
-                out[f"e_in_{s}"].append(e[s])
-            out["k_in"].append(k)
-            if r.nobs == 0:
-                k += int(r.n)
-                continue
-            for s in spans:
-                a = 2.0 / (s + 1.0)
-                prev = e[s]
-                if np.isnan(prev) or prev == r.x1:
-                    e1 = r.x1
+        group, acc, out = None, None, []
+        for pdf in batches:
+            cols = {c: pdf[c].tolist() for c in ("symbol", key, *numeric)}
+            for i in range(len(pdf)):
+                g = (cols["symbol"][i], cols[key][i])
+                cur = {c: cols[c][i] for c in numeric}
+                for c in ("n", "nobs", "lead", "trail"):
+                    cur[c] = int(cur[c])
+                if g != group:
+                    if acc is not None:
+                        out.append({"symbol": group[0], key: group[1], **acc})
+                    group, acc = g, cur
                 else:
-                    w = (1.0 - a) ** (k + r.lead + 1.0)
-                    e1 = (w * prev + a * r.x1) / (w + a)
-                e[s] = getattr(r, f"end_{s}") + getattr(r, f"a_{s}") * (e1 - r.x1)
-            k = int(r.trail)
-        res = pdf[["symbol", "block"]].copy()
-        for name, vals in out.items():
-            res[name] = vals
-        return res
+                    acc = combine(acc, cur)
+            if out:
+                yield pd.DataFrame(out)
+                out = []
+        if acc is not None:
+            yield pd.DataFrame([{"symbol": group[0], key: group[1], **acc}])
+
+    return run
+
 
-    return carry
+def _carry_fn(spans: Sequence[int], group_cols: Sequence[str], key: str, seeded: bool):
+    """Scan summaries sorted by ``group_cols`` then ``key``, giving each its
+    incoming state ``(e_in, k_in)``. Each group starts from the state in its
+    ``e0_*``/``k0`` columns when ``seeded``, else from nothing seen yet."""
+    spans = [int(s) for s in spans]
+    group_cols = list(group_cols)
+
+    def run(batches):
+        import math
+
+        import pandas as pd
+
+        group, e, k = None, None, 0
+        for pdf in batches:
+            cols = {c: pdf[c].tolist() for c in pdf.columns}
+            out = {"symbol": cols["symbol"], key: cols[key], "k_in": []}
+            for s in spans:
+                out[f"e_in_{s}"] = []
+            for i in range(len(pdf)):
+                g = tuple(cols[c][i] for c in group_cols)
+                if g != group:
+                    group = g
+                    if seeded:
+                        e = {s: cols[f"e0_{s}"][i] for s in spans}
+                        k = int(cols["k0"][i])
+                    else:
+                        e = {s: math.nan for s in spans}
+                        k = 0
+                for s in spans:
+                    out[f"e_in_{s}"].append(e[s])
+                out["k_in"].append(k)
+                if cols["nobs"][i] == 0:
+                    k += int(cols["n"][i])
+                    continue
+                x1 = cols["x1"][i]
+                for s in spans:
+                    a = 2.0 / (s + 1.0)
+                    prev = e[s]
+                    if prev is None or math.isnan(prev) or prev == x1:
+                        e1 = x1
+                    else:
+                        w = (1.0 - a) ** (k + int(cols["lead"][i]) + 1.0)
+                        e1 = (w * prev + a * x1) / (w + a)
+                    e[s] = cols[f"end_{s}"][i] + cols[f"a_{s}"][i] * (e1 - x1)
+                k = int(cols["trail"][i])
+            yield pd.DataFrame(out)
+
+    return run
 
 
 def _replay_fn(spans: Sequence[int], value: str, max_pending: int):
@@ -275,13 +350,37 @@ def ema_blocked(
         .sortWithinPartitions("symbol", "block", "ts", "seq")
         .mapInPandas(_summary_fn(spans, value), schema=T.StructType(summary_fields))
     )
-    state_fields = [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("block", T.TimestampType()),
-    ]
-    state_fields += [T.StructField(f"e_in_{s}", T.DoubleType()) for s in spans]
-    state_fields += [T.StructField("k_in", T.LongType())]
-    states = summaries.groupBy("symbol").applyInPandas(_carry_fn(spans), schema=T.StructType(state_fields))
+
+    # Carry in two bounded levels: blocks compose into one summary per UTC
+    # day; days are scanned per symbol (a few hundred rows a year); then the
+    # blocks of each day are scanned from that day's incoming state. Each level
+    # is one streaming pass over rows sorted within hash partitions.
+    summaries = materialize(summaries.withColumn("day", F.to_date(F.col("block"))))
+    day_fields = [T.StructField("symbol", T.StringType()), T.StructField("day", T.DateType())] + summary_fields[2:]
+    days = (
+        summaries.repartition(n, "symbol", "day")
+        .sortWithinPartitions("symbol", "day", "block")
+        .mapInPandas(_compose_fn(spans, "day"), schema=T.StructType(day_fields))
+    )
+    state_tail = [T.StructField("k_in", T.LongType())] + [T.StructField(f"e_in_{s}", T.DoubleType()) for s in spans]
+    day_states = (
+        days.repartition(n, "symbol")
+        .sortWithinPartitions("symbol", "day")
+        .mapInPandas(
+            _carry_fn(spans, ["symbol"], "day", seeded=False),
+            schema=T.StructType([T.StructField("symbol", T.StringType()), T.StructField("day", T.DateType())] + state_tail),
+        )
+        .select("symbol", "day", *[F.col(f"e_in_{s}").alias(f"e0_{s}") for s in spans], F.col("k_in").alias("k0"))
+    )
+    states = (
+        summaries.join(day_states, on=["symbol", "day"])
+        .repartition(n, "symbol", "day")
+        .sortWithinPartitions("symbol", "day", "block")
+        .mapInPandas(
+            _carry_fn(spans, ["symbol", "day"], "block", seeded=True),
+            schema=T.StructType([T.StructField("symbol", T.StringType()), T.StructField("block", T.TimestampType())] + state_tail),
+        )
+    )
     tagged_ticks = keyed.select(
         "symbol", "block", F.lit(1).alias("_kind"), "ts", "seq", value,
         *[F.lit(None).cast("double").alias(f"e_in_{s}") for s in spans],

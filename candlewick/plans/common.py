@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.bars import lookback_filter, min_history_gate
 from candlewick.operators.indicators import indicator_table, surviving_rows
-from candlewick.plans.storage import checkpoint_dir_set, shared_root
+from candlewick.plans.storage import materialize
 from candlewick.session import ensure_utc
 from candlewick.sources.tables import read_table
 from candlewick.sources.vendor import bars_ingest
@@ -80,20 +80,5 @@ def board_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return surviving_rows(gated_bars(spark, data_dir)).select(*SURVIVOR_OUTPUT)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute once and cut lineage: a reliable checkpoint in the shared folder
-    the session names (``spark.checkpoint.dir``), else a persisted copy."""
-    spark = df.sparkSession
-    try:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir() and checkpoint_dir_set(spark):
-            sc.setCheckpointDir(shared_root(spark))
-        if sc.getCheckpointDir():
-            return df.checkpoint(eager=True)
-    except Exception:
-        pass
-    df = df.persist()
-    df.count()
-    return df
 
 

@@ -73,3 +73,20 @@ def checkpoint_dir_set(spark: SparkSession) -> bool:
         return True
     except RuntimeError:
         return False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute once and cut lineage: a reliable checkpoint in the shared folder
+    the session names (``spark.checkpoint.dir``), else a persisted copy."""
+    spark = df.sparkSession
+    try:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir() and checkpoint_dir_set(spark):
+            sc.setCheckpointDir(shared_root(spark))
+        if sc.getCheckpointDir():
+            return df.checkpoint(eager=True)
+    except Exception:
+        pass
+    df = df.persist()
+    df.count()
+    return df

@@ -76,8 +76,8 @@ prices = st.lists(
 
 
 @settings(max_examples=8, deadline=None)
-@given(a=prices, b=prices, block=st.sampled_from([60, 300, 3600]))
-def test_blocked_ema_equals_recursion(spark, a, b, block):
+@given(a=prices, b=prices, block=st.sampled_from([60, 300, 3600]), gap=st.sampled_from([40, 7200]))
+def test_blocked_ema_equals_recursion(spark, a, b, block, gap):
     from bruteforce import ema_values
 
     from candlewick.operators.ema_blocked import ema_blocked
@@ -87,8 +87,8 @@ def test_blocked_ema_equals_recursion(spark, a, b, block):
     for sym, values in (("A", a), ("B", b)):
         for i, p in enumerate(values):
             seq += 1
-            # Ticks 40 seconds apart, so null runs cross several blocks.
-            rows.append((sym, START + dt.timedelta(seconds=40 * i), seq, p))
+            # Ticks 40 s or 2 h apart, so null runs cross several blocks and days.
+            rows.append((sym, START + dt.timedelta(seconds=gap * i), seq, p))
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, seq long, price double")
     got = {r["seq"]: r for r in ema_blocked(df, block_seconds=block).collect()}
     assert len(got) == len(rows)
