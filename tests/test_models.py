@@ -90,3 +90,29 @@ def test_per_series_forest_isolation(spark):
     a_mixed = spark_pdf(forest_score_per_series(z_both)).query("symbol == 'A'")
     assert a_alone.prob_up.iloc[0] == pytest.approx(a_mixed.prob_up.iloc[0], abs=1e-12)
     assert np.allclose(a_mixed.prob_up + a_mixed.prob_down, 1.0)
+
+
+def test_forest_fit_summary(spark):
+    data_dir = scale_dir("sf0.001")
+    got = spark_pdf(model_jobs.forest_fit_job(spark, data_dir))
+    assert got.feature.tolist() == FEATURES
+    assert (got.num_trees == 300).all() and (got.max_depth == 10).all()
+    assert np.isclose(got.importance.sum(), 1.0)
+    assert (got.training_rows > 0).all() and (got.series > 0).all()
+
+
+def test_request_board_agrees_with_status(spark):
+    from candlewick.plans import request_jobs
+
+    data_dir = scale_dir("sf0.01")
+    board = spark_pdf(request_jobs.request_signal_board_job(spark, data_dir))
+    status = spark_pdf(request_jobs.request_status_job(spark, data_dir))
+    m = board.merge(status, on="request_id", suffixes=("", "_s"))
+    assert len(m) == len(board) == len(status)
+    assert (m.status == m.status_s).all()
+    assert ((m.n_bars == m.n_bars_s) | (m.n_bars.isna() & m.n_bars_s.isna())).all()
+    ok = m[m.status == "ok"]
+    assert ok.last_price.notna().all()
+    assert m[m.status != "ok"].signal.isna().all()
+    known = ok[ok.prob_up.notna()]
+    assert np.allclose(known.prob_up + known.prob_down, 1.0)
