@@ -130,3 +130,15 @@ def test_bar_and_indicator_streams_resume_after_stop(spark, data_dir):
     ref = bf.indicators(exp.assign(interval="1h"))
     cols = [f.name for f in sind.OUTPUT_SCHEMA.fields]
     assert_same_rows(got, ref[cols], rtol=1e-7, atol=1e-7)
+
+
+def test_signal_refresh_equals_batch_refit(spark, out_root):
+    from candlewick.plans import stream_jobs
+
+    small = scale_dir("sf0.001")
+    board = spark_pdf(stream_jobs.stream_signal_refresh_job(spark, small, out_root=out_root))
+    root = stream_jobs._root(spark, small, out_root)
+    bars = sbars.read_bars(spark, f"{root}/hourly_bars").drop("n_ticks")
+    batch = spark_pdf(stream_jobs.refresh_board(spark, bars))
+    cols = ["symbol", "ts", "last_price", "change_pct", "direction", "prob_down", "prob_up", "confidence", "signal"]
+    assert_same_rows(board[cols], batch[cols])
