@@ -16,10 +16,12 @@ BAR_SERIES = ("symbol", "interval")
 
 
 def series_window(keys: Sequence[str], order: Sequence[str] = ("ts",)) -> WindowSpec:
+    """Rows of one series in time order."""
     return Window.partitionBy(*keys).orderBy(*order)
 
 
 def whole_series(keys: Sequence[str]) -> WindowSpec:
+    """All rows of one series (unordered), for whole-series aggregates."""
     return Window.partitionBy(*keys)
 
 

@@ -56,6 +56,7 @@ def trend_advice(trend: Column, threshold: float = TREND_THRESHOLD) -> Column:
 
 
 def direction(change_pct: Column) -> Column:
+    """'up' for a change of 0 or more, 'down' below 0, NULL for NULL."""
     return (
         F.when(change_pct.isNull(), F.lit(None).cast("string"))
         .when(change_pct >= 0, F.lit("up"))
@@ -83,6 +84,7 @@ def change_label(change_pct: Column) -> Column:
 
 
 def confidence_label(conf: Column) -> Column:
+    """Confidence with 1 decimal and '%'."""
     return F.when(conf.isNotNull(), F.concat(_fixed(conf, 1), F.lit("%")))
 
 

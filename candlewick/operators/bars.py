@@ -24,6 +24,7 @@ SYNTHETIC_DOWN = 0.998
 
 
 def lookback_months(interval: Column) -> Column:
+    """Lookback length in months for a bar-size column (NULL when unknown)."""
     expr = None
     for size, months in LOOKBACK_MONTHS.items():
         expr = (F.when if expr is None else expr.when)(interval == size, F.lit(months))

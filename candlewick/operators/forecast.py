@@ -21,10 +21,12 @@ BACKTEST_DAYS = 3
 
 
 def projected_price(close: Column, trend: Column, horizon: Column) -> Column:
+    """Close projected with the trend as a per-day rate, uncompounded."""
     return close * (F.lit(1.0) + trend * horizon)
 
 
 def projected_pct(predicted: Column, close: Column) -> Column:
+    """Projected change in percent of the close (NULL when the close is 0)."""
     return F.try_divide(predicted - close, close) * F.lit(100.0)
 
 

@@ -84,6 +84,7 @@ def training_frame(z: DataFrame, keys: Sequence[str] = BAR_SERIES, partitions: i
 
 
 def label_classes(z: DataFrame) -> int:
+    """Number of distinct direction labels among the training rows."""
     return z.agg(F.countDistinct(LABEL)).first()[0]
 
 
@@ -135,6 +136,7 @@ def forest_score(indicators: DataFrame, keys: Sequence[str] = BAR_SERIES, **over
 
 
 def feature_importances(model: RandomForestClassificationModel | None) -> list[tuple[str, float]]:
+    """The fitted forest's importance per feature (NULL without a model)."""
     if model is None:
         return [(f, None) for f in FEATURES]
     imp = model.featureImportances.toArray()

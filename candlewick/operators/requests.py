@@ -122,6 +122,7 @@ def request_resolve(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def chart_days(timeframe: F.Column) -> F.Column:
+    """History length in days fetched for a crypto timeframe."""
     expr = None
     for tf, days in CHART_DAYS.items():
         expr = (F.when if expr is None else expr.when)(timeframe == tf, F.lit(days))

@@ -32,6 +32,7 @@ def bars_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor bars in the lower-case bar schema, one row per landed row."""
     return vendor.bars_normalize(load(spark, data_dir, "vendor_bars"))
 
 
@@ -57,56 +58,69 @@ def bars_upsert_job(
 
 
 def lookback_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars inside each series' lookback before its own last bar."""
     return lookback_filter(clean_bars(spark, data_dir))
 
 
 def min_history_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookback bars of series with more than 30 of them."""
     return min_history_gate(lookback_bars(spark, data_dir))
 
 
 def complete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookback bars with no missing value."""
     return complete_rows(lookback_bars(spark, data_dir), BAR_VALUES)
 
 
 def price_delta_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, close minus the previous stored close."""
     return ind.price_delta(clean_bars(spark, data_dir)).select(*KEY, "close", "delta")
 
 
 def avg_gain_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the plain 14-bar means of up-moves and down-move sizes."""
     return ind.avg_gain_loss(clean_bars(spark, data_dir)).select(*KEY, "avg_gain", "avg_loss")
 
 
 def rsi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the 14-bar RSI with plain means and an absolute epsilon."""
     return ind.rsi(clean_bars(spark, data_dir)).select(*KEY, "rsi")
 
 
 def sma_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the 7- and 30-bar means of close over full windows."""
     return ind.sma(clean_bars(spark, data_dir)).select(*KEY, "ma7", "ma30")
 
 
 def volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the 14-bar sample deviation of the close level."""
     return ind.volatility(clean_bars(spark, data_dir)).select(*KEY, "volatility")
 
 
 def bollinger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the 20-bar mean plus and minus two sample deviations."""
     return ind.bollinger(clean_bars(spark, data_dir)).select(*KEY, "bb_upper", "bb_lower")
 
 
 def direction_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, 1 when the next stored close is strictly higher, else 0."""
     return ind.direction_label(clean_bars(spark, data_dir)).select(*KEY, "target")
 
 
 def ema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the 12- and 26-bar exponential averages seeded at the first close."""
     bars = clean_bars(spark, data_dir).select(*KEY, "close")
     return ind.ema(bars).select(*KEY, "ema_12", "ema_26")
 
 
 def macd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, EMA 12 minus EMA 26."""
     bars = clean_bars(spark, data_dir).select(*KEY, "close")
     return ind.macd(bars).select(*KEY, "macd")
 
 
 def macd_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the span-9 exponential average of MACD."""
     bars = clean_bars(spark, data_dir).select(*KEY, "close")
     return ind.macd(bars).select(*KEY, "macd_signal")
 
@@ -119,6 +133,7 @@ def indicator_table_job(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def rsi_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, the RSI and its zone (overbought above 70, oversold below 30)."""
     df = ind.rsi(clean_bars(spark, data_dir))
     return df.select(*KEY, "rsi", rules.rsi_zone(F.col("rsi")).alias("zone"))
 

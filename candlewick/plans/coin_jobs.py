@@ -40,16 +40,19 @@ def quarantine(
 
 
 def ingest_quarantine_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every distinct landed payload with its rejection reason (NULL when usable)."""
     return quarantine(spark, data_dir, out_root).select("kind", "payload_id", "coin", "reason")
 
 
 def market_chart_ingest_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Usable chart payloads as one price tick per point; rejects are quarantined."""
     charts = parsed_charts(spark, data_dir)
     quarantine(spark, data_dir, out_root, charts)
     return pl.chart_ticks(charts).select("coin", "payload_id", "seq", "ts", "price", "volume")
 
 
 def price_volume_align_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart prices paired with volumes by position, raw epoch milliseconds kept."""
     parsed = pl.parse_charts(pl.distinct_landings(load(spark, data_dir, "chart_payloads")))
     return pl.chart_points(parsed).select("payload_id", "seq", "epoch_ms", "price", "volume")
 
@@ -62,6 +65,7 @@ def quote_ingest_job(spark: SparkSession, data_dir: str, out_root: str | None =
 
 
 def synthetic_ohlc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OHLC bars made from each chart payload's price-only series."""
     ticks = pl.market_chart_ingest(load(spark, data_dir, "chart_payloads"))
     return pl.chart_bars(ticks).select("coin", "payload_id", "ts", "open", "high", "low", "close", "volume")
 
@@ -128,6 +132,7 @@ def latest_chart_per_coin(spark: SparkSession, data_dir: str, charts: DataFrame,
 
 
 def coin_board(spark: SparkSession, data_dir: str, charts: DataFrame | None = None) -> DataFrame:
+    """Per catalog coin, its latest 30-day chart's bars, indicators and forest signal."""
     charts = parsed_charts(spark, data_dir) if charts is None else charts
     chosen = latest_chart_per_coin(spark, data_dir, charts)
     ticks = pl.chart_ticks(charts.join(chosen, on=["coin", "payload_id"], how="left_semi"))

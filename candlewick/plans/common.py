@@ -38,6 +38,7 @@ INDICATOR_OUTPUT = (
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table with its declared schema (session pinned to UTC)."""
     ensure_utc(spark)
     return read_table(spark, data_dir, name)
 
@@ -48,6 +49,7 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars inside each series' lookback."""
     return lookback_filter(clean_bars(spark, data_dir))
 
 

@@ -57,12 +57,14 @@ def forest_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest probabilities of each gated series' latest row."""
     z = _standardized(spark, data_dir)
     fitted = model.forest_fit(z)
     return model.forest_probabilities(fitted, model.latest_rows(z))
 
 
 def forest_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gated series, down and up probabilities from one forest over all series."""
     return scores(spark, data_dir).select(*SERIES, "ts", "prob_down", "prob_up")
 
 
@@ -105,5 +107,6 @@ def advice_disagreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_score_per_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gated series, probabilities from a forest fitted on that series alone."""
     z = _standardized(spark, data_dir)
     return forest_score_per_series(z).select(*SERIES, "ts", "prob_down", "prob_up")

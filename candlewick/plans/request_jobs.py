@@ -35,26 +35,31 @@ SERIES_KEY = ("series",)
 
 
 def resolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with symbol, source, lookback, bar size and checked horizon."""
     return request_resolve(load(spark, data_dir, "signal_requests"), load(spark, data_dir, "asset_catalog"))
 
 
 def request_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request resolved to symbol, source, lookback, bar size and horizon."""
     return resolved_requests(spark, data_dir).select(
         "request_id", "market", "timeframe", "symbol", "source", "lookback", "bar_size", "horizon"
     )
 
 
 def symbol_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and forex requests with their normalized ticker."""
     return symbol_normalize(load(spark, data_dir, "signal_requests")).select("request_id", "market", "asset", "symbol")
 
 
 def timeframe_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with the source, lookback and bar size of its timeframe."""
     return timeframe_resolve(load(spark, data_dir, "signal_requests")).select(
         "request_id", "market", "timeframe", "source", "lookback", "bar_size"
     )
 
 
 def asset_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crypto requests with the catalog coin their display name resolves to."""
     return asset_lookup(load(spark, data_dir, "signal_requests"), load(spark, data_dir, "asset_catalog")).select(
         "request_id", "asset", "symbol"
     )
@@ -152,6 +157,7 @@ def request_outcomes(spark: SparkSession, data_dir: str, charts: DataFrame | Non
 
 
 def request_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's outcome and bar count."""
     return request_outcomes(spark, data_dir).select("request_id", "n_bars", "status")
 
 

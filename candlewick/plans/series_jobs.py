@@ -22,30 +22,36 @@ CHART_PANELS = (
 
 
 def latest_row_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last surviving indicator row."""
     cols = ("ts", "close", "rsi", "ma7", "ma30", "volatility", "macd", "macd_signal", "bb_upper", "bb_lower", "target")
     return series.latest_row(whole_indicators(spark, data_dir).select(*SERIES, *cols)).select(*SERIES, *cols)
 
 
 def history_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last 14 surviving closes, rank 1 the latest."""
     df = whole_survivors(spark, data_dir).select(*SERIES, "ts", "close")
     return series.history_tail(df).select(*SERIES, "ts", "close", "rank")
 
 
 def price_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the last close and its percent change from the close before."""
     df = series.price_change(whole_survivors(spark, data_dir))
     return df.select(*SERIES, "ts", "last_price", "change_pct", "direction")
 
 
 def recent_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the return from the seventh-last to the last surviving close."""
     return series.recent_trend(whole_survivors(spark, data_dir)).select(*SERIES, "ts", "close", "trend")
 
 
 def trend_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the trend and its BUY, SELL or WAIT advice."""
     trends = series.recent_trend(whole_survivors(spark, data_dir))
     return trends.select(*SERIES, "trend", rules.trend_advice(F.col("trend")).alias("advice"))
 
 
 def price_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series with a trend, projected price and change for horizons 1 to 7."""
     trends = series.recent_trend(whole_survivors(spark, data_dir))
     return fc.price_projection(trends).select(
         *SERIES, "horizon", "close", "trend", "predicted_price", "predicted_pct"
@@ -53,6 +59,7 @@ def price_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series with a trend, the 3-day projected path."""
     trends = series.recent_trend(whole_survivors(spark, data_dir))
     return fc.forecast_path(trends, fc.DEFAULT_HORIZON).select(
         *SERIES, F.col("step").cast("int").alias("step"), "ts", "price"
@@ -94,10 +101,12 @@ def history_with_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's seven features and the label per indicator row."""
     return feature_matrix(whole_indicators(spark, data_dir))
 
 
 def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven features z-scored within each series."""
     z = standardize(feature_matrix(whole_indicators(spark, data_dir)))
     return z.select(*SERIES, "ts", *[c for c in z.columns if c.startswith("z_")])
 
@@ -111,6 +120,7 @@ def stand_in_probabilities(indicators: DataFrame) -> DataFrame:
 
 
 def signal_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence and signal from the stand-in probability (share of up labels)."""
     probs = stand_in_probabilities(whole_survivors(spark, data_dir))
     conf = rules.confidence(F.col("prob_down"), F.col("prob_up"))
     return probs.select(*SERIES, "prob_down", "prob_up", conf.alias("confidence")).withColumn(
@@ -156,6 +166,7 @@ def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rsi_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series whose latest RSI is overbought or oversold."""
     last = series.latest_row(whole_survivors(spark, data_dir).select(*SERIES, "ts", "close", "rsi"))
     zone = rules.rsi_zone(F.col("rsi"))
     return last.withColumn("zone", zone).filter(F.col("zone").isin("overbought", "oversold")).select(
@@ -164,11 +175,13 @@ def rsi_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily series, error and hit rate of the 3-day trend projection."""
     daily = whole_survivors(spark, data_dir).filter(F.col("interval") == "1d")
     return fc.forecast_backtest(daily, keys=("symbol",)).select("symbol", "n", "mae_pct", "hit_rate")
 
 
 def forecast_report(indicators: DataFrame) -> DataFrame:
+    """Trend, 3-day projection and advice per series of an indicator table."""
     trends = series.recent_trend(indicators)
     return fc.forecast_summary(trends).select(
         *SERIES, "ts", "close", "trend", "predicted_price", "predicted_pct", "advice"
@@ -183,6 +196,7 @@ def forecast_report_job(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def market_advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series count and mean trend per market, bar size and advice."""
     report = forecast_report(board_survivors(spark, data_dir))
     market = F.when(F.col("symbol").endswith("=X"), F.lit("forex")).otherwise(F.lit("stock"))
     return (

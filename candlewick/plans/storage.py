@@ -36,6 +36,7 @@ def table_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, table: str, root: str | None = None) -> str:
+    """Path of a job's table under the given root or the table root."""
     base = root.rstrip("/") if root else table_root(spark)
     return f"{base}/{table}"
 
@@ -68,6 +69,7 @@ def save_and_reload(
 
 
 def checkpoint_dir_set(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder."""
     try:
         shared_root(spark)
         return True

@@ -18,6 +18,7 @@ BAR_OUTPUT = ("symbol", "ts", "open", "high", "low", "close", "volume", "n_ticks
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed ticks, one row per seq (earliest arrival)."""
     return tick_dedup(load(spark, data_dir, "ticks"))
 
 
@@ -30,6 +31,7 @@ def tick_dedup_job(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 
 def resample_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly OHLCV bars from the clean priced ticks."""
     return resample_ticks(clean_ticks(spark, data_dir), BAR_SECONDS["1h"]).select(*BAR_OUTPUT)
 
 
@@ -50,6 +52,7 @@ def multi_timeframe_bars_job(spark: SparkSession, data_dir: str, out_root: str |
 
 
 def quote_24h_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, last price, 24-hour volume and 24-hour change from ticks."""
     return quote_24h(clean_ticks(spark, data_dir)).select(
         "symbol", "ts", "last_price", "volume_24h", "change_24h_pct"
     )

@@ -36,6 +36,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of one landed table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

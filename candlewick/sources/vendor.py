@@ -96,6 +96,7 @@ BAR_TABLE_SCHEMA = (
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bars table with its declared schema."""
     return spark.read.schema(BAR_TABLE_SCHEMA).parquet(path).select(*BAR_COLUMNS)
 
 

@@ -1,7 +1,7 @@
 """Extend indicators bar by bar as streamed bars close, without rereading history.
 
 Per series the state is bounded: the last 29 closes (enough for every rolling
-window up to 30 bars), the bar count, the last bar time, the three running
+window up to 30 bars), the last bar time, the three running
 exponential averages (12, 26 and the span-9 signal of MACD) and their pending
 null runs. Each micro-batch's new bars of a series are sorted, bars at or
 before the last one seen are ignored, and the indicators of the new bars are
@@ -137,6 +137,7 @@ def extend_indicators_fn(history: int = HISTORY):
 
 
 def indicator_stream(bars: DataFrame) -> DataFrame:
+    """Indicators extended per symbol with bounded state."""
     return bars.select("symbol", "ts", "close").groupBy("symbol").applyInPandasWithState(
         extend_indicators_fn(),
         outputStructType=OUTPUT_SCHEMA,
@@ -149,6 +150,7 @@ def indicator_stream(bars: DataFrame) -> DataFrame:
 def start_stream_indicators(
     bars: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Start the indicator query over a stream of closed bars."""
     trigger = trigger or DEFAULT_TRIGGER
     return (
         indicator_stream(bars)

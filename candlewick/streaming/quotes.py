@@ -25,6 +25,7 @@ LATEST_COLUMNS = ("coin", "payload_id", "fetched_at", *pl.QUOTE_FIELDS)
 def read_quote_stream(
     spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
+    """Quote payloads as a file stream with their declared schema."""
     reader = spark.readStream.schema(QUOTE_PAYLOADS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -34,6 +35,7 @@ def read_quote_stream(
 
 
 def latest_quote_state(parsed: DataFrame) -> DataFrame:
+    """Per coin, the usable quote with the latest fetch."""
     usable = parsed.filter(F.col("reason").isNull()).select("payload_id", "coin", "fetched_at", *pl.QUOTE_FIELDS)
     return pl.latest_quotes(usable)
 
