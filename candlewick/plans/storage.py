@@ -68,27 +68,11 @@ def save_and_reload(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def checkpoint_dir_set(spark: SparkSession) -> bool:
-    """Whether the session names a shared folder."""
-    try:
-        shared_root(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute once and cut lineage: a reliable checkpoint in the shared folder
-    the session names (``spark.checkpoint.dir``), else a persisted copy."""
-    spark = df.sparkSession
-    try:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir() and checkpoint_dir_set(spark):
-            sc.setCheckpointDir(shared_root(spark))
-        if sc.getCheckpointDir():
-            return df.checkpoint(eager=True)
-    except Exception:
-        pass
-    df = df.persist()
-    df.count()
-    return df
+    """Compute once and cut lineage with a reliable checkpoint in the shared
+    folder the session names (``spark.checkpoint.dir``). Raises where no such
+    folder is set: a copy on the executors' own disks would not survive them."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
