@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.llm.mixing import mix_sources
 from candlewick.llm.near_vectors import near_vectors
 from candlewick.llm.ngram_join import ngram_join
+from candlewick.llm.quality import quality_rules
 
 
 def landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,3 +24,13 @@ def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return ngram_join(landed(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdicts of every document."""
+    return quality_rules(landed(spark, data_dir, "documents"))
+
+
+def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of all documents with sources weighing 1, 2, 3 in turn."""
+    return mix_sources(landed(spark, data_dir, "documents"), weights=(1, 2, 3))
