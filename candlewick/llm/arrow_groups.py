@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def by_group(df: DataFrame, key: str) -> DataFrame:
@@ -19,6 +20,27 @@ def by_group(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(key).sortWithinPartitions(key)
 
 
+def in_tiles(df: DataFrame, group: str, member: str, most: int) -> DataFrame:
+    """Adds ``tile`` and ``side``, so that every two members of a group share a
+    tile of at most about ``2 * most`` rows.
+
+    A group of up to ``most`` rows is one tile. A larger one is cut into blocks,
+    with a tile for each block (side 0) and for each two of them (sides 1 and
+    2, whose members need comparing with the other side only)."""
+    sizes = df.groupBy(group).count().filter(F.col("count") > most)
+    cut = sizes.select(group, F.ceil(F.col("count") / most).alias("blocks"))
+    one = F.lit(1).cast("long")
+    rows = df.join(cut, group, "left").withColumn("own", F.pmod(F.xxhash64(member), F.coalesce("blocks", one)))
+    tiles = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", one) - 1),
+        lambda other: F.struct(
+            F.when(F.col("blocks").isNull(), F.col(group)).otherwise(F.xxhash64(group, F.least("own", other), F.greatest("own", other))).alias("tile"),
+            F.when(F.col("own") == other, 0).when(F.col("own") < other, 1).otherwise(2).alias("side"),
+        ),
+    )
+    return rows.withColumn("at", F.explode(tiles)).select(*df.columns, "at.tile", "at.side")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole runs of ``key``, each with the runs' bounds."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrow_groups import by_group, list_values, whole_groups
+from candlewick.llm.arrow_groups import by_group, in_tiles, list_values, whole_groups
 from candlewick.llm.graph import block_components, connected_components
 from candlewick.plans.storage import materialize
 
@@ -185,17 +185,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     entries = classes.select(F.col("first").alias("node"), "copies", "vector").mapInArrow(
         _entries(parts), "bucket long, node long, copies long, vector " + dict(classes.dtypes)["vector"] + ", keys array<long>"
     )
-    crowded = entries.groupBy("bucket").count().filter(F.col("count") > BLOCK).select("bucket", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    tiles = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1),
-        lambda other: F.struct(
-            F.when(F.col("blocks").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", F.least("own", other), F.greatest("own", other))).alias("tile"),
-            F.when(F.col("own") == other, 0).when(F.col("own") < other, 1).otherwise(2).alias("side"),
-        ),
-    )
-    dealt = entries.join(crowded, "bucket", "left").withColumn("own", own).withColumn("at", F.explode(tiles))
-    dealt = dealt.select("at.tile", "at.side", "bucket", "node", "copies", "vector", "keys")
+    dealt = in_tiles(entries, "bucket", "node", BLOCK)
     found = materialize(by_group(dealt, "tile").mapInArrow(_links(threshold), "node long, partner long, links long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = found.select("node", "partner").unionAll(member.select("id", "node"))

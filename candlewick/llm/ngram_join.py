@@ -5,10 +5,11 @@ bounded ratio, and a tile compares hashed bitmap signatures first. Their bit
 counts bound the overlap from above, so only pairs that may reach the
 threshold have their sorted arrays intersected.
 
-What meets in a tile is settled by counting: two linked sets of at most ``h``
+What may meet is settled by counting: two linked sets of at most ``h``
 shingles differ in at most ``d`` of them. Dealt by hash into more than ``d``
-parts, at least one part is equal in both. Equal parts therefore connect every
-linked pair, and unrelated texts hardly ever. Each connected group is one tile, or, when large,
+parts, at least one part is equal in both. Sets with an equal part are compared
+by short signatures first. Those that may be linked connect into groups, which
+miss no link and hold few other texts. Each group is one tile, or, when large,
 one tile for each two of its blocks.
 """
 
@@ -19,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrow_groups import by_group, list_values, whole_groups
+from candlewick.llm.arrow_groups import by_group, in_tiles, list_values, whole_groups
 from candlewick.llm.graph import connected_components
 from candlewick.llm.shingles import mix, shingle_sets
 from candlewick.plans.storage import materialize
@@ -31,20 +32,36 @@ from candlewick.plans.storage import materialize
 BLOCK = 1 << 19
 #: Largest size of a band over its smallest.
 BAND = 1.5
+#: Sets with one equal part that a task compares by signature at once.
+CROWD = 4096
+#: One in so many parts is looked at first; near copies share many of them.
+FIRST = 8
 
 
 def _set_hash(shingles: np.ndarray) -> np.int64:
     return mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64)
 
 
+def signature(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap of ``bits``, a power of two of 64 or more, with one set for each hash."""
+    mark = np.zeros(bits, bool)
+    mark[shingles & np.uint64(bits - 1)] = True
+    return np.packbits(mark, bitorder="little").view(np.uint64)
+
+
+def _short(shingles: np.ndarray) -> bytes:
+    """A signature of about as many bits as the set has shingles."""
+    return signature(shingles, max(64, 1 << (len(shingles) - 1).bit_length())).tobytes()
+
+
 def _sets(width: int):
-    """Size and hash of every document's set."""
+    """Size, hash and signature of every document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _set_hash(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
-            size, node = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size, pa.int64()), pa.array(node, pa.int64())], names=["id", "n", "node"])
+            found = [(len(s), _set_hash(s), _short(s)) if len(s) else (0, None, None) for s in shingle_sets(batch.column("text"), width)]
+            size, node, bits = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(bits, pa.binary())], names=["id", "n", "node", "bits"])
 
     return run
 
@@ -80,15 +97,19 @@ def part_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
 
 
 def _parts(width: int, percent: int):
+    """Part keys of every set, once for each task."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             keys, nodes, rows = [], [], 0
             for s in shingle_sets(batch.column("text"), width):
                 # A set too small to differ from a linked one has no other partner than its copies.
-                if len(s) and 2 * (len(s) * 100 // percent) * (100 - percent) >= 100 + percent:
+                if len(s) and 2 * (len(s) * 100 // percent) * (100 - percent) >= 100 + percent and (node := int(_set_hash(s))) not in seen:
+                    seen.add(node)
                     own = np.concatenate(part_keys(s, percent))
                     keys.append(own)
-                    nodes.append(np.full(len(own), _set_hash(s)))
+                    nodes.append(np.full(len(own), node))
                     rows += len(own)
                 if rows > 1 << 18:
                     yield _pairs(keys, nodes)
@@ -103,6 +124,61 @@ def _pairs(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
 
+def likely_links(n: np.ndarray, bits: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs whose signatures allow a link, as far as needed to connect all such sets.
+    Sets of the same side other than 0 are not compared."""
+    size = min(len(b) for b in bits)
+    # A longer signature folds into a shorter one, which only loosens the bound.
+    marks = np.stack([np.bitwise_or.reduce(b.reshape(-1, size), axis=0) for b in bits])
+    spare = n - np.bitwise_count(marks).sum(axis=1, dtype=np.int64)
+    label, out = np.arange(len(n)), []
+    for i in range(len(n) - 1):
+        later = np.flatnonzero(label[i + 1 :] != label[i]) + i + 1
+        if side[i]:
+            later = later[side[later] != side[i]]
+        if len(later):
+            most = np.minimum(spare[i], spare[later]) + np.bitwise_count(marks[later] & marks[i]).sum(axis=1, dtype=np.int64)
+            later = later[most * (100 + percent) >= percent * (n[i] + n[later])]
+            label[later] = label[i]
+            out += [(i, j) for j in later.tolist()]
+        if (label == label[0]).all():
+            break
+    return out
+
+
+def _likely(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "tile"):
+            node, n, side = (table.column(c).to_numpy() for c in ("node", "n", "side"))
+            bits = [np.frombuffer(b, np.uint64) for b in table.column("bits").to_pylist()]
+            pairs = [(a + i, a + j) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True) if b - a > 1 for i, j in likely_links(n[a:b], bits[a:b], side[a:b], percent)]
+            if pairs:
+                i, j = np.array(pairs).T
+                yield pa.RecordBatch.from_arrays([pa.array(node[i]), pa.array(node[j])], names=["node", "partner"])
+
+    return run
+
+
+def likely_groups(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, component)`` of sets that signatures connect, given their part keys."""
+
+    def spread(rows: DataFrame, of: str) -> DataFrame:
+        """Rows of the keys under which more than one value of ``of`` occurs."""
+        key = Window.partitionBy("key")
+        return rows.withColumn("low", F.min(of).over(key)).withColumn("high", F.max(of).over(key)).filter("low < high").select("key", "node")
+
+    def compared(rows: DataFrame) -> DataFrame:
+        known = rows.distinct().join(sets.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits")), "node")
+        tiles = by_group(in_tiles(known, "key", "node", CROWD), "tile")
+        return materialize(tiles.mapInArrow(_likely(percent), "node long, partner long").distinct())
+
+    shared = materialize(spread(parts, "node"))
+    near = compared(shared.filter(F.pmod(F.xxhash64("key"), F.lit(FIRST)) == 0))
+    group = connected_components(near, "node", "partner").select(F.col("id").alias("node"), "component")
+    apart = spread(shared.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")), "group")
+    return connected_components(near.unionAll(compared(apart)), "node", "partner")
+
+
 def _arrays(width: int):
     """The sorted shingles of documents that stand for their set."""
 
@@ -131,12 +207,8 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.nd
     n = np.array([len(sets[k]) for k in order])
     side = side[order]
     bits = 1 << max(6, int(2 * n[-1] - 1).bit_length())
-    signature = np.zeros((len(n), bits // 64), np.uint64)
-    for row, k in enumerate(order):
-        mark = np.zeros(bits, bool)
-        mark[sets[k] & np.uint64(bits - 1)] = True
-        signature[row] = np.packbits(mark).view(np.uint64)
-    count = np.bitwise_count(signature).sum(axis=1, dtype=np.int64)
+    marks = np.stack([signature(sets[k], bits) for k in order])
+    count = np.bitwise_count(marks).sum(axis=1, dtype=np.int64)
     label = np.arange(len(n))
     for i in range(len(n) - 1):
         end = np.searchsorted(n, n[i] * 100 // percent, "right")
@@ -144,7 +216,7 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.nd
         later = later[(label[later] != label[i]) & ((side[later] != side[i]) | (side[i] == 0))]
         if not len(later):
             continue
-        common = np.bitwise_count(signature[later] & signature[i]).sum(axis=1, dtype=np.int64)
+        common = np.bitwise_count(marks[later] & marks[i]).sum(axis=1, dtype=np.int64)
         most = np.minimum(n[i] - count[i] + common, n[later] - count[later] + common)
         later = later[most * (100 + percent) >= percent * (n[i] + n[later])]
         while len(later):
@@ -236,11 +308,9 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80, id_col:
     gives an empty result; other columns are ignored.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(texts.mapInArrow(_sets(width), "id long, n long, node long"))
+    sets = materialize(texts.mapInArrow(_sets(width), "id long, n long, node long, bits binary"))
     parts = texts.select("text").mapInArrow(_parts(width, percent), "key long, node long")
-    smallest = parts.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    shared = parts.join(smallest, "key").filter("node > low").select("node", "low")
-    group = connected_components(shared, "node", "low")
+    group = likely_groups(parts, sets, percent)
     members = sets.filter("node is not null and id is not null").groupBy("node", "n").agg(F.min("id").alias("first"))
     tiles = _tiles(members.join(group, F.col("node") == F.col("id")).select("first", "node", "n", "component"), percent)
     arrays = texts.join(tiles, F.col("id") == F.col("first")).select("text", "node", "tiles")
@@ -248,7 +318,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80, id_col:
     dealt = arrays.select(F.explode("tiles").alias("at"), "node", "shingles").select("at.*", "node", "shingles")
     links = by_group(dealt, "tile").mapInArrow(_tile_links(percent), "node long, partner long")
     linked = connected_components(links, "node", "partner").select(F.col("id").alias("node"), "component")
-    named = sets.join(linked, "node", "left").withColumn("set", F.coalesce("component", "node"))
+    named = sets.drop("bits").join(linked, "node", "left").withColumn("set", F.coalesce("component", "node"))
     names = named.filter("set is not null").groupBy("set").agg(F.min("id").alias("first"))
     return named.join(names, "set", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
