@@ -50,8 +50,8 @@ def signature(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _short(shingles: np.ndarray) -> bytes:
-    """A signature of about as many bits as the set has shingles."""
-    return signature(shingles, max(64, 1 << (len(shingles) - 1).bit_length())).tobytes()
+    """A signature of three quarters as many bits as the set has shingles, or up to twice that."""
+    return signature(shingles, max(64, 1 << (3 * len(shingles) // 4).bit_length())).tobytes()
 
 
 def _sets(width: int):
@@ -168,9 +168,10 @@ def likely_groups(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return rows.withColumn("low", F.min(of).over(key)).withColumn("high", F.max(of).over(key)).filter("low < high").select("key", "node")
 
     def compared(rows: DataFrame) -> DataFrame:
-        known = rows.distinct().join(sets.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits")), "node")
-        tiles = by_group(in_tiles(known, "key", "node", CROWD), "tile")
-        return materialize(tiles.mapInArrow(_likely(percent), "node long, partner long").distinct())
+        known = sets.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+        # Rows are dealt into tiles while they are short; signatures join them last.
+        tiles = in_tiles(rows.distinct(), "key", "node", CROWD).select("tile", "side", "node").join(known, "node")
+        return materialize(by_group(tiles, "tile").mapInArrow(_likely(percent), "node long, partner long").distinct())
 
     shared = materialize(spread(parts, "node"))
     near = compared(shared.filter(F.pmod(F.xxhash64("key"), F.lit(FIRST)) == 0))
