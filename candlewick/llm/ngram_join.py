@@ -7,8 +7,10 @@ threshold have their sorted arrays intersected.
 
 What may meet is settled by counting: two linked sets of at most ``h``
 shingles differ in at most ``d`` of them. Dealt by hash into more than ``d``
-parts, at least one part is equal in both. Sets with an equal part are compared
-by short signatures first. Those that may be linked connect into groups, which
+parts, at least one part is equal in both. There are some more parts than that,
+so every set may leave out as many that occur most often, such as those inside
+a passage that many documents quote. Sets that still have an equal part are
+compared by short signatures first. Those that may be linked connect into groups, which
 miss no link and hold few other texts. Each group is one tile, or, when large,
 one tile for each two of its blocks.
 """
@@ -50,8 +52,8 @@ def signature(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _short(shingles: np.ndarray) -> bytes:
-    """A signature of three quarters as many bits as the set has shingles, or up to twice that."""
-    return signature(shingles, max(64, 1 << (3 * len(shingles) // 4).bit_length())).tobytes()
+    """A signature of at least twice as many bits as the set has shingles."""
+    return signature(shingles, max(64, 1 << (2 * len(shingles) - 1).bit_length())).tobytes()
 
 
 def _sets(width: int):
@@ -71,14 +73,13 @@ def band_parts(band: int, percent: int) -> tuple[int, int]:
     least ``spare + 1`` are equal in two linked sets."""
     largest = math.floor(BAND ** (band + 1))
     apart = 2 * largest * (100 - percent) // (100 + percent)
-    spare = (apart + 1) // 6 + 2 if apart else 0
+    spare = (apart + 1) // 4 + 2 if apart else 0
     return apart + 1 + spare, spare
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Hashes of the set's parts, in its own band and, near the upper end, in
-    the next. Parts of a shingle or none say little; a set leaves them out
-    while it has no more of them than the band has to spare."""
+def part_keys(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Hashes of the set's parts with the number of spare ones, in its own
+    band and, near the upper end, in the next."""
     n = len(shingles)
     band = math.floor(math.log(n) / math.log(BAND) + 1e-9)
     bands = [band] + ([band + 1] if n * 100 >= percent * BAND ** (band + 1) * (1 - 1e-9) else [])
@@ -89,10 +90,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
         # Shingles are sorted, so each part is one stretch of them.
         bounds = np.searchsorted(part, np.arange(parts + 1))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
-        held = np.diff(bounds)
-        keys = mix(total[bounds[1:]] - total[bounds[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(b))
-        small = held < 2
-        out.append(keys[~small] if small.sum() <= spare else keys)
+        out.append((mix(total[bounds[1:]] - total[bounds[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(b)), spare))
     return out
 
 
@@ -102,26 +100,25 @@ def _parts(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, nodes, rows = [], [], 0
+            found, rows = [], 0
             for s in shingle_sets(batch.column("text"), width):
                 # A set too small to differ from a linked one has no other partner than its copies.
                 if len(s) and 2 * (len(s) * 100 // percent) * (100 - percent) >= 100 + percent and (node := int(_set_hash(s))) not in seen:
                     seen.add(node)
-                    own = np.concatenate(part_keys(s, percent))
-                    keys.append(own)
-                    nodes.append(np.full(len(own), node))
-                    rows += len(own)
+                    for keys, spare in part_keys(s, percent):
+                        found.append((keys.view(np.int64), np.full(len(keys), node), np.full(len(keys), spare, np.int32)))
+                        rows += len(keys)
                 if rows > 1 << 18:
-                    yield _pairs(keys, nodes)
-                    keys, nodes, rows = [], [], 0
-            if keys:
-                yield _pairs(keys, nodes)
+                    yield _joined(found)
+                    found, rows = [], 0
+            if found:
+                yield _joined(found)
 
     return run
 
 
-def _pairs(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
+def _joined(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["key", "node", "spare"])
 
 
 def likely_links(n: np.ndarray, bits: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -165,7 +162,7 @@ def likely_groups(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def spread(rows: DataFrame, of: str) -> DataFrame:
         """Rows of the keys under which more than one value of ``of`` occurs."""
         key = Window.partitionBy("key")
-        return rows.withColumn("low", F.min(of).over(key)).withColumn("high", F.max(of).over(key)).filter("low < high").select("key", "node")
+        return rows.withColumn("low", F.min(of).over(key)).withColumn("high", F.max(of).over(key)).filter("low < high")
 
     def compared(rows: DataFrame) -> DataFrame:
         known = sets.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
@@ -173,10 +170,14 @@ def likely_groups(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         tiles = in_tiles(rows.distinct(), "key", "node", CROWD).select("tile", "side", "node").join(known, "node")
         return materialize(by_group(tiles, "tile").mapInArrow(_likely(percent), "node long, partner long").distinct())
 
-    shared = materialize(spread(parts, "node"))
+    # All sets order keys alike, so the rarest key that two linked ones share is left out by neither.
+    often = spread(parts.withColumn("often", F.count("*").over(Window.partitionBy("key"))), "node")
+    place = F.row_number().over(Window.partitionBy("node", "spare").orderBy(F.desc("often"), "key"))
+    rare = often.distinct().withColumn("place", place).filter("place > spare").select("key", "node")
+    shared = materialize(spread(rare, "node").select("key", "node"))
     near = compared(shared.filter(F.pmod(F.xxhash64("key"), F.lit(FIRST)) == 0))
     group = connected_components(near, "node", "partner").select(F.col("id").alias("node"), "component")
-    apart = spread(shared.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")), "group")
+    apart = spread(shared.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")), "group").select("key", "node")
     return connected_components(near.unionAll(compared(apart)), "node", "partner")
 
 
@@ -310,7 +311,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80, id_col:
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = materialize(texts.mapInArrow(_sets(width), "id long, n long, node long, bits binary"))
-    parts = texts.select("text").mapInArrow(_parts(width, percent), "key long, node long")
+    parts = texts.select("text").mapInArrow(_parts(width, percent), "key long, node long, spare int")
     group = likely_groups(parts, sets, percent)
     members = sets.filter("node is not null and id is not null").groupBy("node", "n").agg(F.min("id").alias("first"))
     tiles = _tiles(members.join(group, F.col("node") == F.col("id")).select("first", "node", "n", "component"), percent)

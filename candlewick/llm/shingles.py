@@ -79,9 +79,9 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 own = np.sort(joined[a : b - width + 1])
                 yield own[np.concatenate([[True], own[1:] != own[:-1]])]
             elif b > a:
-                short = np.uint64(b - a)
+                short = np.array([b - a], np.uint64)
                 for word in words[a:b]:
-                    short = mix(np.array([short * _ODD + word]))[0]
-                yield np.array([short])
+                    short = mix(short * _ODD + word)
+                yield short
             else:
                 yield np.empty(0, np.uint64)

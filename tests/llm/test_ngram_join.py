@@ -74,7 +74,8 @@ def test_linked_sets_share_a_part(percent):
             b = np.unique(np.concatenate([keep, rng.integers(0, 1 << 63, rng.integers(0, added + 1), np.uint64)]))
             same = len(np.intersect1d(a, b))
             if 100 * same >= percent * (len(a) + len(b) - same) and len(a) != same:
-                assert set(np.concatenate(nj.part_keys(a, percent))) & set(np.concatenate(nj.part_keys(b, percent)))
+                # Keys in common exceed the spare ones in a band of both.
+                assert any(len(np.intersect1d(x, y)) > spare for x, spare in nj.part_keys(a, percent) for y, _ in nj.part_keys(b, percent))
 
 
 def test_empty_table(spark):
