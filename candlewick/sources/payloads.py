@@ -29,7 +29,13 @@ def distinct_landings(payloads: DataFrame) -> DataFrame:
 
 
 def _is_object(payload: F.Column) -> F.Column:
-    return F.json_object_keys(payload).isNotNull()
+    """The text is one JSON object and nothing else (parsers stop at its end, so it is also read as an array's only element)."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.json_object_keys(payload).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
+def _are_pairs(points: F.Column) -> F.Column:
+    return F.forall(points, lambda p: F.coalesce(F.size(p) == 2, F.lit(False)))
 
 
 def _json_array(raw: F.Column) -> F.Column:
@@ -40,6 +46,7 @@ def _json_array(raw: F.Column) -> F.Column:
 def parse_charts(payloads: DataFrame) -> DataFrame:
     """Add ``reason`` and, for usable payloads, typed ``prices`` and ``volumes``.
 
+    A payload with elements that are no pairs of numbers gets ``bad_points``.
     A usable payload is parsed once, straight into its typed arrays. Only a
     payload whose arrays do not come out typed takes the diagnostic path (is it
     an object, are the fields arrays, do their lengths agree), which parses
@@ -54,11 +61,12 @@ def parse_charts(payloads: DataFrame) -> DataFrame:
     raw_prices, raw_volumes = raw.getField("prices"), raw.getField("total_volumes")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("missing"))
-        .when(both_typed & (F.size("prices") == F.size("volumes")), F.lit(None).cast("string"))
-        .when(both_typed, F.lit("length_mismatch"))
         .when(~_is_object(F.col("payload")), F.lit("bad_json"))
+        .when(both_typed & (F.size("prices") != F.size("volumes")), F.lit("length_mismatch"))
+        .when(both_typed & _are_pairs(F.col("prices")) & _are_pairs(F.col("volumes")), F.lit(None).cast("string"))
         .when(~_json_array(raw_prices) | ~_json_array(raw_volumes), F.lit("no_prices"))
         .when(F.json_array_length(raw_prices) != F.json_array_length(raw_volumes), F.lit("length_mismatch"))
+        .otherwise(F.lit("bad_points"))
     )
     return df.withColumn("reason", reason).drop("_typed")
 

@@ -163,15 +163,3 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
         .parquet(table_path)
     )
     return changes
-    affected = changes.select("interval", F.to_date("ts").alias("bar_date")).distinct()
-    rewrite = merged.join(affected, on=["interval", "bar_date"], how="left_semi").checkpoint(
-        eager=True
-    )
-    (
-        rewrite.select(*BAR_COLUMNS, "bar_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("interval", "bar_date")
-        .parquet(table_path)
-    )
-    return changes

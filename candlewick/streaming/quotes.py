@@ -23,12 +23,10 @@ LATEST_COLUMNS = ("coin", "payload_id", "fetched_at", *pl.QUOTE_FIELDS)
 
 
 def read_quote_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, source: str, max_files: int | None = None
 ) -> DataFrame:
     """Quote payloads as a file stream with their declared schema."""
     reader = spark.readStream.schema(QUOTE_PAYLOADS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(source)
