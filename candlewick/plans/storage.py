@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -55,7 +56,7 @@ def write_table(
     writer.parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A table's rows; none before its first write. Any other error is raised."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -9,11 +9,16 @@ computed from the state plus those bars with the batch definitions: plain
 14-bar RSI with the 1e-9 epsilon, 7- and 30-bar means, 14-bar sample
 deviation, 20-bar Bollinger bands, and EMAs seeded at the first bar. No label
 is produced, as it needs the next bar.
+
+The written table also holds the running averages of price, so that
+``preview_indicators`` can extend it over hours that are still open without
+touching the stream's state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,6 +40,8 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("bb_lower", T.DoubleType()),
     ]
 )
+AVERAGES = ("ema_12", "ema_26")
+STORED_SCHEMA = T.StructType(OUTPUT_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in AVERAGES])
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("closes", T.ArrayType(T.DoubleType())),
@@ -48,24 +55,20 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def extend_indicators_fn(history: int = HISTORY):
-    """The per-series state function (self-contained: numpy and pandas only)."""
+def _extender(history: int = HISTORY):
+    """A function from a series' state (None before its first bar) and its new
+    bars in time order to their indicators and the next state. It is
+    self-contained: workers need numpy and pandas only."""
 
-    def step(key, batches, state):
+    def extend(symbol, carried, new):
         import numpy as np
         import pandas as pd
 
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.sort_values("ts", kind="mergesort")
-        if state.exists:
-            closes, last_ts, e12, e26, esig, k_close, k_macd = state.get
-            closes = list(closes or [])
-            new = new[new["ts"] > pd.Timestamp(last_ts)]
-        else:
+        if carried is None:
             closes, e12, e26, esig, k_close, k_macd = [], np.nan, np.nan, np.nan, 0, 0
-        if not len(new):
-            return
-        hist = np.asarray(closes, dtype="float64")
+        else:
+            closes, _, e12, e26, esig, k_close, k_macd = carried
+        hist = np.asarray(list(closes or []), dtype="float64")
         x = new["close"].to_numpy(dtype="float64")
         allc = pd.Series(np.concatenate([hist, x]))
         h = len(hist)
@@ -106,7 +109,7 @@ def extend_indicators_fn(history: int = HISTORY):
         sig = seeded(macd, esig, k_macd, 9)
         out = pd.DataFrame(
             {
-                "symbol": key[0],
+                "symbol": symbol,
                 "ts": new["ts"].to_numpy(),
                 "close": x,
                 "rsi": rsi,
@@ -117,30 +120,73 @@ def extend_indicators_fn(history: int = HISTORY):
                 "macd_signal": sig,
                 "bb_upper": m20 + 2.0 * s20,
                 "bb_lower": m20 - 2.0 * s20,
+                "ema_12": n12,
+                "ema_26": n26,
             }
         )
         keep = allc.to_numpy()[-history:].tolist()
-        state.update(
-            (
-                keep,
-                pd.Timestamp(new["ts"].iloc[-1]).to_pydatetime(),
-                float(n12[-1]) if len(n12) else e12,
-                float(n26[-1]) if len(n26) else e26,
-                float(sig[-1]) if len(sig) else esig,
-                int(trailing_nulls(x, k_close, not np.isnan(e12))),
-                int(trailing_nulls(macd, k_macd, not np.isnan(esig))),
-            )
+        return out, (
+            keep,
+            pd.Timestamp(new["ts"].iloc[-1]).to_pydatetime(),
+            float(n12[-1]),
+            float(n26[-1]),
+            float(sig[-1]),
+            int(trailing_nulls(x, k_close, not np.isnan(e12))),
+            int(trailing_nulls(macd, k_macd, not np.isnan(esig))),
         )
-        yield out
+
+    return extend
+
+
+def extend_indicators_fn(history: int = HISTORY):
+    """The per-series state function."""
+    extend = _extender(history)
+
+    def step(key, batches, state):
+        import pandas as pd
+
+        new = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="mergesort")
+        carried = state.get if state.exists else None
+        if carried is not None:
+            new = new[new["ts"] > pd.Timestamp(carried[1])]
+        if len(new):
+            out, after = extend(key[0], carried, new)
+            state.update(after)
+            yield out
 
     return step
 
 
+def preview_indicators(stored: DataFrame, open_bars: DataFrame) -> DataFrame:
+    """Indicators of bars that follow the stored ones, from the last rows that
+    the stream wrote for each symbol. A group holds those rows and the open bars."""
+    extend, columns = _extender(), OUTPUT_SCHEMA.names
+
+    def continue_series(key, rows):
+        rows = rows.sort_values("ts", kind="mergesort")
+        old, new = rows[~rows["is_open"]], rows[rows["is_open"]]
+        if not len(new):
+            return rows.iloc[:0].reindex(columns=columns)
+        carried = None
+        if len(old):
+            end = old.iloc[-1]
+            carried = (old["close"].tolist(), end["ts"], end["ema_12"], end["ema_26"], end["macd_signal"], 0, 0)
+        return extend(key[0], carried, new)[0][columns]
+
+    needed = ("symbol", "ts", "close", "macd_signal", *AVERAGES)
+    latest = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
+    tail = stored.select(*needed).withColumn("n", F.row_number().over(latest)).filter(F.col("n") <= HISTORY).drop("n")
+    rows = tail.withColumn("is_open", F.lit(False)).unionByName(
+        open_bars.select("symbol", "ts", "close", F.lit(True).alias("is_open")), allowMissingColumns=True
+    )
+    return rows.groupBy("symbol").applyInPandas(continue_series, OUTPUT_SCHEMA)
+
+
 def indicator_stream(bars: DataFrame) -> DataFrame:
     """Indicators extended per symbol with bounded state."""
     return bars.select("symbol", "ts", "close").groupBy("symbol").applyInPandasWithState(
         extend_indicators_fn(),
-        outputStructType=OUTPUT_SCHEMA,
+        outputStructType=STORED_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
+from candlewick.plans import stream_jobs
 from candlewick.sources import payloads as pl
 from candlewick.sources.tables import QUOTE_PAYLOADS, TICKS, table_path
 from candlewick.streaming import bars as sbars
@@ -87,54 +88,48 @@ def test_stream_bars_and_indicators_equal_batch(spark, data_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     split_into_files(spark, data_dir, "ticks", TICKS, "received_at", 6, src)
     stream = sbars.read_tick_stream(spark, src, max_files=1)
-    drain(sbars.start_stream_bars(stream, f"{out}/bars", f"{out}/late", f"{out}/cp_bars", DRAIN))
+    drain(sbars.start_stream_bars(stream, src, f"{out}/bars", f"{out}/late", f"{out}/cp_bars", DRAIN))
     ticks = spark.read.schema(TICKS).parquet(src)
-    sbars.close_open_hours(spark, ticks, f"{out}/bars")
-    got = spark_pdf(sbars.read_bars(spark, f"{out}/bars"))
+    closed = sbars.read_bars(spark, f"{out}/bars")
+    still_open = sbars.open_hours(ticks, closed)
     exp = batch_bar_rule(spark, data_dir)
-    assert_same_rows(got, exp[list(sbars.BAR_COLUMNS)])
+    assert_same_rows(spark_pdf(closed.unionByName(still_open)), exp[list(sbars.BAR_COLUMNS)])
+
+    t = ticks.toPandas().sort_values("received_at", kind="mergesort").groupby("seq").head(1)
     late = spark_pdf(spark.read.parquet(f"{out}/late"))
-    assert ((late.received_at - late.ts) > pd.Timedelta(hours=1)).all()
+    assert sorted(late.seq) == sorted(t[(t.received_at - t.ts) > pd.Timedelta(hours=1)].seq)
 
     bars_stream = spark.readStream.schema(sbars.BAR_SCHEMA).option("maxFilesPerTrigger", "2").parquet(f"{out}/bars")
     drain([sind.start_stream_indicators(bars_stream, f"{out}/ind", f"{out}/cp_ind", DRAIN)])
-    got = spark_pdf(spark.read.schema(sind.OUTPUT_SCHEMA).parquet(f"{out}/ind"))
+    stored = spark.read.schema(sind.STORED_SCHEMA).parquet(f"{out}/ind")
     ref = bf.indicators(exp.assign(interval="1h"))
-    cols = [f.name for f in sind.OUTPUT_SCHEMA.fields]
-    assert_same_rows(got, ref[cols], rtol=1e-7, atol=1e-7)
+    cols = sind.OUTPUT_SCHEMA.names
+    got = stored.select(*cols).unionByName(sind.preview_indicators(stored, still_open))
+    assert_same_rows(spark_pdf(got), ref[cols], rtol=1e-7, atol=1e-7)
 
 
-def test_bar_and_indicator_streams_resume_after_stop(spark, data_dir):
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def test_jobs_follow_hours_split_between_landings(spark, data_dir):
+    """After each of two landings, the second starting inside an hour, both jobs
+    equal batch, and a later continuous run repeats no bar."""
+    landed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    files = split_into_files(spark, data_dir, "ticks", TICKS, "received_at", 6, staging)
-    for step, batch in enumerate((files[:3], files[3:])):
-        for f in batch:
-            os.link(f, os.path.join(src, os.path.basename(f)))
-        stream = sbars.read_tick_stream(spark, src, max_files=1)
-        drain(sbars.start_stream_bars(stream, f"{out}/bars", f"{out}/late", f"{out}/cp_bars", DRAIN))
-        if step == 0:
-            # Indicators extend over the bars closed so far; the rest arrive later.
-            closed = spark.readStream.schema(sbars.BAR_SCHEMA).parquet(f"{out}/bars")
-            drain([sind.start_stream_indicators(closed, f"{out}/ind", f"{out}/cp_ind", DRAIN)])
-            first_run = spark.read.schema(sind.OUTPUT_SCHEMA).parquet(f"{out}/ind").count()
-    sbars.close_open_hours(spark, spark.read.schema(TICKS).parquet(src), f"{out}/bars")
-    closed = spark.readStream.schema(sbars.BAR_SCHEMA).parquet(f"{out}/bars")
-    drain([sind.start_stream_indicators(closed, f"{out}/ind", f"{out}/cp_ind", DRAIN)])
-    bars = spark_pdf(sbars.read_bars(spark, f"{out}/bars"))
-    exp = batch_bar_rule(spark, data_dir)
-    assert_same_rows(bars, exp[list(sbars.BAR_COLUMNS)])
-    got = spark_pdf(spark.read.schema(sind.OUTPUT_SCHEMA).parquet(f"{out}/ind"))
-    assert 0 < first_run < len(got)
-    ref = bf.indicators(exp.assign(interval="1h"))
-    cols = [f.name for f in sind.OUTPUT_SCHEMA.fields]
-    assert_same_rows(got, ref[cols], rtol=1e-7, atol=1e-7)
+    os.mkdir(f"{landed}/ticks.parquet")
+    cols = sind.OUTPUT_SCHEMA.names
+    for f in split_into_files(spark, data_dir, "ticks", TICKS, "received_at", 2, staging):
+        os.link(f, f"{landed}/ticks.parquet/{os.path.basename(f)}")
+        exp = batch_bar_rule(spark, landed)
+        got = spark_pdf(stream_jobs.stream_indicators_job(spark, landed, out_root=out))
+        assert_same_rows(got, bf.indicators(exp.assign(interval="1h"))[cols], rtol=1e-7, atol=1e-7)
+        got = spark_pdf(stream_jobs.stream_bars_job(spark, landed, out_root=out))
+        assert_same_rows(got, exp[list(sbars.BAR_COLUMNS)])
+    closed = stream_jobs.stream_bars_job(spark, landed, out_root=out, trigger=DRAIN)
+    for q in spark.streams.active:
+        q.awaitTermination()
+    assert 0 < closed.count() == closed.select("symbol", "ts").distinct().count() < len(exp)
 
 
 def test_signal_refresh_equals_batch_refit(spark, out_root):
-    from candlewick.plans import stream_jobs
-
     small = scale_dir("sf0.001")
     board = spark_pdf(stream_jobs.stream_signal_refresh_job(spark, small, out_root=out_root))
     root = stream_jobs._root(spark, small, out_root)
