@@ -16,8 +16,8 @@ series is cut into time blocks and scanned in three phases:
    symbol are scanned in order (a few hundred rows a year), and the blocks of
    each day are scanned from that day's incoming state; no scan holds more
    than one day of blocks or one symbol's days.
-3. Per block again: the exact recurrence, seeded with ``e_in`` followed by the
-   pending nulls.
+3. Per block again: the exact recurrence. The block's first value is merged
+   with ``e_in``, whose weight follows from the number of nulls between them.
 
 Every phase hash-partitions its rows, sorts within partitions and streams
 through them with one pass per Arrow batch (phases 1 and 3 as a grouped EWM
@@ -43,15 +43,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators.bars import bucket_start
+from candlewick.operators.joins import checked_broadcast
 from candlewick.plans.storage import materialize
 
 # Target ticks per block when block sizes adapt to each symbol's rate.
 DEFAULT_BLOCK_ROWS = 200_000
 # Block lengths to choose from, in seconds; each divides a day.
 BLOCK_CHOICES = (1, 2, 5, 10, 15, 30, 60, 120, 300, 600, 900, 1800, 3600, 7200, 14400, 21600, 43200, 86400)
-# Beyond this many pending nulls the carried average's weight (1 - a)^(k + 1)
-# is 0 in doubles for every span used here, so longer runs change nothing.
-MAX_PENDING_NULLS = 10_000
+# Symbols whose block lengths may be broadcast: one short row each.
+MAX_BROADCAST_SYMBOLS = 1_000_000
 
 
 def _batch_helpers():
@@ -241,7 +241,7 @@ def _carry_fn(spans: Sequence[int], group_cols: Sequence[str], key: str, seeded:
     return run
 
 
-def _replay_fn(spans: Sequence[int], value: str, max_pending: int):
+def _replay_fn(spans: Sequence[int], value: str):
     spans = [int(s) for s in spans]
     _blocks, _group_ids = _batch_helpers()
 
@@ -250,35 +250,33 @@ def _replay_fn(spans: Sequence[int], value: str, max_pending: int):
         import pandas as pd
 
         gid = _group_ids(pdf)
-        kind = pdf["_kind"].to_numpy()
-        st = pdf[kind == 0]
-        tk = pdf[kind == 1]
-        st_gid, tk_gid = gid[kind == 0], gid[kind == 1]
-        seed0 = st[f"e_in_{spans[0]}"].to_numpy(dtype="float64")
-        has_seed = ~np.isnan(seed0)
-        pending = np.minimum(st["k_in"].fillna(0).to_numpy(dtype="int64"), max_pending)
-        n_prefix = np.where(has_seed, 1 + pending, 0)
-        total = int(n_prefix.sum())
-        pre_gid = np.repeat(st_gid, n_prefix)
-        offs = np.arange(total) - np.repeat(np.cumsum(n_prefix) - n_prefix, n_prefix)
-        all_gid = np.concatenate([pre_gid, tk_gid])
-        part = np.concatenate([np.zeros(total), np.ones(len(tk_gid))])
-        rank = np.concatenate([np.arange(total), np.arange(len(tk_gid))])
-        order = np.lexsort((rank, part, all_gid))
-        keep = part[order] == 1
+        is_state = pdf["_kind"].to_numpy() == 0
+        states, rows = pdf[is_state], pdf[~is_state]
+        block = gid[~is_state]
+        blocks = int(gid[-1]) + 1
+        x = rows[value].to_numpy(dtype="float64")
+        observed = np.flatnonzero(~np.isnan(x))
+        first = observed[np.unique(block[observed], return_index=True)[1]]
+        pending = np.zeros(blocks)
+        pending[gid[is_state]] = states["k_in"].fillna(0).to_numpy()
+        nulls = pending[block[first]] + first - np.searchsorted(block, block[first])
         out = pd.DataFrame(
             {
-                "symbol": tk["symbol"].to_numpy(),
-                "ts": tk["ts"].to_numpy(),
-                "seq": tk["seq"].to_numpy(),
+                "symbol": rows["symbol"].to_numpy(),
+                "ts": rows["ts"].to_numpy(),
+                "seq": rows["seq"].to_numpy(),
             }
         )
         for s in spans:
-            seeds = np.repeat(st[f"e_in_{s}"].to_numpy(dtype="float64"), n_prefix)
-            vals = np.concatenate([np.where(offs == 0, seeds, np.nan), tk[value].to_numpy(dtype="float64")])
-            ordered = pd.Series(vals[order])
-            ew = ordered.groupby(all_gid[order]).ewm(span=s, adjust=False).mean().to_numpy()
-            out[f"ema_{s}"] = ew[keep]
+            a = 2.0 / (s + 1.0)
+            carried = np.full(blocks, np.nan)
+            carried[gid[is_state]] = states[f"e_in_{s}"].to_numpy(dtype="float64")
+            before, x1 = carried[block[first]], x[first]
+            w = (1.0 - a) ** (nulls + 1.0)
+            merged = x.copy()
+            merged[first] = np.where(np.isnan(before) | (before == x1), x1, (w * before + a * x1) / (w + a))
+            ew = pd.Series(merged).groupby(block).ewm(span=s, adjust=False).mean().to_numpy()
+            out[f"ema_{s}"] = np.where(np.isnan(ew), carried[block], ew)
         return out
 
     def run(batches):
@@ -316,13 +314,14 @@ def ema_blocked(
 
     Blocks are ``block_seconds`` long when given; otherwise each symbol's
     block length adapts to its busiest day so a block holds about
-    ``block_rows`` ticks at most (one row per symbol is joined back; AQE
-    broadcasts it when small).
+    ``block_rows`` ticks at most. The ticks are read several times, so pass a
+    written table rather than a plan that must be computed again.
     """
     spark = ticks.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if block_seconds is None:
-        sized = ticks.join(adaptive_block_seconds(ticks, block_rows), on="symbol")
+        lengths = materialize(adaptive_block_seconds(ticks, block_rows))
+        sized = ticks.join(checked_broadcast(lengths, MAX_BROADCAST_SYMBOLS), on="symbol")
         micros = F.col("_block_seconds").cast("long") * F.lit(1_000_000)
         block = F.timestamp_micros(F.floor(F.unix_micros(F.col("ts")) / micros).cast("long") * micros)
     else:
@@ -401,5 +400,5 @@ def ema_blocked(
         tagged_ticks.unionByName(tagged_states)
         .repartition(n, "symbol", "block")
         .sortWithinPartitions("symbol", "block", "_kind", "ts", "seq")
-        .mapInPandas(_replay_fn(spans, value, MAX_PENDING_NULLS), schema=T.StructType(out_fields))
+        .mapInPandas(_replay_fn(spans, value), schema=T.StructType(out_fields))
     )

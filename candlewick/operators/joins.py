@@ -24,6 +24,15 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def touched_partitions(table: DataFrame, changes: DataFrame, key: str, date: str) -> DataFrame:
+    """Rows of ``table``, partitioned by ``key`` and ``date``, whose partition
+    ``changes`` also has. The dates of the changes, which the calendar bounds,
+    become a filter of the scan, so other dates are not read however the join runs."""
+    touched = changes.select(key, date).distinct()
+    dates = [row[0] for row in touched.select(date).distinct().collect()]
+    return table.filter(F.col(date).isin(dates)).join(touched, on=[key, date], how="left_semi")
+
+
 def asof_latest(
     probes: DataFrame,
     refs: DataFrame,

@@ -37,13 +37,16 @@ FOREST = {
     "bootstrap": True,
     "subsamplingRate": 1.0,
 }
-# Training settings that change speed, not the fitted trees: more histogram
-# memory per pass lets each pass over the data split more nodes, and cached
-# node ids avoid re-walking trees for every row. Every concurrent task holds
-# the histogram budget, so it is a deployment setting
-# (``spark.candlewick.forest.histogramMemoryMB`` on the session).
+# Cached node ids avoid re-walking trees for every row. Every concurrent task
+# holds the histogram budget, so it is a deployment setting. A budget that holds
+# the widest level of all trees changes speed, not the fitted trees; a smaller one
+# would change which features each node draws, so it is refused.
 FOREST_TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 HISTOGRAM_MEMORY_CONF = "spark.candlewick.forest.histogramMemoryMB"
+# The forest samples rows per partition, so its trees depend on this number and
+# on no other setting of the session. Raise it with the training rows.
+TRAINING_PARTITIONS = 16
+TRAINING_PARTITIONS_CONF = "spark.candlewick.forest.partitions"
 
 
 def feature_matrix(indicators: DataFrame, keys: Sequence[str] = BAR_SERIES) -> DataFrame:
@@ -75,10 +78,10 @@ def training_frame(z: DataFrame, keys: Sequence[str] = BAR_SERIES, partitions: i
     """Assembled, labelled rows in a fixed layout for reproducible fits.
 
     The forest samples per partition, so rows are hash-partitioned into a set
-    number of partitions (the session's shuffle partitions unless given) and
-    sorted within them: the same seed, input and setting give the same forest.
+    number of partitions (``spark.candlewick.forest.partitions``, 16 unless set)
+    and sorted within them: the same seed, input and number give the same forest.
     """
-    n = partitions or int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(z.sparkSession.conf.get(TRAINING_PARTITIONS_CONF, str(TRAINING_PARTITIONS)))
     df = _assembled(z).withColumn("label", F.col(LABEL).cast("double"))
     return df.repartition(n, *keys).sortWithinPartitions(*keys, "ts")
 
@@ -88,6 +91,12 @@ def label_classes(z: DataFrame) -> int:
     return z.agg(F.countDistinct(LABEL)).first()[0]
 
 
+def widest_level_mb(trees: int, depth: int, features: int = 2, bins: int = 32) -> float:
+    """Histogram memory of the widest level of all trees: per node and bin of a
+    tried feature, two class weights and a row count."""
+    return trees * 2 ** max(depth - 1, 0) * features * bins * 3 * 8 / 2**20
+
+
 def forest_fit(z: DataFrame, keys: Sequence[str] = BAR_SERIES, **overrides) -> RandomForestClassificationModel | None:
     """Fit one forest on every standardized row; None when labels hold one class."""
     if label_classes(z) < 2:
@@ -95,6 +104,9 @@ def forest_fit(z: DataFrame, keys: Sequence[str] = BAR_SERIES, **overrides) -> R
     budget = z.sparkSession.conf.get(HISTOGRAM_MEMORY_CONF, None)
     training = {**FOREST_TRAINING, **({"maxMemoryInMB": int(budget)} if budget else {})}
     params = {**FOREST, **training, **overrides}
+    needed = widest_level_mb(params["numTrees"], params["maxDepth"])
+    if params["maxMemoryInMB"] < needed:
+        raise ValueError(f"{HISTOGRAM_MEMORY_CONF} must be at least {needed:.0f} for this forest")
     clf = RandomForestClassifier(featuresCol="features", labelCol="label", **params)
     return clf.fit(training_frame(z, keys))
 

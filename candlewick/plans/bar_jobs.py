@@ -3,7 +3,7 @@ indicator outputs over each whole clean series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import rules
@@ -97,6 +97,30 @@ def volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.volatility(clean_bars(spark, data_dir)).select(*KEY, "volatility")
 
 
+def volatility_regime(volatilities: DataFrame) -> DataFrame:
+    """Per series, whether its latest volatility lies above its own exact median
+    (``volatile``) or not (``calm``), and the share of its bars above it. Bars
+    without a volatility don't count. A series is bounded by its calendar."""
+    known = volatilities.filter(F.col("volatility").isNotNull())
+    median = F.median("volatility").over(Window.partitionBy("symbol", "interval"))
+    return (
+        known.withColumn("median_volatility", median)
+        .groupBy("symbol", "interval")
+        .agg(
+            F.max("ts").alias("ts"),
+            F.max_by("volatility", "ts").alias("volatility"),
+            F.first("median_volatility").alias("median_volatility"),
+            F.avg((F.col("volatility") > F.col("median_volatility")).cast("int")).alias("share_above"),
+        )
+        .withColumn("regime", F.when(F.col("volatility") > F.col("median_volatility"), "volatile").otherwise("calm"))
+    )
+
+
+def volatility_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series labelled calm or volatile by its latest 14-bar volatility."""
+    return volatility_regime(volatility_job(spark, data_dir))
+
+
 def bollinger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar, the 20-bar mean plus and minus two sample deviations."""
     return ind.bollinger(clean_bars(spark, data_dir)).select(*KEY, "bb_upper", "bb_lower")
@@ -312,6 +336,20 @@ FROM clean_bars
 """ + _SERIES_WINDOWS
 )
 
+VOLATILITY_REGIME_SQL = (
+    "WITH volatilities AS (" + VOLATILITY_SQL + """),
+medians AS (
+    SELECT symbol, interval, median(volatility) AS median_volatility, max_by(volatility, ts) AS volatility, max(ts) AS ts
+    FROM volatilities WHERE volatility IS NOT NULL GROUP BY symbol, interval
+)
+SELECT m.symbol, m.interval, m.ts, m.volatility, m.median_volatility,
+       avg(CASE WHEN v.volatility > m.median_volatility THEN 1.0 ELSE 0.0 END) AS share_above,
+       CASE WHEN m.volatility > m.median_volatility THEN 'volatile' ELSE 'calm' END AS regime
+FROM medians m JOIN volatilities v ON v.symbol = m.symbol AND v.interval = m.interval AND v.volatility IS NOT NULL
+GROUP BY ALL
+"""
+)
+
 BOLLINGER_SQL = (
     "WITH" + CLEAN_BARS_CTE + """
 SELECT symbol, interval, ts,

@@ -10,9 +10,9 @@ from candlewick.functions import rules
 from candlewick.operators import model, series
 from candlewick.operators.bars import min_history_gate
 from candlewick.operators.indicators import indicator_table
-from candlewick.operators.joins import checked_broadcast
+from candlewick.operators.joins import checked_broadcast, touched_partitions
 from candlewick.plans.common import load, materialize
-from candlewick.plans.storage import output_path, save_and_reload, write_table
+from candlewick.plans.storage import output_path, read_if_written, save_and_reload, spread_by, write_table
 from candlewick.sources import payloads as pl
 
 COIN_KEYS = ("coin", "payload_id")
@@ -23,7 +23,7 @@ CATALOG_MAX_ROWS = 100_000
 def parsed_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct chart landings parsed once (reason, typed arrays), materialized
     so quarantine, payload choice and decoding share one parse."""
-    return materialize(pl.parse_charts(pl.distinct_landings(load(spark, data_dir, "chart_payloads"))))
+    return materialize(pl.parse_charts(pl.distinct_landings(load(spark, data_dir, "chart_payloads"))).drop("payload"))
 
 
 def quarantine(
@@ -80,19 +80,11 @@ def merge_coin_history(spark: SparkSession, points: DataFrame, path: str, fresh:
     """
     cols = ("coin", "ts", "price", "volume", "payload_id", "fetched_at")
     incoming = points.select(*cols).withColumn("point_date", F.to_date("ts"))
-    both, exists = incoming, False
+    both = incoming
     if not fresh:
-        try:
-            current = spark.read.schema(incoming.schema).parquet(path)
-            current.limit(1).count()
-            exists = True
-        except Exception:
-            exists = False
-        if exists:
-            touched = incoming.select("coin", "point_date").distinct()
-            both = current.join(touched, on=["coin", "point_date"], how="left_semi").unionByName(
-                incoming.select(*current.columns)
-            )
+        incoming = materialize(incoming)
+        current = read_if_written(spark, path, incoming.schema)
+        both = touched_partitions(current, incoming, "coin", "point_date").unionByName(incoming)
     order = F.struct(F.col("fetched_at"), F.col("payload_id"))
     keep = F.struct(*[F.col(c) for c in ("price", "volume", "payload_id", "fetched_at")])
     merged = (
@@ -101,12 +93,9 @@ def merge_coin_history(spark: SparkSession, points: DataFrame, path: str, fresh:
         .select("coin", "point_date", "ts", "_m.*")
     )
     merged = materialize(merged)
-    writer = merged.write.partitionBy("coin", "point_date")
-    if exists:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("overwrite")
-    writer.parquet(path)
+    replaced = "static" if fresh else "dynamic"
+    writer = spread_by(merged, "coin", "point_date").write.partitionBy("coin", "point_date")
+    writer.mode("overwrite").option("partitionOverwriteMode", replaced).parquet(path)
     return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
 

@@ -11,7 +11,7 @@ from candlewick.operators import forecast as fc
 from candlewick.operators import series
 from candlewick.operators.model import feature_matrix, standardize
 from candlewick.plans.common import board_survivors, whole_indicators, whole_survivors
-from candlewick.plans.storage import output_path, save_and_reload
+from candlewick.plans.storage import materialize, output_path, save_and_reload
 
 SERIES = ("symbol", "interval")
 TOP_N = 10
@@ -145,24 +145,18 @@ def chart_series_job(spark: SparkSession, data_dir: str, out_root: str | None =
 def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per interval, the ten biggest gainers and losers by last change.
 
-    Both rankings run over one partitioning of the per-series changes, and a
-    series listed on a side becomes one row per side (one pass, no union of
-    two recomputed branches). ``rank <= 10`` lets Spark keep only the top rows
-    of each partition before the shuffle.
+    The changes (one row per series) are computed once. Each side has its own
+    ranking and filter, so each task keeps only its top rows before the shuffle.
     """
     moves = series.price_change(whole_survivors(spark, data_dir)).filter(F.col("change_pct").isNotNull())
-    gain = Window.partitionBy("interval").orderBy(F.col("change_pct").desc(), F.col("symbol").asc())
-    lose = Window.partitionBy("interval").orderBy(F.col("change_pct").asc(), F.col("symbol").asc())
-    ranked = moves.withColumns({"_g": F.row_number().over(gain), "_l": F.row_number().over(lose)})
-    ranked = ranked.filter((F.col("_g") <= TOP_N) | (F.col("_l") <= TOP_N))
-    sides = F.array(
-        F.when(F.col("_g") <= TOP_N, F.struct(F.lit("gainers").alias("side"), F.col("_g").alias("rank"))),
-        F.when(F.col("_l") <= TOP_N, F.struct(F.lit("losers").alias("side"), F.col("_l").alias("rank"))),
-    )
-    out = ranked.select("interval", "symbol", "change_pct", F.explode(sides).alias("_s"))
-    return out.filter(F.col("_s").isNotNull()).select(
-        "interval", "_s.side", F.col("_s.rank").cast("int").alias("rank"), "symbol", "change_pct"
-    )
+    moves = materialize(moves.select("interval", "symbol", "change_pct"))
+
+    def top(side: str, order: F.Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("interval").orderBy(order, "symbol"))
+        ranked = moves.withColumn("rank", rank).filter(F.col("rank") <= TOP_N)
+        return ranked.select("interval", F.lit(side).alias("side"), "rank", "symbol", "change_pct")
+
+    return top("gainers", F.desc("change_pct")).unionByName(top("losers", F.asc("change_pct")))
 
 
 def rsi_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:

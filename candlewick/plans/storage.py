@@ -56,6 +56,12 @@ def write_table(
     writer.parquet(path)
 
 
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows of one table partition together, in few files of a good size: a large
+    partition is split over tasks and small ones share a task."""
+    return df.hint("rebalance", *columns)
+
+
 def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A table's rows; none before its first write. Any other error is raised."""
     try:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import BAR_SECONDS, resample_ticks, rollup_bars
 from candlewick.operators.ema_blocked import ema_blocked
-from candlewick.plans.common import load
+from candlewick.operators.joins import checked_broadcast
+from candlewick.plans.common import load, materialize
 from candlewick.plans.storage import output_path, save_and_reload
 from candlewick.sources import payloads as pl
 from candlewick.sources.ticks import quote_24h, tick_dedup, write_ticks
 
+CATALOG_MAX_ROWS = 100_000
 BAR_OUTPUT = ("symbol", "ts", "open", "high", "low", "close", "volume", "n_ticks")
 
 
@@ -78,7 +80,77 @@ def quote_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_blocked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick-level EMAs of price per symbol over the clean ticks, in blocks."""
-    return ema_blocked(clean_ticks(spark, data_dir)).select("symbol", "ts", "seq", "ema_12", "ema_26")
+    ticks = materialize(clean_ticks(spark, data_dir).select("symbol", "ts", "seq", "price"))
+    return ema_blocked(ticks).select("symbol", "ts", "seq", "ema_12", "ema_26")
+
+
+SESSION_HOURS = (2, 9)
+
+
+def intraday_session_stats(ticks: DataFrame, coins: DataFrame) -> DataFrame:
+    """Per stock ticker and UTC day, the trading session (02:00 to 09:00 UTC):
+    first and last price, volume, and price weighted by volume.
+
+    Ticks outside the session and those of ``coins`` (a fixed catalog) go before
+    repeated deliveries are resolved. VWAP is NULL where no volume was traded."""
+    opens, closes = SESSION_HOURS
+    coins = checked_broadcast(coins.select("symbol").distinct(), CATALOG_MAX_ROWS)
+    stocks = tick_dedup(ticks.join(coins, on="symbol", how="left_anti"))
+    session = stocks.filter(
+        F.col("price").isNotNull() & (F.hour("ts") >= opens) & (F.hour("ts") < closes)
+    )
+    order = F.struct("ts", "seq")
+    return (
+        session.groupBy("symbol", F.to_date("ts").alias("trade_date"))
+        .agg(
+            F.min_by("price", order).alias("session_open"),
+            F.max_by("price", order).alias("session_close"),
+            F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume")).alias("vwap"),
+            F.sum("volume").alias("volume"),
+        )
+    )
+
+
+def intraday_session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session open, close, VWAP and volume per stock ticker and trading day."""
+    return intraday_session_stats(load(spark, data_dir, "ticks"), load(spark, data_dir, "asset_catalog"))
+
+
+def quote_staleness(catalog: DataFrame, quotes: DataFrame, ticks: DataFrame, silent_seconds: int = 3600) -> DataFrame:
+    """Per catalog coin, how old its latest usable quote and its latest tick are.
+
+    Ages are measured from the latest landing of either source, never from the
+    clock. A source silent for more than ``silent_seconds``, or never heard for
+    the coin, is flagged."""
+    as_of = F.greatest(quotes.select(F.max("fetched_at")).scalar(), ticks.select(F.max("ts")).scalar())
+    last_quotes = pl.quote_ingest(quotes).groupBy("coin").agg(F.max("fetched_at").alias("last_quote_at"))
+    last_ticks = ticks.groupBy(F.col("symbol").alias("coin")).agg(F.max("ts").alias("last_tick_at"))
+    coins = catalog.select(F.col("symbol").alias("coin")).distinct()
+    heard = coins.join(last_quotes, on="coin", how="left").join(last_ticks, on="coin", how="left")
+    heard = heard.withColumn("as_of", as_of)
+
+    def age(last: str) -> F.Column:
+        return F.unix_micros("as_of") - F.unix_micros(last)
+
+    def silent(last: str) -> F.Column:
+        return F.coalesce(age(last) > silent_seconds * 1_000_000, F.lit(True))
+
+    return heard.select(
+        "coin",
+        "as_of",
+        "last_quote_at",
+        "last_tick_at",
+        F.floor(age("last_quote_at") / 1_000_000).alias("quote_age_seconds"),
+        F.floor(age("last_tick_at") / 1_000_000).alias("tick_age_seconds"),
+        silent("last_quote_at").alias("quote_silent"),
+        silent("last_tick_at").alias("tick_silent"),
+    )
+
+
+def quote_staleness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each coin's latest quote and tick, flagging silent sources."""
+    tables = [load(spark, data_dir, t) for t in ("asset_catalog", "quote_payloads", "ticks")]
+    return quote_staleness(*tables)
 
 
 # SQL stating what the jobs above return (DuckDB dialect, landed tables as views
@@ -130,3 +202,17 @@ SELECT symbol, last_ts AS ts, last_price, volume_24h,
 FROM agg
 """
 )
+
+INTRADAY_SESSION_STATS_SQL = (
+    "WITH" + CLEAN_TICKS_CTE + """
+SELECT symbol, CAST(ts AS DATE) AS trade_date,
+       first(price ORDER BY ts, seq) AS session_open,
+       last(price ORDER BY ts, seq) AS session_close,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap,
+       sum(volume) AS volume
+FROM clean_ticks
+WHERE price IS NOT NULL AND hour(ts) BETWEEN 2 AND 8
+  AND symbol NOT IN (SELECT symbol FROM asset_catalog WHERE symbol IS NOT NULL)
+GROUP BY symbol, CAST(ts AS DATE)
+"""
+)

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators.joins import checked_broadcast, touched_partitions
 from candlewick.operators.requests import requested_tickers
-from candlewick.plans.storage import write_table
+from candlewick.plans.storage import materialize, spread_by, write_table
 
 BAR_KEY = ("symbol", "interval", "ts")
+MAX_BROADCAST_TICKERS = 1_000_000
 PRICE_FIELDS = (("Open", "open"), ("High", "high"), ("Low", "low"), ("Close", "close"))
 BAR_COLUMNS = (
     "symbol",
@@ -39,9 +41,9 @@ def bars_scan(vendor_bars: DataFrame, requests: DataFrame) -> DataFrame:
 
     A left-semi join against the distinct requested tickers: a ticker named by
     many requests still returns each vendor row once. The requested set is one
-    row per ticker, so AQE broadcasts it when it is measured small.
+    row per ticker and is broadcast after its size is checked.
     """
-    wanted = requested_tickers(requests)
+    wanted = checked_broadcast(requested_tickers(requests), MAX_BROADCAST_TICKERS)
     return vendor_bars.join(wanted, on="symbol", how="left_semi")
 
 
@@ -78,12 +80,12 @@ def bars_ingest(vendor_bars: DataFrame) -> DataFrame:
 def write_bars(bars: DataFrame, path: str) -> None:
     """Write the bars table partitioned by interval and bar date, replacing it.
 
-    Rows are first hash-partitioned by the same columns so each table
-    partition is written by one task (one file per bar date, not one per task).
+    Rows are first brought together by the same columns, so file counts follow
+    the size of each date and not the number of tasks.
     """
     dated = bars.withColumn("bar_date", F.to_date("ts"))
     write_table(
-        dated.repartition("interval", "bar_date"),
+        spread_by(dated, "interval", "bar_date"),
         path,
         partition_by=("interval", "bar_date"),
     )
@@ -113,10 +115,8 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     ('insert' or 'update'), ``close_before`` and ``close_after``. Merging the same
     batch again finds no change and writes nothing.
     """
-    incoming = bars_ingest(batch).withColumn("bar_date", F.to_date("ts"))
-    current = spark.read.schema(BAR_TABLE_SCHEMA).parquet(table_path)
-    touched = incoming.select("interval", "bar_date").distinct()
-    before = current.join(touched, on=["interval", "bar_date"], how="left_semi")
+    incoming = materialize(bars_ingest(batch).withColumn("bar_date", F.to_date("ts")))
+    before = touched_partitions(spark.read.schema(BAR_TABLE_SCHEMA).parquet(table_path), incoming, "interval", "bar_date")
 
     both = before.unionByName(incoming)
     payload = F.struct(*[F.col(c) for c in ("open", "high", "low", "close", "volume", "downloaded_at")])
@@ -142,7 +142,7 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
         }
     )
     # Materialize before rewriting the partitions the plan reads from.
-    joined = joined.filter(F.col("_rewrite")).checkpoint(eager=True)
+    joined = materialize(joined.filter(F.col("_rewrite")))
     changes = joined.filter(F.col("_report")).select(
         *BAR_KEY,
         F.when(existed.isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
@@ -153,10 +153,9 @@ def bars_upsert(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
         return changes
     # Every bar whose stored copy differs (a later download, even with the same
     # prices) is rewritten with its whole partition; only value changes are reported.
-    affected = joined.select("interval", "bar_date").distinct()
-    rewrite = merged.join(affected, on=["interval", "bar_date"], how="left_semi").checkpoint(eager=True)
+    rewrite = materialize(touched_partitions(merged, joined, "interval", "bar_date"))
     (
-        rewrite.select(*BAR_COLUMNS, "bar_date")
+        spread_by(rewrite.select(*BAR_COLUMNS, "bar_date"), "interval", "bar_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("interval", "bar_date")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ def _normalize(pdf: pd.DataFrame, columns) -> pd.DataFrame:
     out = pdf[list(columns)].copy()
     for c in out.columns:
         s = out[c]
+        if s.map(type).eq(date).any():
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

@@ -32,6 +32,8 @@ CASES = {
     "tick_dedup": (tick_jobs.tick_dedup_job, tick_jobs.TICK_DEDUP_SQL),
     "resample_bars": (tick_jobs.resample_bars_job, tick_jobs.RESAMPLE_BARS_SQL),
     "quote_24h": (tick_jobs.quote_24h_job, tick_jobs.QUOTE_24H_SQL),
+    "intraday_session_stats": (tick_jobs.intraday_session_stats_job, tick_jobs.INTRADAY_SESSION_STATS_SQL),
+    "volatility_regime": (bar_jobs.volatility_regime_job, bar_jobs.VOLATILITY_REGIME_SQL),
     "ingest_quarantine": (coin_jobs.ingest_quarantine_job, coin_jobs.INGEST_QUARANTINE_SQL),
     "quote_ingest": (coin_jobs.quote_ingest_job, coin_jobs.QUOTE_INGEST_SQL),
 }
