@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from candlewick.operators import model
@@ -23,7 +24,7 @@ def test_blocked_average_crosses_any_number_of_nulls(spark):
     start = pd.Timestamp("2025-01-01", tz="UTC")
     rows = pd.DataFrame({"symbol": "A", "ts": start + pd.to_timedelta(np.arange(len(price)), "s"), "seq": np.arange(len(price))})
     rows["price"] = price
-    df = spark.createDataFrame(rows).withColumn("price", tick_jobs.F.expr("nanvl(price, null)"))
+    df = spark.createDataFrame(rows).withColumn("price", F.expr("nanvl(price, null)"))
     got = spark_pdf(ema_blocked(df, spans=(1000,), block_seconds=900)).sort_values("seq").ema_1000.to_numpy()
     want = pd.Series(price).ewm(span=1000, adjust=False).mean().to_numpy()
     assert np.allclose(got, want, rtol=1e-11, atol=0)
