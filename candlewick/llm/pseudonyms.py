@@ -14,15 +14,28 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.words import bind
 
+#: What a phone number does not run into: a card number, a network address or a date.
+AFTER_PHONE = r" (?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9]{2}[./][0-9]{2}[./]|[0-9]{4}-[0-9]{2}-|[0-9]{3}-[0-9]{2}-)"
 #: Candidates in a text, by kind. Each starts and ends where no longer number or name goes on.
 SHAPES = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
-    "phone": r"(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|-[0-9])",
-    "card": r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|-[0-9])",
+    "american": r"(?<![0-9.-])(?:(?:\+|00)1[ ./-]?|1[ .-])?(?:\([0-9]{3}\)[ -]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|-[0-9])",
+    "compact": r"(?<![0-9+])\+1(?:[ ./()-]{0,3}[0-9]){10}(?![0-9]|-[0-9])",
+    "foreign": rf"(?<![0-9.+-])(?:\+|00)[2-9](?:(?!{AFTER_PHONE})[ ./()-]{{0,3}}[0-9]){{7,14}}(?![0-9]|[./-][0-9])",
+    "trunk": rf"(?<![0-9./+-])(?!(?:[0-9]{{4}}[ -]){{3}}[0-9])\(?0[1-9](?:(?!{AFTER_PHONE})[ ()/-]{{0,2}}[0-9]){{7,10}}(?<=[ ()/-][0-9]{{2,8}})(?![0-9]|[./-][0-9]| [0-9]{{2}}\b)",
 }
+#: All of them. One look at the next character spares most places in a text the search for numbers.
+ANY_SHAPE = SHAPES["mail"] + "|(?=[0-9+(])(?:" + "|".join(v for k, v in SHAPES.items() if k != "mail") + ")"
+#: Digits, spaces and hyphens among which a card number may stand.
+RUN = r"[0-9][0-9 -]{11,}[0-9]"
+#: How card numbers are written, and any grouping of as many digits.
+CARD = r"^(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{1,4}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{4}(?:[ -][0-9]{3}){3}|[0-9]{6}[ -][0-9]{7,13}|[0-9]{8}[ -][0-9]{8})[ -]*$"
+ANY_CARD = r"^[0-9](?:[ -]?[0-9]){12,18}$"
+#: What comes before the number itself: a country code, and a zero that is dialled inside the country only.
+PREFIX = r"^(?:(?:\+|00)(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ ./-]?\(0\))?|\(?0)"
 ROUNDS = 8
 #: Days from which dates are counted, and how many form one cycle of the permutation: 365 x 200.
 FIRST_DAY, DAYS = "1900-01-01", (365, 200)
@@ -89,15 +102,33 @@ def _card(found: Column, key: str) -> Column:
     return bind(_digits(found), change)
 
 
-def _phone(found: Column, key: str) -> Column:
-    """Area and exchange start with 2 to 9, before and after."""
+def _american(found: Column, key: str) -> Column:
+    """The last ten digits. Area and exchange start with 2 to 9 after as before, or with 0 or 1 after as before."""
 
     def change(d: Column) -> Column:
-        pair = feistel(_part(d, 1, 3) - 200, (_part(d, 4, 3) - 200) * 10_000 + _part(d, 7, 4), (800, 8_000_000), key + "phone")
-        whole = bind(pair, lambda p: F.concat((p["a"] + 200).cast("string"), _padded(p["b"] + 2_000_000, 7)))
-        return F.when(d.rlike("^[2-9][0-9]{2}[2-9]"), _refilled(found, whole)).otherwise(found)
+        least = lambda part: F.when(part < 200, 0).otherwise(200)
+        size = lambda part: F.when(part < 200, 200).otherwise(800).cast("long")
+        area, exchange = _part(d, 1, 3), _part(d, 4, 3)
+        pair = feistel(area - least(area), (exchange - least(exchange)) * 10_000 + _part(d, 7, 4), (size(area), size(exchange) * 10_000), key + "phone")
+        return bind(pair, lambda p: F.concat(_padded(p["a"] + least(area), 3), _padded(p["b"] + least(exchange) * 10_000, 7)))
 
-    return bind(_digits(found), change)
+    return bind(_digits(found), lambda d: _refilled(found, F.concat(F.substr(d, F.lit(1), F.length(d) - 10), bind(F.right(d, F.lit(10)), change))))
+
+
+def _foreign(found: Column, key: str) -> Column:
+    """Country code and dialled zero stay; the rest keeps its length, and a leading zero if it has one."""
+
+    def change(d: Column) -> Column:
+        half = F.floor(F.length(d) / 2).cast("int")
+        rest = F.length(d) - half
+        power = lambda k: F.pow(F.lit(10), k).cast("long")
+        least = F.when(d.startswith("0"), 0).otherwise(power(half - 1))
+        size = F.when(d.startswith("0"), 1).otherwise(9) * power(half - 1)
+        pair = feistel(F.substr(d, F.lit(1), half).cast("long") - least, F.substr(d, half + 1, rest).cast("long"), (size, power(rest)), key + "foreign")
+        return bind(pair, lambda p: F.concat(_padded(p["a"] + least, half), _padded(p["b"], rest)))
+
+    prefix = F.regexp_extract(found, PREFIX, 0)
+    return bind(F.substr(found, F.length(prefix) + 1), lambda tail: F.concat(prefix, _refilled(tail, bind(_digits(tail), change))))
 
 
 def _ssn(found: Column, key: str) -> Column:
@@ -143,13 +174,48 @@ def _mail(found: Column, key: str) -> Column:
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one candidate; what turns out not to be valid stays."""
     whole = lambda kind: found.rlike("^" + SHAPES[kind].split(")", 1)[1].rsplit("(?!", 1)[0] + "$") if kind != "mail" else found.contains("@")
-    makers = {"mail": _mail, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "card": _card}
+    makers = {"mail": _mail, "ip": _ip, "date": _date, "ssn": _ssn, "american": _american, "compact": _american, "foreign": _foreign, "trunk": _foreign}
     out = F.when(F.lit(False), found)
     for kind, make in makers.items():
         out = out.when(whole(kind), make(found, key))
     return out.otherwise(found)
 
 
+def with_cards(text: Column, key: str) -> Column:
+    """The text with pseudonyms for its card numbers, and how many were replaced.
+
+    In a run of digit groups, every stretch of groups that is written like a card
+    number is tried, shorter ones first, so numbers beside a card do not hide it.
+    A run without one may be a card number in any other grouping."""
+
+    def stretch(groups: Column, at: Column, n: Column | int) -> Column:
+        return F.array_join(F.slice(groups, at + 1, n), "")
+
+    def valid(part: Column, form: str) -> Column:
+        return F.when(part.rlike(form), luhn_sum(_digits(part)) == 0).otherwise(False)
+
+    def places(groups: Column) -> Column:
+        lengths = lambda at: F.filter(F.array(*map(F.lit, range(1, 6))), lambda n: (at + n <= F.size(groups)) & bind(stretch(groups, at, n), lambda part: valid(part, CARD)))
+        found = F.filter(F.transform(groups, lambda _, at: F.struct(at.alias("at"), F.get(lengths(at), F.lit(0)).alias("n"))), lambda p: p["n"].isNotNull())
+        free = lambda taken, p: F.coalesce(F.get(taken, F.size(taken) - 1)["at"] + F.get(taken, F.size(taken) - 1)["n"] <= p["at"], F.lit(True))
+        apart = F.aggregate(found, F.array().cast("array<struct<at:int,n:int>>"), lambda taken, p: F.when(free(taken, p), F.concat(taken, F.array(p))).otherwise(taken))
+        whole = F.when(valid(F.array_join(groups, ""), ANY_CARD), F.array(F.struct(F.lit(0).alias("at"), F.size(groups).alias("n")))).otherwise(F.array().cast("array<struct<at:int,n:int>>"))
+        return bind(apart, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
+
+    def replaced(groups: Column, cards: Column) -> Column:
+        end = lambda k: F.coalesce(F.get(cards, k)["at"] + F.get(cards, k)["n"], F.lit(0))
+        parts = F.transform(cards, lambda c, k: F.concat(stretch(groups, end(k - 1), c["at"] - end(k - 1)), bind(stretch(groups, c["at"], c["n"]), lambda card: _card(card, key))))
+        last = end(F.size(cards) - 1)
+        return F.struct(F.concat(F.array_join(parts, ""), stretch(groups, last, F.size(groups) - last)).alias("text"), F.size(cards).alias("n"))
+
+    def change(runs: Column) -> Column:
+        new = F.transform(runs, lambda run: bind(F.regexp_extract_all(run, F.lit("[0-9]++[ -]*+"), F.lit(0)), lambda g: bind(places(g), lambda c: replaced(g, c))))
+        joined = lambda r: bind(F.split(text, RUN, -1), lambda b: F.concat(b[0], F.array_join(F.transform(r, lambda x, k: F.concat(x["text"], F.get(b, k + 1))), "")))
+        return bind(new, lambda r: F.struct(joined(r).alias("text"), F.aggregate(r, F.lit(0), lambda n, x: n + x["n"]).alias("n")))
+
+    return F.when(text.rlike(RUN), bind(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), change)).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n")))
+
+
 def pseudonymize(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts with pseudonyms for personal data.
 
@@ -159,11 +225,10 @@ def pseudonymize(documents: DataFrame, key: str, id_col: str = "doc_id", text_co
     is. Repeated rows are treated alike. An empty table gives an empty result;
     other columns are ignored.
     """
-    pattern = F.lit("|".join(SHAPES.values()))
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("found", F.coalesce(F.regexp_extract_all("text", pattern, F.lit(0)), F.array().cast("array<string>")))
+    rows = rows.withColumn("found", F.coalesce(F.regexp_extract_all("text", F.lit(ANY_SHAPE), F.lit(0)), F.array().cast("array<string>")))
     rows = rows.withColumn("names", F.transform("found", lambda x: pseudonym(x, key)))
-    between = F.split("text", "|".join(SHAPES.values()), -1)
-    joined = bind(between, lambda b: F.concat(b[0], F.array_join(F.transform("names", lambda n, k: F.concat(n, F.get(b, k + 1))), "")))
-    changed = F.size(F.filter(F.arrays_zip("found", "names"), lambda x: x["found"] != x["names"])).cast("long")
-    return rows.select(F.col("id").alias(id_col), changed.alias("n_replaced"), F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"))
+    rows = rows.withColumn("between", F.transform(F.when(F.size("found") > 0, F.split("text", ANY_SHAPE, -1)).otherwise(F.array("text")), lambda b: with_cards(b, key)))
+    joined = F.concat(F.col("between")[0]["text"], F.array_join(F.transform("names", lambda n, k: F.concat(n, F.get("between", k + 1)["text"])), ""))
+    changed = F.size(F.filter(F.arrays_zip("found", "names"), lambda x: x["found"] != x["names"])) + F.coalesce(F.aggregate("between", F.lit(0), lambda n, b: n + b["n"]), F.lit(0))
+    return rows.select(F.col("id").alias(id_col), changed.cast("long").alias("n_replaced"), F.when(changed > 0, joined).otherwise(F.col("text")).alias("text"))

@@ -49,3 +49,45 @@ def test_what_stays(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [tuple(r) for r in pseudonymize(df, "k").orderBy("doc_id").collect()] == [(k, 0, t) for k, t in enumerate(texts)]
     assert pseudonymize(df.limit(0), "k").collect() == []
+
+
+def changed(spark, texts):
+    rows = pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    return [(r.n_replaced, r.text) for r in rows]
+
+
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    [(_, other)] = changed(spark, [card])
+    assert other != card and luhn(other)
+    texts = ["{} 12/27", "{} 123", "12 {}", "on 2024 {} 12 27", "{} {}", "1234 {} 1234", "no. 7-{}-9"]
+    assert changed(spark, [t.replace("{}", card) for t in texts]) == [(t.count("{}"), t.replace("{}", other)) for t in texts]
+    plain = lambda t: t.replace(" ", "")
+    texts = ["{} 123", "{} {}", "5 {} 12/27"]
+    assert changed(spark, [t.replace("{}", plain(card)) for t in texts]) == [(t.count("{}"), t.replace("{}", plain(other))) for t in texts]
+    [(n, text)] = changed(spark, [f"{card} 10.0.0.1 {card} 212-555-0147 {card} 123-45-6789"])
+    assert n == 6 and text.count(other) == 3
+    numbers = " ".join(str(k) for k in range(20_000))
+    assert changed(spark, [f"{card} {numbers}"])[0][1].startswith(other + " 0 1 2 3 4 5 6 7 8 9 10 ")
+
+
+def test_phones_of_all_areas_and_countries(spark):
+    phones = ["(017) 555-7713", "+1 (017) 555-7713", "212-155-0147", "+1-212-555-0147", "+12125550147", "1-212-555-0147", "+44 20 7946 0958", "+44 (0)20 7946 0958"]
+    phones += ["+442079460958", "0044 20 7946 0958", "020 7946 0958", "(020) 7946 0958", "+49 30 901820", "030/901820-12", "+33 1 23 45 67 89", "01 23 45 67 89", "+39 06 6982 1234", "+351 21 123 4567"]
+    found = changed(spark, [f"call {p}, or {p}." for p in phones])
+    names = []
+    for phone, (n, text) in zip(phones, found, strict=True):
+        once, again = re.fullmatch(r"call (.*), or (.*)\.", text).groups()
+        assert n == 2 and once == again != phone and re.sub(r"\d", "0", once) == re.sub(r"\d", "0", phone), (phone, text)
+        names.append(once)
+    digits = dict(zip(phones, [re.sub(r"\D", "", x) for x in names], strict=True))
+    assert digits["(017) 555-7713"] == digits["+1 (017) 555-7713"][1:]
+    assert digits["+1-212-555-0147"] == digits["+12125550147"] == digits["1-212-555-0147"]
+    assert len({digits[p][-10:] for p in phones if "7946" in p or "207946" in p}) == 1
+    assert all(x.startswith(y) for x, y in zip(names, ["(", "+1 (", "", "+1-", "+1", "1-", "+44 ", "+44 (0)", "+44", "0044 ", "0", "(0", "+49 ", "0", "+33 ", "0", "+39 0", "+351 "], strict=True))
+
+
+def test_other_areas_are_permuted(spark):
+    values = [f"({a:03d}) 055-0147" for a in range(1000)]
+    names = [t for _, t in changed(spark, values)]
+    assert len(set(names)) == 1000 and sum(a == b for a, b in zip(values, names, strict=True)) < 5
