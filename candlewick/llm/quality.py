@@ -3,8 +3,10 @@
 Documents get counts of words, symbols, repeated lines and repeated word
 windows. Shares derived from them are summarised by quantile sketches per
 language and source: counts per value bucket, which merge by addition, so a
-language's sketch is the sum of its sources'. Each group's own quantiles set
-how large a share may be, and documents are joined with their group's limits.
+language's sketch is the sum of its sources'. A group's median and the spread
+below it, and the spread above the median that is usual among the language's
+sources, set how large a share may be. Junk in some sources moves none of them.
+Documents are joined with their group's limits.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from candlewick.operators.joins import checked_broadcast
 from candlewick.plans.storage import materialize
 
 #: Sketch buckets per unit of a share; a quantile is off by one bucket at most.
-RESOLUTION = 100
+RESOLUTION = 1000
 #: Documents a group needs for limits of its own; smaller ones take those of the language.
 OWN_LIMITS = 200
-#: A limit lies this many times the upper quartile's distance above the median, and a margin above the quartile at least.
-REACH, MARGIN = 6, 0.4
+#: Documents a source needs to count for what is usual in its language.
+SAMPLE = 30
+#: A limit lies above the median by so many times the usual distance to the upper decile, or the group's own to the lower one, and a floor.
+ABOVE, BELOW, FLOOR = 15, 3, 0.05
 SHARES = {"symbols": "n_symbols", "marks": "n_marks", "repeats": "n_repeat_words"}
 
 
@@ -66,24 +70,33 @@ def text_counts(text: Column) -> dict[str, Column]:
     }
 
 
+def base_failed() -> Column:
+    """Fewer than 50 words, or more than half of them repeated."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def share_limits(counts: DataFrame) -> DataFrame:
-    """``(lang, source, share, most)``: the largest share each group allows."""
+    """``(lang, source, share, most)``: the largest share each group allows.
+
+    Documents that fail the base rules do not count."""
     share = F.explode(F.array(*[F.struct(F.lit(k).alias("share"), (F.col(c) / F.col("n_words")).alias("value")) for k, c in SHARES.items()]))
-    values = counts.filter("n_words > 0").select("lang", "source", share.alias("s")).select("lang", "source", "s.share", F.floor(F.col("s.value") * RESOLUTION).alias("bucket"))
-    sketch = values.groupBy("lang", "source", "share", "bucket").count()
+    values = counts.filter("n_words > 0").select("lang", "source", F.when(base_failed(), 0).otherwise(1).alias("counts"), share.alias("s"))
+    sketch = values.groupBy("lang", "source", "s.share", F.floor(F.col("s.value") * RESOLUTION).alias("bucket")).agg(F.sum("counts").alias("count"))
     merged = sketch.groupBy("lang", "share", "bucket").agg(F.sum("count").alias("count"))
 
-    def limits(s: DataFrame, keys: list[str]) -> DataFrame:
+    def spread(s: DataFrame, keys: list[str]) -> DataFrame:
         group = Window.partitionBy(*keys, "share")
         s = s.withColumn("total", F.sum("count").over(group)).withColumn("below", F.sum("count").over(group.orderBy("bucket")))
-        quantile = lambda q: F.min(F.when(F.col("below") >= F.col("total") * q, F.col("bucket"))) / RESOLUTION
-        found = s.groupBy(*keys, "share").agg(quantile(0.5).alias("mid"), quantile(0.75).alias("high"), F.first("total").alias("total"))
-        return found.withColumn("most", F.greatest(F.col("mid") + REACH * (F.col("high") - F.col("mid")), F.col("high") + MARGIN))
+        quantile = lambda q: F.min(F.when((F.col("count") > 0) & (F.col("below") >= F.col("total") * q), F.col("bucket"))) / RESOLUTION
+        return s.groupBy(*keys, "share").agg(quantile(0.1).alias("low"), quantile(0.5).alias("mid"), quantile(0.9).alias("high"), F.first("total").alias("total"))
 
-    own = limits(sketch, ["lang", "source"])
-    whole = limits(merged, ["lang"]).select(F.col("lang").alias("of"), F.col("share").alias("for"), F.col("most").alias("usual"))
+    own = spread(sketch, ["lang", "source"])
+    above = own.groupBy(F.col("lang").alias("of"), F.col("share").alias("for")).agg(F.percentile_approx(F.when(F.col("total") >= SAMPLE, F.col("high") - F.col("mid")), 0.5).alias("above"))
+    whole = spread(merged, ["lang"]).join(above, F.col("lang").eqNullSafe(F.col("of")) & (F.col("share") == F.col("for")))
+    whole = whole.select("of", "for", F.col("low").alias("usual_low"), F.col("mid").alias("usual_mid"), F.coalesce("above", F.col("high") - F.col("mid")).alias("above"))
     joined = own.join(whole, F.col("lang").eqNullSafe(F.col("of")) & (F.col("share") == F.col("for")))
-    return joined.select("lang", "source", "share", F.when(F.col("total") >= OWN_LIMITS, F.col("most")).otherwise(F.col("usual")).alias("most"))
+    limit = lambda low, mid: F.coalesce(F.col(mid) + F.greatest(ABOVE * F.col("above"), BELOW * (F.col(mid) - F.col(low))), F.lit(0)) + FLOOR
+    return joined.select("lang", "source", "share", F.when(F.col("total") >= OWN_LIMITS, limit("low", "mid")).otherwise(limit("usual_low", "usual_mid")).alias("most"))
 
 
 def quality_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -105,7 +118,6 @@ def quality_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     limits = checked_broadcast(limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "most"), 100_000)
     joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     over = [F.when(F.col(c) > F.col("most")[k] * F.col("n_words"), k) for k, c in SHARES.items()]
-    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return joined.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"), F.array_compact(F.array(*over)).alias("failed")
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed().alias("base_failed"), F.array_compact(F.array(*over)).alias("failed")
     ).select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & (F.size("failed") == 0)).alias("kept"), "failed")

@@ -47,5 +47,14 @@ def test_limits_follow_the_source(spark):
     assert found[5000].failed == ["symbols"]
 
 
+def test_junk_does_not_raise_its_own_limit(spark):
+    """Two fifths of one large source are full of symbols. The texts are made up for the test."""
+    rng = random.Random(3)
+    text = lambda every: " ".join(f"w{rng.randrange(10**6)}" + "#" * (k % every == 0) for k in range(80))
+    rows = [(k, text(4 if k < 120 else 100), "en", "mixed") for k in range(300)] + [(1000 + k, text(100), "en", f"s{k % 3}") for k in range(300)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sorted(r.doc_id for r in found if not r.kept) == list(range(120))
+
+
 def test_empty(spark):
     assert quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
