@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from candlewick.llm.centroids import centroid_clusters
 from candlewick.llm.chats import format_chats
+from candlewick.llm.licenses import scan_licenses
 from candlewick.llm.mixing import mix_sources
 from candlewick.llm.near_vectors import near_vectors
 from candlewick.llm.ngram_join import ngram_join
@@ -92,3 +94,13 @@ def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdicts of every document."""
     return quality_rules(landed(spark, data_dir, "documents"))
+
+
+def centroid_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all 64-dimensional embeddings, after ten rounds."""
+    return centroid_clusters(landed(spark, data_dir, "embeddings"))
+
+
+def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return scan_licenses(landed(spark, data_dir, "documents"))
