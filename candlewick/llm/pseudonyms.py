@@ -18,7 +18,7 @@ from candlewick.llm.words import bind
 AFTER_PHONE = r" (?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9]{2}[./][0-9]{2}[./]|[0-9]{4}-[0-9]{2}-|[0-9]{3}-[0-9]{2}-)"
 #: Candidates in a text, by kind. Each starts and ends where no longer number or name goes on.
 SHAPES = {
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
@@ -37,6 +37,8 @@ ANY_CARD = r"^[0-9](?:[ -]?[0-9]){12,18}$"
 #: What comes before the number itself: a country code, and a zero that is dialled inside the country only.
 PREFIX = r"^(?:(?:\+|00)(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ ./-]?\(0\))?|\(?0)"
 ROUNDS = 8
+#: Places that are kept in one list while a text is searched.
+LIST = 256
 #: Days from which dates are counted, and how many form one cycle of the permutation: 365 x 200.
 FIRST_DAY, DAYS = "1900-01-01", (365, 200)
 
@@ -181,6 +183,26 @@ def pseudonym(found: Column, key: str) -> Column:
     return out.otherwise(found)
 
 
+def disjoint(places: Column) -> Column:
+    """Of places ``(at, n)`` in order, those that do not reach into an earlier one kept.
+
+    They are kept in short lists, since adding to a list copies it."""
+    kept = "array<struct<at:int,n:int>>"
+
+    def add(s: Column, p: Column) -> Column:
+        return F.when(p["at"] >= s["end"], F.struct((p["at"] + p["n"]).alias("end"), F.concat(s["kept"], F.array(p)).alias("kept"))).otherwise(s)
+
+    def add_all(s: Column, some: Column) -> Column:
+        own = F.aggregate(some, F.struct(s["end"].alias("end"), F.array().cast(kept).alias("kept")), add)
+        return bind(own, lambda o: F.struct(o["end"].alias("end"), F.concat(s["kept"], F.array(o["kept"])).alias("kept")))
+
+    def of(places: Column) -> Column:
+        lists = F.transform(F.sequence(F.lit(0), F.floor(F.size(places) / LIST).cast("int")), lambda k: F.slice(places, k * LIST + 1, LIST))
+        return F.flatten(F.aggregate(lists, F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{kept}>").alias("kept")), add_all)["kept"])
+
+    return bind(places, of)
+
+
 def with_cards(text: Column, key: str) -> Column:
     """The text with pseudonyms for its card numbers, and how many were replaced.
 
@@ -197,8 +219,7 @@ def with_cards(text: Column, key: str) -> Column:
     def places(groups: Column) -> Column:
         lengths = lambda at: F.filter(F.array(*map(F.lit, range(1, 6))), lambda n: (at + n <= F.size(groups)) & bind(stretch(groups, at, n), lambda part: valid(part, CARD)))
         found = F.filter(F.transform(groups, lambda _, at: F.struct(at.alias("at"), F.get(lengths(at), F.lit(0)).alias("n"))), lambda p: p["n"].isNotNull())
-        free = lambda taken, p: F.coalesce(F.get(taken, F.size(taken) - 1)["at"] + F.get(taken, F.size(taken) - 1)["n"] <= p["at"], F.lit(True))
-        apart = F.aggregate(found, F.array().cast("array<struct<at:int,n:int>>"), lambda taken, p: F.when(free(taken, p), F.concat(taken, F.array(p))).otherwise(taken))
+        apart = disjoint(found)
         whole = F.when(valid(F.array_join(groups, ""), ANY_CARD), F.array(F.struct(F.lit(0).alias("at"), F.size(groups).alias("n")))).otherwise(F.array().cast("array<struct<at:int,n:int>>"))
         return bind(apart, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
@@ -222,7 +243,7 @@ def pseudonymize(documents: DataFrame, key: str, id_col: str = "doc_id", text_co
     Returns one row per input row: ``id_col``, ``n_replaced`` (values that
     were replaced) and ``text``. The same ``key`` gives the same pseudonyms in
     every run and table. A null text stays null and a text without personal data stays as it
-    is. Repeated rows are treated alike. An empty table gives an empty result;
+    is. Whole texts are searched, in a time that grows with their length. Repeated rows are treated alike. An empty table gives an empty result;
     other columns are ignored.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

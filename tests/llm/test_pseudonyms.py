@@ -91,3 +91,14 @@ def test_other_areas_are_permuted(spark):
     values = [f"({a:03d}) 055-0147" for a in range(1000)]
     names = [t for _, t in changed(spark, values)]
     assert len(set(names)) == 1000 and sum(a == b for a, b in zip(values, names, strict=True)) < 5
+
+
+def test_texts_of_one_kind_of_run(spark):
+    """A megabyte each of text made up to look like one endless address or number."""
+    size = 1_000_000
+    card, other = "4111 1111 1111 1111", changed(spark, ["4111 1111 1111 1111"])[0][1]
+    texts = ["me@a" + ".a" * (size // 2), "a." * (size // 2), "1-" * (size // 2), "+1 " * (size // 3), "(" * size, "20 79 " * (size // 6), (card + " ") * 20_000]
+    found = changed(spark, texts)
+    assert found[0][0] == 1 and found[0][1].endswith("@a" + ".a" * (size // 2))
+    assert found[1:5] == [(0, t) for t in texts[1:5]]
+    assert found[6] == (20_000, (other + " ") * 20_000)
