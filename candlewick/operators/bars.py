@@ -35,16 +35,19 @@ def lookback_filter(
     bars: DataFrame,
     keys: Sequence[str] = BAR_SERIES,
     months: Column | None = None,
+    as_of: Column | None = None,
 ) -> DataFrame:
     """Keep rows with ``ts`` in ``(as_of - lookback, as_of]``.
 
-    ``as_of`` is each series' own last ``ts``, never the clock. The lookback is
-    a calendar step in the session zone (UTC), a day past a month's end clamped
-    to its last day. By default it follows the ``interval`` column.
+    ``as_of`` is each series' own last ``ts`` unless given, never the clock. The
+    lookback is a calendar step in the session zone (UTC), a day past a month's
+    end clamped to its last day. By default it follows the ``interval`` column.
     """
     months = lookback_months(F.col("interval")) if months is None else months
-    as_of = F.max("ts").over(whole_series(keys))
-    start = as_of - F.make_ym_interval(F.lit(0), months)
+    if as_of is not None:
+        return bars.filter((F.col("ts") > as_of - F.make_ym_interval(F.lit(0), months)) & (F.col("ts") <= as_of))
+    last = F.max("ts").over(whole_series(keys))
+    start = last - F.make_ym_interval(F.lit(0), months)
     return bars.withColumn("_start", start).filter(F.col("ts") > F.col("_start")).drop("_start")
 
 
@@ -67,27 +70,40 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size)).cast("long") * F.lit(size))
 
 
+def bar_volume(volume: str, order: Column) -> Column:
+    """A bar's volume from its parts: traded amounts add up (``"sum"``); of a
+    running level the latest known one counts (``"last"``). NULL if none is known.
+    Both combine before a shuffle and from finer bars to coarser ones."""
+    if volume not in ("sum", "last"):
+        raise ValueError(f"volume must be 'sum' or 'last', not {volume!r}")
+    return F.sum("volume") if volume == "sum" else F.max_by("volume", F.when(F.col("volume").isNotNull(), order))
+
+
 def resample_ticks(
-    ticks: DataFrame, bar_seconds: int = 3600, keys: Sequence[str] = ("symbol",)
+    ticks: DataFrame,
+    bar_seconds: int = 3600,
+    keys: Sequence[str] = ("symbol",),
+    order: Sequence[str] = ("ts", "seq"),
+    volume: str = "sum",
 ) -> DataFrame:
-    """OHLCV bars from priced ticks: first and last price by ``(ts, seq)``, max,
-    min, sum of non-null volumes (NULL if none) and tick count.
+    """OHLCV bars from priced ticks: first and last price by ``order``, max,
+    min, volume (see ``bar_volume``) and tick count.
 
     All are aggregates with partial (map-side) aggregation, so a hot symbol is
     reduced per input partition before the shuffle, and its rows spread over
     one group per bucket.
     """
-    order = F.struct(F.col("ts"), F.col("seq"))
+    at = F.struct(*[F.col(c) for c in order])
     return (
         ticks.filter(F.col("price").isNotNull())
         .withColumn("bucket", bucket_start(F.col("ts"), bar_seconds))
         .groupBy(*keys, "bucket")
         .agg(
-            F.min_by("price", order).alias("open"),
+            F.min_by("price", at).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum("volume").alias("volume"),
+            F.max_by("price", at).alias("close"),
+            bar_volume(volume, at).alias("volume"),
             F.count(F.lit(1)).alias("n_ticks"),
         )
         .withColumnRenamed("bucket", "ts")
@@ -95,11 +111,11 @@ def resample_ticks(
 
 
 def rollup_bars(
-    bars: DataFrame, sizes: dict[str, int], keys: Sequence[str] = ("symbol",)
+    bars: DataFrame, sizes: dict[str, int], keys: Sequence[str] = ("symbol",), volume: str = "sum"
 ) -> DataFrame:
     """Combine fine bars into coarser ones, one output per entry of ``sizes``
-    (name to seconds): first open, last close by ``ts``, max, min, summed volume
-    (NULL when all are NULL) and summed tick count."""
+    (name to seconds): first open, last close by ``ts``, max, min, volume (see
+    ``bar_volume``) and summed tick count."""
     expanded = bars.withColumn(
         "_sizes",
         F.array(*[F.struct(F.lit(n).alias("bar_size"), F.lit(s).alias("secs")) for n, s in sizes.items()]),
@@ -117,7 +133,7 @@ def rollup_bars(
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", F.col("ts")).alias("close"),
-            F.sum("volume").alias("volume"),
+            bar_volume(volume, F.col("ts")).alias("volume"),
             F.sum("n_ticks").alias("n_ticks"),
         )
         .withColumnRenamed("bucket", "ts")

@@ -21,10 +21,10 @@ from collections.abc import Sequence
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.frames import BAR_SERIES, whole_series
+from candlewick.functions.frames import BAR_SERIES, series_window, whole_series
 
 FEATURES = ("close", "ma7", "ma30", "rsi", "volatility", "macd", "macd_signal")
 LABEL = "target"
@@ -43,9 +43,11 @@ FOREST = {
 # would change which features each node draws, so it is refused.
 FOREST_TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 HISTOGRAM_MEMORY_CONF = "spark.candlewick.forest.histogramMemoryMB"
-# The forest samples rows per partition, so its trees depend on this number and
-# on no other setting of the session. Raise it with the training rows.
+# The forest samples rows per partition, so its trees depend on the number of
+# partitions. It follows from the number of training rows and from no setting of
+# the session unless the last one is set: equal input gives equal trees.
 TRAINING_PARTITIONS = 16
+PARTITION_ROWS = 200_000
 TRAINING_PARTITIONS_CONF = "spark.candlewick.forest.partitions"
 
 
@@ -69,28 +71,62 @@ def standardize(
     return features.withColumns(zs)
 
 
+def scaling_statistics(
+    features: DataFrame, keys: Sequence[str] = BAR_SERIES, cols: Sequence[str] = FEATURES
+) -> DataFrame:
+    """One row per series: ``mean_<f>`` and ``sd_<f>`` (population deviation, 0
+    for a constant feature) and ``last_ts``, its latest row."""
+    stats = [F.max("ts").alias("last_ts")]
+    for c in cols:
+        deviation = F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_pop(c))
+        stats += [F.avg(c).alias(f"mean_{c}"), deviation.alias(f"sd_{c}")]
+    return features.groupBy(*keys).agg(*stats)
+
+
+def scale(
+    features: DataFrame, statistics: DataFrame, keys: Sequence[str] = BAR_SERIES, cols: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add ``z_<f>`` by statistics of other rows, such as those a model was
+    trained on (0 where the deviation is 0). Series without any are left out."""
+    joined = features.join(statistics.withColumnRenamed("last_ts", "_last_ts"), list(keys))
+    zs = [F.coalesce(F.try_divide(F.col(c) - F.col(f"mean_{c}"), F.col(f"sd_{c}")), F.lit(0.0)).alias(f"z_{c}") for c in cols]
+    return joined.select(*[F.col(c) for c in features.columns], *zs)
+
+
+def with_next_bar(bars: DataFrame, keys: Sequence[str] = BAR_SERIES) -> DataFrame:
+    """Adds ``next_ts`` and ``next_close`` of the series' following bar."""
+    w = series_window(keys)
+    return bars.withColumns({"next_ts": F.lead("ts").over(w), "next_close": F.lead("close").over(w)})
+
+
+def drop_unknown_labels(indicators: DataFrame) -> DataFrame:
+    """Rows whose label is known: the next bar exists and has a close. Bars need
+    ``with_next_bar`` before their indicators are computed."""
+    return indicators.filter(F.col("next_close").isNotNull())
+
+
 def _assembled(scored: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="features")
     return assembler.transform(scored)
 
 
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """``spark.candlewick.forest.partitions`` if set, else one per 200,000 rows and at least 16."""
+    return int(spark.conf.get(TRAINING_PARTITIONS_CONF, None) or max(TRAINING_PARTITIONS, -(-rows // PARTITION_ROWS)))
+
+
 def training_frame(z: DataFrame, keys: Sequence[str] = BAR_SERIES, partitions: int | None = None) -> DataFrame:
     """Assembled, labelled rows in a fixed layout for reproducible fits.
 
-    The forest samples per partition, so rows are hash-partitioned into a set
-    number of partitions (``spark.candlewick.forest.partitions``, 16 unless set)
-    and sorted within them: the same seed, input and number give the same forest.
+    The forest samples per partition, so rows are hash-partitioned into a known
+    number of partitions (``training_partitions``) and sorted within them: the
+    same seed, input and number give the same forest.
     """
-    n = partitions or int(z.sparkSession.conf.get(TRAINING_PARTITIONS_CONF, str(TRAINING_PARTITIONS)))
+    n = partitions or training_partitions(z.sparkSession, z.count())
     df = _assembled(z).withColumn("label", F.col(LABEL).cast("double"))
     return df.repartition(n, *keys).sortWithinPartitions(*keys, "ts")
 
 
-def label_classes(z: DataFrame) -> int:
-    """Number of distinct direction labels among the training rows."""
-    return z.agg(F.countDistinct(LABEL)).first()[0]
-
-
 def widest_level_mb(trees: int, depth: int, features: int = 2, bins: int = 32) -> float:
     """Histogram memory of the widest level of all trees: per node and bin of a
     tried feature, two class weights and a row count."""
@@ -99,7 +135,8 @@ def widest_level_mb(trees: int, depth: int, features: int = 2, bins: int = 32) -
 
 def forest_fit(z: DataFrame, keys: Sequence[str] = BAR_SERIES, **overrides) -> RandomForestClassificationModel | None:
     """Fit one forest on every standardized row; None when labels hold one class."""
-    if label_classes(z) < 2:
+    rows, classes = z.agg(F.count(F.lit(1)), F.countDistinct(LABEL)).first()
+    if classes < 2:
         return None
     budget = z.sparkSession.conf.get(HISTOGRAM_MEMORY_CONF, None)
     training = {**FOREST_TRAINING, **({"maxMemoryInMB": int(budget)} if budget else {})}
@@ -108,7 +145,7 @@ def forest_fit(z: DataFrame, keys: Sequence[str] = BAR_SERIES, **overrides) -> R
     if params["maxMemoryInMB"] < needed:
         raise ValueError(f"{HISTOGRAM_MEMORY_CONF} must be at least {needed:.0f} for this forest")
     clf = RandomForestClassifier(featuresCol="features", labelCol="label", **params)
-    return clf.fit(training_frame(z, keys))
+    return clf.fit(training_frame(z, keys, training_partitions(z.sparkSession, rows)))
 
 
 def forest_probabilities(

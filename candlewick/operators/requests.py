@@ -28,8 +28,8 @@ TIMEFRAMES = {
     ("crypto", "H1"): ("chart_payloads", "30d", None),
     ("crypto", "H4"): ("chart_payloads", "30d", None),
 }
-# Chart history (days) fetched per crypto timeframe.
-CHART_DAYS = {"Daily": 90, "H1": 30, "H4": 30}
+# Chart history (days) fetched per crypto timeframe, and for any other one.
+CHART_DAYS, OTHER_CHART_DAYS = {"Daily": 90}, 30
 DEFAULT_HORIZON = 3
 HORIZON_RANGE = (1, 7)
 CATALOG_MAX_ROWS = 100_000
@@ -126,4 +126,4 @@ def chart_days(timeframe: F.Column) -> F.Column:
     expr = None
     for tf, days in CHART_DAYS.items():
         expr = (F.when if expr is None else expr.when)(timeframe == tf, F.lit(days))
-    return expr
+    return expr.otherwise(F.lit(OTHER_CHART_DAYS))

@@ -10,6 +10,7 @@ from candlewick.functions import rules
 from candlewick.functions.frames import series_window
 from candlewick.operators import indicators as ind
 from candlewick.operators.bars import complete_rows, lookback_filter, min_history_gate
+from candlewick.operators.coverage import bar_coverage
 from candlewick.plans.common import (
     BAR_VALUES,
     INDICATOR_OUTPUT,
@@ -17,7 +18,7 @@ from candlewick.plans.common import (
     load,
     lookback_bars,
 )
-from candlewick.plans.storage import output_path, save_and_reload
+from candlewick.plans.storage import materialize, output_path, save_and_reload
 from candlewick.sources import vendor
 
 KEY = ("symbol", "interval", "ts")
@@ -72,6 +73,11 @@ def complete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(lookback_bars(spark, data_dir), BAR_VALUES)
 
 
+def bar_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each series is beside its market's calendar, and how far it lags."""
+    return bar_coverage(materialize(clean_bars(spark, data_dir).select(*KEY, "close")))
+
+
 def price_delta_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar, close minus the previous stored close."""
     return ind.price_delta(clean_bars(spark, data_dir)).select(*KEY, "close", "delta")
@@ -251,6 +257,33 @@ WHERE symbol IS NOT NULL AND interval IS NOT NULL AND ts IS NOT NULL AND open IS
 """
 )
 
+BAR_COVERAGE_SQL = (
+    "WITH" + CLEAN_BARS_CTE + """,
+bars AS (SELECT *, CASE WHEN symbol LIKE '%=X' THEN 'forex' ELSE 'stock' END AS market FROM clean_bars),
+calendar AS (SELECT DISTINCT market, interval, ts FROM bars),
+ends AS (
+    SELECT symbol, interval, market, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_bars,
+           count(*) FILTER (close IS NULL) AS n_null
+    FROM bars GROUP BY symbol, interval, market
+),
+times AS (
+    SELECT e.symbol, e.interval, c.ts, c.ts > e.last_ts AS is_later, b.ts IS NULL AS is_missing, b.close IS NULL AS is_hole,
+           count(b.close) OVER (PARTITION BY e.symbol, e.interval ORDER BY c.ts) AS run
+    FROM ends e JOIN calendar c ON c.market = e.market AND c.interval = e.interval AND c.ts >= e.first_ts
+    LEFT JOIN bars b ON b.symbol = e.symbol AND b.interval = e.interval AND b.ts = c.ts
+),
+runs AS (
+    SELECT symbol, interval, run, count(*) FILTER (NOT is_later AND is_hole) AS hole,
+           count(*) FILTER (NOT is_later AND is_missing) AS missing, count(*) FILTER (is_later) AS later
+    FROM times GROUP BY symbol, interval, run
+)
+SELECT e.symbol, e.interval, e.market, e.first_ts, e.last_ts, e.n_bars, sum(r.missing) AS n_missing, e.n_null,
+       max(r.hole) AS longest_gap, sum(r.later) AS n_behind
+FROM ends e JOIN runs r ON r.symbol = e.symbol AND r.interval = e.interval
+GROUP BY ALL
+"""
+)
+
 _SERIES_WINDOWS = """
 WINDOW w AS (PARTITION BY symbol, interval ORDER BY ts),
        w7 AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import rules
 from candlewick.operators import model, series
-from candlewick.operators.bars import min_history_gate
+from candlewick.operators.bars import BAR_SECONDS, min_history_gate, resample_ticks, rollup_bars
 from candlewick.operators.indicators import indicator_table
 from candlewick.operators.joins import checked_broadcast, touched_partitions
 from candlewick.plans.common import load, materialize
@@ -110,6 +110,20 @@ def coin_history_merge_job(spark: SparkSession, data_dir: str, out_root: str | N
     return table.select("coin", "ts", "price", "volume", "payload_id")
 
 
+def coin_bars(history: DataFrame) -> DataFrame:
+    """1-hour, 4-hour and daily bars of merged coin prices. A point's volume is
+    that of the 24 hours before it, so a bar takes the latest one known."""
+    hourly = resample_ticks(history, BAR_SECONDS["1h"], keys=("coin",), order=("ts",), volume="last")
+    return rollup_bars(hourly, BAR_SECONDS, keys=("coin",), volume="last")
+
+
+def coin_bars_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Real bars per coin from its merged chart history, written partitioned by bar size."""
+    bars = coin_bars(coin_history_merge_job(spark, data_dir, out_root))
+    bars = bars.select("coin", "bar_size", "ts", "open", "high", "low", "close", "volume")
+    return save_and_reload(bars, output_path(spark, "coin_bars", out_root), partition_by=("bar_size",))
+
+
 def latest_chart_per_coin(spark: SparkSession, data_dir: str, charts: DataFrame, days: int = BOARD_DAYS) -> DataFrame:
     """Per catalog coin, its usable chart payload of ``days`` with the latest
     fetch (ties to the larger payload_id)."""

@@ -147,7 +147,7 @@ def request_outcomes(spark: SparkSession, data_dir: str, charts: DataFrame | Non
         .otherwise(F.lit("ok")),
     )
     cols = ("request_id", "market", "timeframe", "symbol", "horizon", "series", "n_bars", "status")
-    other = resolved.filter(F.col("source").isNull()).select(
+    other = resolved.filter(F.col("source").isNull() & (F.col("market") != "crypto")).select(
         "request_id", "market", "timeframe", "symbol", "horizon",
         F.lit(None).cast("string").alias("series"),
         F.lit(0).cast("long").alias("n_bars"),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import rules
 from candlewick.operators import forecast as fc
-from candlewick.operators import series
+from candlewick.operators import series, trading
+from candlewick.operators.coverage import market_of
 from candlewick.operators.model import feature_matrix, standardize
+from candlewick.plans.bar_jobs import CLEAN_BARS_CTE
 from candlewick.plans.common import board_survivors, whole_indicators, whole_survivors
 from candlewick.plans.storage import materialize, output_path, save_and_reload
 
@@ -192,9 +194,8 @@ def forecast_report_job(spark: SparkSession, data_dir: str, out_root: str | None
 def market_advice_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series count and mean trend per market, bar size and advice."""
     report = forecast_report(board_survivors(spark, data_dir))
-    market = F.when(F.col("symbol").endswith("=X"), F.lit("forex")).otherwise(F.lit("stock"))
     return (
-        report.withColumn("market", market)
+        report.withColumn("market", market_of(F.col("symbol")))
         .groupBy("market", "interval", "advice")
         .agg(F.count(F.lit(1)).alias("n_series"), F.avg("trend").alias("avg_trend"))
     )
@@ -224,3 +225,93 @@ def metric_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
         rules.confidence_label(conf).alias("confidence_label"),
         rules.signed_pct_label(fc.projected_pct(predicted, F.col("close"))).alias("predicted_label"),
     )
+
+
+def advice_backtest(rows: DataFrame) -> DataFrame:
+    """Per series of surviving rows with a trend: number of purchases, percentage
+    earned by the trend advice and by buying once and holding."""
+    advised = trading.with_trend(rows).withColumn("advice", rules.trend_advice(F.col("trend")))
+    return trading.follow_advice(advised).join(trading.hold(rows), list(SERIES)).select(
+        *SERIES, "n_buys", "follow_pct", "hold_pct"
+    )
+
+
+def advice_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the trend advice would have earned, beside buying and holding."""
+    return advice_backtest(materialize(whole_survivors(spark, data_dir).select(*SERIES, "ts", "close")))
+
+
+THRESHOLDS = (0.0025, 0.005, 0.01, 0.02, 0.04)
+
+
+def advice_tuning(rows: DataFrame, thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
+    """Per market and bar size, what each trend threshold earned on the earlier
+    half of the time, where the best one is ``chosen``, and on the later half."""
+    df = trading.with_trend(rows).withColumn("market", market_of(F.col("symbol")))
+    group = ("market", "interval")
+    ends = df.groupBy(*group).agg(F.min(F.unix_micros("ts")).alias("_a"), F.max(F.unix_micros("ts")).alias("_b"))
+    df = df.join(ends, list(group)).withColumn("tests", 2 * F.unix_micros("ts") >= F.col("_a") + F.col("_b"))
+    df = df.withColumn("threshold", F.explode(F.array(*[F.lit(t) for t in thresholds])))
+    df = df.withColumn("advice", rules.trend_advice(F.col("trend"), F.col("threshold")))
+    earned = trading.follow_advice(df, (*group, "symbol", "threshold", "tests"))
+    mean = lambda tests: F.avg(F.when(F.col("tests") == tests, F.col("follow_pct")))
+    means = earned.groupBy(*group, "threshold").agg(mean(False).alias("choose_pct"), mean(True).alias("test_pct"))
+    best = Window.partitionBy(*group).orderBy(F.round("choose_pct", 6).desc_nulls_last(), "threshold")
+    chosen = (F.row_number().over(best) == 1) & F.col("choose_pct").isNotNull()
+    return means.select(*group, "threshold", "choose_pct", "test_pct", chosen.alias("chosen"))
+
+
+def advice_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend threshold that would have earned most, per market and bar size."""
+    return advice_tuning(whole_survivors(spark, data_dir).select(*SERIES, "ts", "close"))
+
+
+# SQL stating what the advice backtest returns (DuckDB dialect, landed tables as
+# views under their names). A row survives when the 30 closes up to it are known.
+
+ADVICE_BACKTEST_SQL = (
+    "WITH" + CLEAN_BARS_CTE + """,
+survivors AS (
+    SELECT symbol, interval, ts, close
+    FROM (
+        SELECT *, count(close) OVER (PARTITION BY symbol, interval ORDER BY ts ROWS 29 PRECEDING) AS known
+        FROM clean_bars
+    )
+    WHERE known = 30 AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND volume IS NOT NULL
+),
+trends AS (
+    SELECT *, row_number() OVER w AS n, lead(ts) OVER w IS NULL AS is_last,
+           (close - lag(close, 6) OVER w) / nullif(lag(close, 6) OVER w, 0) AS trend
+    FROM survivors
+    WINDOW w AS (PARTITION BY symbol, interval ORDER BY ts)
+),
+acts AS (
+    SELECT *, CASE WHEN is_last THEN NULL WHEN trend > 0.02 THEN 'BUY' WHEN trend < -0.02 THEN 'SELL' END AS act FROM trends
+),
+turns AS (
+    SELECT *, coalesce(last_value(act IGNORE NULLS) OVER (
+                  PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'SELL') AS before
+    FROM acts
+),
+trades AS (
+    SELECT symbol, interval, close AS sold, lag(close) OVER (PARTITION BY symbol, interval ORDER BY ts) AS bought, buys
+    FROM (
+        SELECT *, coalesce(act = 'BUY', false) AND before = 'SELL' AS buys,
+               before = 'BUY' AND (is_last OR coalesce(act = 'SELL', false)) AS sells
+        FROM turns
+    )
+    WHERE buys OR sells
+),
+earned AS (
+    SELECT symbol, interval, count(*) FILTER (NOT buys) AS n_buys,
+           CASE WHEN count(*) FILTER (NOT buys AND bought = 0) = 0
+                THEN (product(sold / nullif(bought, 0)) FILTER (NOT buys) - 1) * 100 END AS follow_pct
+    FROM trades GROUP BY ALL
+)
+SELECT t.symbol, t.interval, coalesce(any_value(e.n_buys), 0) AS n_buys,
+       CASE WHEN any_value(e.n_buys) IS NULL THEN 0.0 ELSE any_value(e.follow_pct) END AS follow_pct,
+       (max_by(t.close, t.ts) / nullif(max(t.close) FILTER (t.n = 7), 0) - 1) * 100 AS hold_pct
+FROM trends t LEFT JOIN earned e ON e.symbol = t.symbol AND e.interval = t.interval
+GROUP BY t.symbol, t.interval HAVING count(*) >= 7
+"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from candlewick.plans import bar_jobs, coin_jobs, request_jobs, tick_jobs
+from candlewick.plans import bar_jobs, coin_jobs, request_jobs, series_jobs, tick_jobs
 from conftest import scale_dir
 from helpers import assert_same_rows, duck, spark_pdf
 
@@ -34,6 +34,8 @@ CASES = {
     "quote_24h": (tick_jobs.quote_24h_job, tick_jobs.QUOTE_24H_SQL),
     "intraday_session_stats": (tick_jobs.intraday_session_stats_job, tick_jobs.INTRADAY_SESSION_STATS_SQL),
     "volatility_regime": (bar_jobs.volatility_regime_job, bar_jobs.VOLATILITY_REGIME_SQL),
+    "bar_coverage": (bar_jobs.bar_coverage_job, bar_jobs.BAR_COVERAGE_SQL),
+    "advice_backtest": (series_jobs.advice_backtest_job, series_jobs.ADVICE_BACKTEST_SQL),
     "ingest_quarantine": (coin_jobs.ingest_quarantine_job, coin_jobs.INGEST_QUARANTINE_SQL),
     "quote_ingest": (coin_jobs.quote_ingest_job, coin_jobs.QUOTE_INGEST_SQL),
 }
