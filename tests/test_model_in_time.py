@@ -52,7 +52,8 @@ def test_later_bars_never_change_the_fit(spark, monkeypatch):
     for prices in (bars, bars.withColumn("close", F.when(later, F.col("close") * (1 + F.rand(1))).otherwise(F.col("close")))):
         model_jobs.signal_backtest(prices, **TREES).collect()
     assert_same_rows(fits[0][0], fits[1][0])
-    assert fits[0][1].toDebugString == fits[1][1].toDebugString
+    trees = [fitted.toDebugString.split("\n", 1)[1] for _, fitted in fits]
+    assert trees[0] == trees[1]
 
 
 def test_hit_rate_is_a_plain_recount(spark, monkeypatch):
