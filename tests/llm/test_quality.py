@@ -6,7 +6,11 @@ import random
 import re
 from collections import Counter
 
-from candlewick.llm.quality import quality_rules
+import numpy as np
+import pandas as pd
+import pytest
+
+from candlewick.llm.quality import ABOVE, ALIKE, SHARED, quality_rules, rate_limits
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,7 +48,27 @@ def test_limits_follow_the_source(spark):
     rows = [(k, text(" | "), "en", "tables") for k in range(250)] + [(1000 + k, text(" "), "en", "prose") for k in range(250)] + [(5000, text(" | "), "en", "prose")]
     found = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert [k for k, r in found.items() if not r.kept] == [5000]
-    assert found[5000].failed == ["symbols"]
+    assert found[5000].failed == ["marks"]
+
+
+def test_limits_come_from_quantiles(spark):
+    """Sketches against exact quantiles, over groups of all sizes."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for lang in ("en", "fr", None):
+        for source, n in (("a", 400), ("b", 30), (None, 3)):
+            size = rng.integers(50, 900, n)
+            rows += [(lang, source, int(w), int(w * rng.normal(0.2, 0.03)), int(w * rng.normal(6, 0.3)), 0) for w in size]
+    names = ["lang", "source", "n_words", "n_marks", "word_chars", "n_repeat_words"]
+    found = {(r.lang, r.source, r.rate): r.most for r in rate_limits(spark.createDataFrame(rows, names)).collect()}
+    table = pd.DataFrame(rows, columns=names).fillna("-")
+    exact = lambda x: np.quantile(x, [0.1, 0.5], method="inverted_cdf")
+    for (lang, source), own in table.groupby(["lang", "source"]):
+        for rate, count in (("marks", "n_marks"), ("word length", "word_chars")):
+            usual = table[table.lang == lang]
+            low, mid = (len(own) * exact(own[count] / own.n_words) + SHARED * exact(usual[count] / usual.n_words)) / (len(own) + SHARED)
+            most = found[None if lang == "-" else lang, None if source == "-" else source, rate]
+            assert most == pytest.approx(mid + ABOVE * max(mid - low, ALIKE), rel=0.03)
 
 
 def test_junk_does_not_raise_its_own_limit(spark):
