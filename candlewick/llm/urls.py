@@ -1,9 +1,9 @@
 """URL filters by pattern rules.
 
 A rule reads ``host/path``: it fits the host and its subdomains if the path
-starts as the rule's does, and ``*`` stands for any characters. Every rule is
-indexed by the literal token that is rarest in the table at hand. The tokens
-of a URL fetch the rules that may fit, and only those run their expressions.
+starts as the rule's does. ``*`` stands for any characters and ``^`` for the end
+of a path part. Every rule is indexed by the literal token that is
+rarest in the table at hand. The tokens of a URL fetch the rules that may fit, and only those run their expressions.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 #: Verdicts on any site, where no rule of the caller fits: pages that hold forms, lists or files but no prose.
 GENERAL_RULES = {
-    "*/login": "block", "*/signin": "block", "*/register/": "block", "*/cart": "block", "*/checkout": "block",
-    "*/search/": "block", "*/tag/": "block", "*/wp-admin/": "block", "*/cgi-bin/": "block",
-    "*/*.exe": "block", "*/*.zip": "block", "*/*.jpg": "block", "*/*.png": "block", "*/*.mp4": "block",
+    "*/login^": "block", "*/signin^": "block", "*/register^": "block", "*/cart^": "block", "*/checkout^": "block",
+    "*/search^": "block", "*/tag/": "block", "*/wp-admin^": "block", "*/cgi-bin/": "block",
+    "*/*.exe^": "block", "*/*.zip^": "block", "*/*.jpg^": "block", "*/*.png^": "block", "*/*.mp4^": "block",
 }
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
 _URL = re.compile(r"://([^/?#]*)([^?#]*)")
@@ -41,7 +41,7 @@ class Rule:
         """Matches from the start of a host with its path."""
         host, _, path = self.text.partition("/")
         site = "[^/]*" if host == "*" else r"(?:[^/]*\.)?" + re.escape(host).replace(r"\*", "[^/]*")
-        return re.compile(site + "/" + re.escape(path).replace(r"\*", ".*"), re.DOTALL)
+        return re.compile(site + "/" + re.escape(path).replace(r"\*", ".*").replace(r"\^", "(?![^/])"), re.DOTALL)
 
     @cached_property
     def tokens(self) -> list[str]:

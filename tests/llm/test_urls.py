@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from candlewick.llm.urls import filter_urls
+from candlewick.llm.urls import GENERAL_RULES, Rule, filter_urls
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -33,7 +33,17 @@ def test_every_rule(spark):
     assert found == {k: plain(u) for k, u in enumerate(urls)}
 
 
+def test_every_rule_has_a_token():
+    assert all(Rule(*r).tokens for r in (RULES | GENERAL_RULES).items())
+
+
 def test_general_rules(spark):
-    df = spark.createDataFrame([(1, "http://a.example/login?x"), (2, "http://a.example/files/tool.exe"), (3, "http://a.org/login")], "page_id long, url string")
-    assert [(r.verdict, r.pattern) for r in filter_urls(df, RULES).orderBy("page_id").collect()] == [("block", "*/login"), ("block", "*/*.exe"), ("allow", None)]
+    urls = {
+        "http://a.example/login?x": "*/login^", "http://a.example/cart/3": "*/cart^", "http://a.example/files/tool.exe": "*/*.exe^", "http://a.org/login": None,
+        "http://a.example/cartoons/1": None, "http://a.example/login-history-of-unix": None, "http://a.example/blog/v1.exercises": None, "http://a.example/b/cart": None,
+    }
+    df = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
+    found = filter_urls(df, RULES).orderBy("page_id").collect()
+    assert [r.pattern for r in found] == list(urls.values())
+    assert [r.verdict for r in found] == ["block" if p else "allow" for p in urls.values()]
     assert filter_urls(df.limit(0), RULES).collect() == []
