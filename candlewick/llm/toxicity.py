@@ -101,13 +101,15 @@ GRAMMAR = reduce(compose, [INSULTS, THREATS, TARGETS, _fading(NEGATION, 3, 0.3),
 
 def clause_weight(tagged: list[tuple[str, float]]) -> float:
     """Weight of the grammar's best path through tagged words."""
-    best = {GRAMMAR.start: 0.0}
+    best, still = {GRAMMAR.start: 0.0}, False
     for tag, weight in tagged:
+        if still and tag == OTHER:
+            continue  # a long row of other words changes nothing after its first ones
         then: dict = {}
         for state, total in best.items():
             for to, factor in GRAMMAR.arcs[state][tag]:
                 then[to] = max(then.get(to, 0.0), total + weight * factor)
-        best = then
+        best, still = then, tag == OTHER and then == best
     return max(total for state, total in best.items() if state in GRAMMAR.ends)
 
 
@@ -133,9 +135,11 @@ class Matcher:
             start = end - length + 1
             if (not start or not lower[start - 1].isalpha()) and (tag == INSULT or not lower[end + 1 : end + 2].isalpha()):
                 found[start] = max(found.get(start, (0, 0.0, "")), (length, weight, tag))
-        out, starts = [], sorted(found)
-        while starts:
-            left = max(lower.rfind(c, 0, starts[0]) for c in ".!?;:\n") + 1
+        out, right = [], 0
+        for start in sorted(found):
+            if start < right:
+                continue
+            left = max(right, *(lower.rfind(c, right, start) + 1 for c in ".!?;:\n"))
             right = _CLAUSE.match(lower, left).end()
             tagged = []
             for word in _WORD.finditer(lower, left, right):
@@ -143,7 +147,6 @@ class Matcher:
                 tagged.append((known[2], known[1]) if known else (_TAG.get(word[0], OTHER), 0.0))
             if (weight := clause_weight(tagged)) > 0:
                 out.append((left, right, weight))
-            starts = [s for s in starts if s >= right]
         return out
 
 
@@ -201,7 +204,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     texts = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
     total = texts.count()
     if total > rows:
-        texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (rows << 20) // total)
+        texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < (rows << 40) // total)
     texts = materialize(texts)
     stems = learn_stems(texts)
 
@@ -229,7 +232,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
     Returns one row per input row: ``id_col``, ``score``, ``predicted`` (1
     from a score of 0.5) and ``clauses`` (start, end and weight of each
     matched clause, as characters of the text). A null or empty text has no
-    clauses and the lowest score. Repeated rows score alike. An empty table
+    clauses and the lowest score. Whole texts are read, in a time that grows
+    with their length. Repeated rows score alike. An empty table
     gives an empty result; other columns are ignored."""
     clause = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("weight", pa.float64())])
 

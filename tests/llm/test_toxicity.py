@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from candlewick.llm.toxicity import KNOWN, Matcher, drop_toxic, fit_toxicity, score_toxicity
 
@@ -23,6 +24,13 @@ def test_grammar():
     assert Matcher({}).clauses("Fine. You idiot")[0][:2] == (5, 15)
 
 
+def test_long_texts_take_linear_time():
+    began = time.monotonic()
+    assert len(Matcher({}).clauses("You idiot. " * 200_000)) == 200_000
+    assert len(Matcher({}).clauses("idiot " + "word " * 1_000_000)) == 1
+    assert time.monotonic() - began < 60
+
+
 def rows(number, seed):
     rng = random.Random(seed)
     out = []
