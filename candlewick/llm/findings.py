@@ -12,6 +12,8 @@ import string
 
 HEX, ALNUM = "0123456789abcdef", string.ascii_letters + string.digits
 BASE64 = ALNUM + "+/"
+#: Beginnings, middles and ends of long words in several languages.
+LONG = "schaft keit heit lich tion ment ness ing ung ent ach str ueber ver ant inter ology graph dis con pro able eur aux cion dad mente".split()
 SYLLABLES = "ba be bi co cu da de di er en es fa fo ga ge in is ka la le li lo ma me mi na ne no on or pa pe ra re ri ro sa se si so ta te ti to un ver vi za".split()
 
 
@@ -32,6 +34,7 @@ def _secret(r: random.Random) -> str:
         [
             lambda: _text(r, HEX, 16, 64),
             lambda: _text(r, ALNUM, 16, 64),
+            lambda: _text(r, string.ascii_letters, 16, 40),
             lambda: _text(r, BASE64, 20, 86) + r.choice(["", "=", "=="]),
             lambda: "ghp_" + _text(r, ALNUM, 36, 36),
             lambda: "sk_live_" + _text(r, ALNUM, 24, 24),
@@ -54,6 +57,9 @@ def _harmless(r: random.Random) -> str:
             lambda: f"{words(1, 2, '.')}.{_number(r, 2)}-mail{r.randint(0, 9)}.example.com",
             lambda: f"{_word(r).upper()}-{_number(r, 4)}-{_word(r).upper()}-{_number(r, 6)}",
             lambda: words(4, 9, "") + str(r.randint(0, 9)),
+            lambda: r.choice([str, str.capitalize, str.upper])("".join(r.choices(LONG + SYLLABLES, k=r.randint(5, 12)))),
+            lambda: words(4, 9, r.choice("-_./")),
+            lambda: words(3, 6, " ").title().replace(" ", ""),
             lambda: _word(r) + "=" * r.randint(12, 40) + str(r.randint(0, 9)),
         ]
     )()

@@ -27,9 +27,10 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ASSIGNED = ("passw", "secret", "token", "key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A string that may be a secret; it also needs a letter and a digit.
-_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+#: A string that may be a secret has so many characters and a letter.
+LEAST = 16
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % LEAST)
+_LETTER = re.compile(r"[A-Za-z]")
 
 #: Characters of context before and after a candidate that the network reads.
 BEFORE, AFTER = 24, 8
@@ -37,15 +38,17 @@ BEFORE, AFTER = 24, 8
 FINDINGS = 6_000
 RECALL = 0.98
 WIDTH, FILTERS = 5, 24
+#: Characters that the network reads at once.
+PIECE = 1 << 15
 _CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "+/", "=", "_-", ".", ":", "\"'`", " \t", "\n\r"]
 _CLASS = {c: k + 1 for k, letters in enumerate(_CLASSES) for c in letters}
 _SIZE = len(_CLASSES) + 2
 
 
-def _planes(findings: list[tuple[str, str, str]], room: int) -> tuple[np.ndarray, np.ndarray]:
-    """One-hot character classes (inside and outside the candidate apart) and
-    the candidate's places, for candidates of at most ``room`` characters."""
-    codes = np.zeros((len(findings), BEFORE + room + AFTER), np.int64)
+def _codes(findings: list[tuple[str, str, str]], room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Character classes (inside and outside the candidate apart) and the
+    candidate's places, for candidates of at most ``room`` characters."""
+    codes = np.zeros((len(findings), BEFORE + room + AFTER), np.uint8)
     inside = np.zeros(codes.shape, bool)
     for row, (before, value, after) in enumerate(findings):
         before, after = before[-BEFORE:], after[:AFTER]
@@ -53,8 +56,7 @@ def _planes(findings: list[tuple[str, str, str]], room: int) -> tuple[np.ndarray
         at = BEFORE - len(before)
         codes[row, at : at + len(text)] = [_CLASS.get(c, _SIZE - 1) for c in text]
         inside[row, BEFORE : BEFORE + len(value)] = True
-    planes = np.eye(2 * _SIZE, dtype=np.float32)[codes + _SIZE * inside]
-    return planes, inside
+    return codes + np.uint8(_SIZE) * inside, inside
 
 
 @dataclass(frozen=True)
@@ -68,28 +70,46 @@ class Network:
     scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 0.5
 
-    def pooled(self, planes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pooled filters with the places they come from and the windows read."""
-        windows = np.lib.stride_tricks.sliding_window_view(planes, WIDTH, axis=1)
+    def filtered(self, codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Filters of every window, whether its middle lies in the candidate, and the windows."""
+        windows = np.lib.stride_tricks.sliding_window_view(np.eye(2 * _SIZE, dtype=np.float32)[codes], WIDTH, axis=1)
         rows, places = windows.shape[:2]
         windows = windows.reshape(rows, places, -1)
-        filters = np.maximum(windows @ self.kernel + self.bias, 0)
-        mid = inside[:, WIDTH // 2 : WIDTH // 2 + places]
+        return np.maximum(windows @ self.kernel + self.bias, 0), inside[:, WIDTH // 2 : WIDTH // 2 + places], windows
+
+    def pooled(self, codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pooled filters with the places they come from and the windows read."""
+        filters, mid, windows = self.filtered(codes, inside)
+        rows = len(filters)
         own = np.where(mid[..., None], filters, -1).argmax(axis=1)
         other = np.where(mid[..., None], -1, filters).argmax(axis=1)
         mean = (filters * mid[..., None]).sum(axis=1) / np.maximum(mid.sum(axis=1), 1)[:, None]
         at = np.arange(rows)[:, None], np.arange(FILTERS)[None]
         return np.concatenate([filters[at[0], own, at[1]], filters[at[0], other, at[1]], mean, np.ones((rows, 1), np.float32)], axis=1), np.stack([own, other]), windows
 
+    def pooled_in_pieces(self, finding: tuple[str, str, str]) -> np.ndarray:
+        """Pooled filters of a candidate of any length, in bounded memory."""
+        codes, inside = _codes([finding], len(finding[1]))
+        own, other, total = np.full(FILTERS, -1.0), np.full(FILTERS, -1.0), np.zeros(FILTERS)
+        for at in range(0, codes.shape[1] - WIDTH + 1, PIECE):
+            part = slice(at, at + PIECE + WIDTH - 1)
+            filters, mid, _ = self.filtered(codes[:, part], inside[:, part])
+            own = np.maximum(own, np.where(mid[..., None], filters, -1).max(axis=(0, 1)))
+            other = np.maximum(other, np.where(mid[..., None], -1, filters).max(axis=(0, 1)))
+            total += filters[mid].sum(axis=0)
+        return np.concatenate([own, other, total / len(finding[1]), [1.0]])
+
     def logits(self, findings: list[tuple[str, str, str]]) -> np.ndarray:
         """Outputs before calibration. Candidates of like length are padded together."""
         out = np.empty(len(findings))
         rooms = np.array([max(32, 1 << (len(v) - 1).bit_length()) for _, v, _ in findings], np.int64)
         for room in np.unique(rooms):
-            rows, step = np.flatnonzero(rooms == room), max(1, (1 << 15) // int(room))
-            for k in range(0, len(rows), step):
-                part = rows[k : k + step]
-                out[part] = self.pooled(*_planes([findings[i] for i in part], int(room)))[0] @ self.out
+            rows = np.flatnonzero(rooms == room)
+            if room > PIECE:
+                out[rows] = [self.pooled_in_pieces(findings[i]) @ self.out for i in rows]
+                continue
+            for part in np.split(rows, range(PIECE // int(room), len(rows), PIECE // int(room))):
+                out[part] = self.pooled(*_codes([findings[i] for i in part], int(room)))[0] @ self.out
         return out
 
     def secrets(self, findings: list[tuple[str, str, str]]) -> np.ndarray:
@@ -114,8 +134,8 @@ def train_network(findings: list[tuple[str, str, str, int]], recall: float = REC
         for part in rng.permutation(len(parts)):
             rows = parts[part]
             network = Network(*weights)
-            planes, inside = _planes([texts[i] for i in rows], max(len(texts[i][1]) for i in rows))
-            pooled, at, windows = network.pooled(planes, inside)
+            codes, inside = _codes([texts[i] for i in rows], max(len(texts[i][1]) for i in rows))
+            pooled, at, windows = network.pooled(codes, inside)
             error = (_chance(pooled @ weights[2]) - labels[rows]) / len(rows)
             back = error[:, None] * weights[2][None]
             places, each, column = windows.shape[1], np.arange(len(rows))[:, None], np.arange(FILTERS)[None]
@@ -153,16 +173,28 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return out + [(run.start() + m.start(), run.start() + m.end(), 2) for run in _RUN.finditer(text) for m in _HEX.finditer(run[0])]
 
 
+def candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of every string that may be a secret, without what ``spans`` cover."""
+    spans, k, done = sorted(spans), 0, 0
+    for run in _RUN.finditer(text):
+        at, end = max(run.start(), done), run.end()
+        while k < len(spans) and spans[k][0] < end:
+            if spans[k][0] - at >= LEAST and _LETTER.search(text, at, spans[k][0]):
+                yield at, spans[k][0]
+            done = max(done, spans[k][1])
+            at, k = max(at, done), k + 1
+        if end - at >= LEAST and _LETTER.search(text, at, end):
+            yield at, end
+
+
 def text_spans(texts: list[str], network: Network) -> list[list[tuple[int, int, int]]]:
-    """All spans of each text, sorted. Candidates that touch a pattern's span are left to it."""
+    """All spans of each text, sorted. The network judges what the patterns leave."""
     spans = [fixed_spans(t) for t in texts]
     places, findings = [], []
     for row, text in enumerate(texts):
-        for run in _RUN.finditer(text):
-            a, b = run.span()
-            if _MIXED.search(run[0]) and not any(start < b and a < end for start, end, _ in spans[row]):
-                places.append((row, a, b))
-                findings.append((text[max(0, a - BEFORE) : a], run[0], text[b : b + AFTER]))
+        for a, b in candidates(text, spans[row]):
+            places.append((row, a, b))
+            findings.append((text[max(0, a - BEFORE) : a], text[a:b], text[b : b + AFTER]))
     if findings:
         for (row, a, b), secret in zip(places, network.secrets(findings), strict=True):
             if secret:
@@ -181,8 +213,10 @@ def scan_secrets(documents: DataFrame, network: Network | None = None, id_col: s
     ``n_hex``, ``base_sha256`` (of the patterns' spans as listed in
     ``spans``) and ``spans``: ``kind:start:end`` of all spans in order, joined
     by commas; places count characters and the end is not included. A null
-    text is empty and an empty one has no spans. Repeated rows are scanned
-    alike. An empty table gives an empty result; other columns are ignored.
+    text is empty and an empty one has no spans. Whole texts are searched, in
+    a time that grows with their length. Outside the fixed patterns, strings
+    of under 16 characters or without a letter are not judged. Repeated rows
+    are scanned alike. An empty table gives an empty result; other columns are ignored.
     """
     network = network or train_network(labelled_findings(FINDINGS))
 
