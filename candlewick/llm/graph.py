@@ -16,10 +16,23 @@ from pyspark.sql import functions as F
 from candlewick.plans.storage import materialize
 
 
-def _with_smallest(pairs: DataFrame) -> DataFrame:
-    """(u, v, m): m is the smallest id among u and its partners."""
-    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return pairs.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
+#: A node is crowded with more partners than this and than one in CROWDS of all
+#: pairs, so there are about as many crowded nodes as CROWDS at most.
+CROWDED, CROWDS = 1_000, 50_000
+
+
+def _with_smallest(pairs: DataFrame, total: int) -> DataFrame:
+    """(u, v, m): m is the smallest id among u and its partners.
+
+    Pairs of crowded nodes learn it by broadcast and are dealt out by their
+    other end, so no task holds all partners of a node. ``total`` is the number
+    of pairs, about."""
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    crowded = smallest.filter(F.col("n") > max(CROWDED, total // CROWDS)).select("u", F.col("m").alias("known"))
+    told = pairs.join(F.broadcast(crowded), "u", "left")
+    told = told.withColumns({"key": F.when(F.col("known").isNull(), F.col("u")).otherwise(F.xxhash64("v")), "kind": F.when(F.col("known").isNull(), 0).otherwise(1)})
+    others = smallest.select(F.col("u").alias("key"), F.lit(0).alias("kind"), "m")
+    return told.join(others, ["key", "kind"], "left").select("u", "v", F.least("u", F.coalesce("known", "m")).alias("m"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -42,8 +55,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     pairs = materialize(pairs.distinct())
     while not _is_star_forest(pairs):
         both = pairs.unionAll(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = _with_smallest(large)
+        total = 2 * pairs.count()
+        large = _with_smallest(both, total).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _with_smallest(large, total)
         # A row whose partner is the smallest keeps that link; any other
         # partner is handed on to the smallest.
         pairs = materialize(

@@ -4,7 +4,7 @@ Each hash table turns a vector by fast Hadamard rotations with random signs;
 the largest coordinate and its sign name the bucket. Vectors are also entered
 in the next most likely buckets (multiprobe), and every pair that shares a
 bucket is verified by its cosine in double precision. A verified pair is
-counted only in the smallest bucket key it shares, so link counts are exact
+counted only in the smallest bucket that both are in, so link counts are exact
 without writing out pairs: tasks return one count per vector and bucket, and
 links that keep the bucket's components together.
 """
@@ -23,7 +23,8 @@ from candlewick.llm.arrow_groups import by_group, in_tiles, list_values, whole_g
 from candlewick.llm.graph import block_components, connected_components
 from candlewick.plans.storage import materialize
 
-TABLES = 8
+#: Hash tables by the number of vertices in a bucket key: longer keys part more near pairs.
+TABLES = {1: 8, 2: 8, 3: 8, 4: 12}
 PROBES = 2
 #: Vectors of one bucket that a task compares at once; larger buckets are split into tiles.
 BLOCK = 1024
@@ -43,11 +44,11 @@ def _rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return x
 
 
-def bucket_keys(unit: np.ndarray, parts: int, tables: int = TABLES, probes: int = PROBES, seed: int = 7) -> np.ndarray:
+def bucket_keys(unit: np.ndarray, parts: int, probes: int = PROBES, seed: int = 7) -> np.ndarray:
     """Bucket keys ``(rows, tables, 1 + probes)`` of unit vectors, the vector's
     own bucket first. A bucket joins ``parts`` polytope vertices; a probe
     replaces the least certain of them by the runner-up."""
-    rows, dims = unit.shape
+    (rows, dims), tables = unit.shape, TABLES[parts]
     width = 1 << max(1, (dims - 1).bit_length())
     padded = np.zeros((rows, width))
     padded[:, :dims] = unit
@@ -111,13 +112,12 @@ def _entries(parts: int):
 
 
 def _counted(i: np.ndarray, j: np.ndarray, keys: np.ndarray, bucket: int) -> np.ndarray:
-    """Whether ``bucket`` is the smallest key a pair shares with one's own
-    bucket among the two."""
+    """Whether ``bucket`` is the smallest one that both of a pair are in."""
     best = np.full(len(i), np.iinfo(np.int64).max)
-    for a, b in ((i, j), (j, i)):
-        for t in range(keys.shape[1]):
-            own = keys[a, t, 0]
-            shared = (keys[b, t] == own[:, None]).any(axis=1)
+    for t in range(keys.shape[1]):
+        other = keys[j, t]
+        for own in keys[i, t].T:
+            shared = (other == own[:, None]).any(axis=1)
             best = np.where(shared, np.minimum(best, own), best)
     return best == bucket
 
@@ -131,7 +131,7 @@ def _links(threshold: float):
             sizes = np.diff(offsets)
             node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
             bucket, side = table.column("bucket").to_numpy(), table.column("side").to_numpy()
-            keys = list_values(table.column("keys"))[0].reshape(len(node), TABLES, 1 + PROBES)
+            keys = list_values(table.column("keys"))[0].reshape(len(node), -1, 1 + PROBES)
             out = []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 if b - a < 2:
@@ -163,8 +163,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Returns one row per input row: ``id_col``, ``n_links`` (other rows linked
     directly), ``component_id`` (smallest id reachable by links, itself
     included) and ``kept`` (the row with that id). Every link returned is
-    verified; pairs at the threshold itself are found with a probability
-    above 0.99, closer ones with more.
+    verified; of the links at the threshold itself more than 99 in a hundred
+    are found and counted, whatever the table's size, and of closer ones more.
 
     Equal vectors are compared once and counted as often as they occur. A
     vector that is null, empty, zero or holds null or non-finite parts links
@@ -175,10 +175,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))) & F.exists("vector", lambda v: v != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
-    classes = rows.filter("vector is not null and id is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    member = materialize(
-        rows.join(classes, "vector", "left").select("id", F.coalesce("first", "id").alias("node"), F.coalesce("copies", F.lit(1)).alias("copies"), F.col("first").isNotNull().alias("usable"))
-    )
+    used = "vector is not null and id is not null"
+    # Written first, so that the join below can split a vector with many copies over tasks.
+    classes = materialize(rows.filter(used).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    placed = rows.filter(used).join(classes, "vector").select("id", F.col("first").alias("node"), "copies", F.lit(True).alias("usable"))
+    alone = rows.filter(f"not ({used})").select("id", F.col("id").alias("node"), F.lit(1).cast("long").alias("copies"), F.lit(False).alias("usable"))
+    member = materialize(placed.unionAll(alone))
     total = member.count()
     # Vertices joined in a bucket key follow the table's size, so that a bucket holds few unrelated vectors.
     parts = max(1, min(4, round(math.log(max(total, 2) / 8, 128))))

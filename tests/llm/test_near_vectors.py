@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from candlewick.llm.near_vectors import near_vectors
+from candlewick.llm.near_vectors import TABLES, bucket_keys, near_vectors
 
 SCHEMA = T.StructType(
     [T.StructField("vec_id", T.LongType()), T.StructField("embedding", T.ArrayType(T.FloatType())), T.StructField("links", T.StringType())]
@@ -58,6 +58,18 @@ def test_crowded_bucket_is_split(spark, monkeypatch):
     assert all(found[k][0] <= expected[k][0] for k in found)
 
 
+@pytest.mark.parametrize("parts", TABLES)
+def test_recall_at_the_threshold(parts):
+    """Of pairs with a cosine of 0.95, more than 99 in a hundred share a bucket, however long its key is."""
+    rng = np.random.default_rng(parts)
+    x, y = rng.normal(size=(2, 20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + np.sqrt(1 - 0.95**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    a, b = bucket_keys(x, parts), bucket_keys(y, parts)
+    assert (a[:, :, :, None] == b[:, :, None]).any(axis=(1, 2, 3)).mean() > 0.99
+
+
 @pytest.mark.parametrize("n", [0, 1])
 def test_tiny_tables(spark, n):
     rows = near_vectors(spark.createDataFrame([(5, [1.0, 0.0], None)][:n], SCHEMA)).collect()
