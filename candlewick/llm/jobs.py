@@ -12,7 +12,7 @@ from candlewick.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
 from candlewick.llm.centroids import centroid_clusters
 from candlewick.llm.chats import format_chats
 from candlewick.llm.licenses import scan_licenses
-from candlewick.llm.mixing import mix_sources
+from candlewick.llm.mixing import by_length, mix_sources
 from candlewick.llm.near_vectors import near_vectors
 from candlewick.llm.ngram_join import ngram_join
 from candlewick.llm.pseudonyms import pseudonymize
@@ -55,7 +55,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = landed(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = landed(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(documents, fit_toxicity(documents.join(labels, "doc_id")))
+    scored = score_toxicity(documents, fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "clauses")
 
 
@@ -75,8 +75,8 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mix of all documents with sources weighing 1, 2, 3 in turn."""
-    return mix_sources(landed(spark, data_dir, "documents"), weights=(1, 2, 3))
+    """A mix of all documents with sources weighing 1, 2, 3 in turn, of whole texts rather than fragments."""
+    return mix_sources(landed(spark, data_dir, "documents"), weights=(1, 2, 3), preference=by_length(F.col("text")))
 
 
 def pseudonyms_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.byte_bpe import encode_texts
 from candlewick.llm.jobs import landed, vocabulary
-from candlewick.llm.mixing import mix_sources
+from candlewick.llm.mixing import by_length, mix_sources
 from candlewick.llm.ngram_join import ngram_join
 from candlewick.llm.secrets import mask_secrets
 from candlewick.llm.toxicity import drop_toxic, fit_toxicity
@@ -23,9 +23,10 @@ from candlewick.plans.storage import output_path, save_and_reload
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model of the folder's labels does not find toxic."""
+    """Documents that a model of the folder's labels does not find toxic. Null
+    and empty texts stay, and repeated rows are judged alike."""
     labels = landed(spark, data_dir, "labels").select("doc_id", "toxic")
-    return drop_toxic(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    return drop_toxic(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,19 +38,20 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with their secrets masked."""
+    """All documents, with their secrets masked. Null texts stay null."""
     return mask_secrets(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it. Documents that share an id are taken equally often."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long")))).select(*docs.columns)
+    mix = mix_sources(docs, preference=by_length(F.col("text"))).filter("copies > 0")
+    copies = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").cast("int").alias("copies"))
+    taken = docs.select(F.struct(*docs.columns).alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; none for a null or empty text."""
     return encode_texts(docs, vocabulary())
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from candlewick.llm.mixing import mix_sources
+from candlewick.llm.mixing import by_length, mix_sources
 
 SCHEMA = "doc_id long, text string, source string, size string, name string"
 
@@ -34,10 +35,11 @@ def invented(seed, sources=9):
     return [(i, t, s, None, None) for i, t, s in rows] + [(10**6, None, "a", None, None), (10**6 + 1, "", None, None, None)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_targets_and_taken_words(spark, seed):
+@pytest.mark.parametrize("seed, preference", [(1, None), (2, None), (2, "length")])
+def test_targets_and_taken_words(spark, seed, preference):
     rows = invented(seed)
-    found = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    preference = preference and by_length(F.col("text"))
+    found = mix_sources(spark.createDataFrame(rows, SCHEMA), preference=preference).collect()
     source = {r[0]: r[2] for r in rows}
     sizes, taken, longest = {}, {}, {}
     for r in found:
@@ -53,13 +55,11 @@ def test_targets_and_taken_words(spark, seed):
         assert r.target == pytest.approx(expected[source[r.doc_id]])
     for s, target in expected.items():
         assert abs(taken[s] - target) <= longest[s]
-    again = mix_sources(spark.createDataFrame(rows[::-1], SCHEMA).repartition(5)).collect()
+    again = mix_sources(spark.createDataFrame(rows[::-1], SCHEMA).repartition(5), preference=preference).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, found))
 
 
 def test_preferred_documents_are_drawn_more_often(spark):
-    from pyspark.sql import functions as F
-
     rows = [(k, "a b c", "x" if k < 2000 else "y", None, None) for k in range(4000)]
     found = mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(1, 3), preference=F.when(F.col("doc_id") % 2 == 0, 3).otherwise(1)).collect()
     copies = [sum(r.copies for r in found if r.doc_id < 2000 and r.doc_id % 2 == odd) for odd in (0, 1)]
