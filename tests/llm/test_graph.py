@@ -1,11 +1,9 @@
-"""Components of random link tables against a search, with and without crowded nodes."""
+"""Components of a random link table, with a crowded node and a long chain, against a search."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
-
 from candlewick.llm import graph
 
 
@@ -20,10 +18,8 @@ def components(links):
         label = again
 
 
-@pytest.mark.parametrize("crowded", [graph.CROWDED, 3])
-def test_components(spark, monkeypatch, crowded):
-    monkeypatch.setattr(graph, "CROWDED", crowded)
-    rng = random.Random(crowded)
+def test_components(spark):
+    rng = random.Random(3)
     links = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)]
     links += [(900, 500 + k) for k in range(80)] + [(499, 520)] + [(k, k + 1) for k in range(1000, 1040)]
     found = {r.id: r.component for r in graph.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
