@@ -39,9 +39,9 @@ def splitter() -> Callable[[str], list[str]]:
 #: Longest piece in bytes that is merged in a matrix; longer ones, such as a page without spaces, are merged by a heap.
 LONGEST = 1024
 #: Cells of one matrix.
-CELLS = 1 << 19
+CELLS = 1 << 18
 #: Characters of text encoded at once, and pieces that a task remembers.
-SLICE, REMEMBERED = 1 << 22, 400_000
+SLICE, REMEMBERED = 1 << 20, 200_000
 _NONE = np.int64(1) << 40
 
 
