@@ -1,7 +1,8 @@
 """Keep the latest usable quote per coin current as quote payloads land.
 
 Payloads are classified as they arrive; rejected ones go to a quarantine
-table (file sink, exactly once) and never touch the quotes. Usable ones feed a
+table (file sink, exactly once) and never touch the quotes. A payload that lands
+again is not set aside again: its id is remembered for 30 days of fetch times. Usable ones feed a
 streaming aggregation holding, per coin, the quote with the latest
 ``fetched_at`` (ties to the larger payload_id). Its complete result, one row
 per coin, replaces the latest-quotes table on every micro-batch, so replays and
@@ -19,6 +20,7 @@ from candlewick.sources import payloads as pl
 from candlewick.sources.tables import QUOTE_PAYLOADS
 
 DEFAULT_TRIGGER = {"processingTime": "300 seconds"}
+REMEMBERED = "30 days"
 LATEST_COLUMNS = ("coin", "payload_id", "fetched_at", *pl.QUOTE_FIELDS)
 
 
@@ -52,7 +54,9 @@ def start_stream_quotes(
         F.lit("quote").alias("kind"), "payload_id", "coin", "fetched_at", "reason"
     )
     q1 = (
-        rejected.writeStream.format("parquet")
+        rejected.withWatermark("fetched_at", REMEMBERED)
+        .dropDuplicatesWithinWatermark(["payload_id"])
+        .writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append")
         .trigger(**trigger)

@@ -4,6 +4,7 @@ micro-batches, and a restart from the checkpoint changes nothing."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -71,6 +72,14 @@ def test_stream_quotes_equals_batch_across_restart(spark, data_dir):
     exp = spark_pdf(batch.select(*squotes.LATEST_COLUMNS))
     assert_same_rows(got, exp)
 
+    # Half of the payloads land once more.
+    for f in files[:2]:
+        shutil.copy(f, os.path.join(src, "again-" + os.path.basename(f)))
+    drain(squotes.start_stream_quotes(squotes.read_quote_stream(spark, src, max_files=1), f"{out}/latest", f"{out}/quarantine", f"{out}/cp", DRAIN))
+    aside = spark.read.parquet(f"{out}/quarantine").select("payload_id", "reason")
+    landed = pl.parse_quotes(pl.distinct_landings(spark.read.schema(QUOTE_PAYLOADS).parquet(table_path(data_dir, "quote_payloads"))))
+    assert_same_rows(spark_pdf(aside), spark_pdf(landed.filter("reason is not null").select("payload_id", "reason")))
+
 
 def batch_bar_rule(spark, data_dir):
     t = spark.read.schema(TICKS).parquet(table_path(data_dir, "ticks")).toPandas()
