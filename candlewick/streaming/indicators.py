@@ -7,8 +7,9 @@ null runs. Each micro-batch's new bars of a series are sorted, bars at or
 before the last one seen are ignored, and the indicators of the new bars are
 computed from the state plus those bars with the batch definitions: plain
 14-bar RSI with the 1e-9 epsilon, 7- and 30-bar means, 14-bar sample
-deviation, 20-bar Bollinger bands, and EMAs seeded at the first bar. No label
-is produced, as it needs the next bar.
+deviation, 20-bar Bollinger bands, and EMAs seeded at the first bar. The
+indicator table has no label, as that needs the next bar; ``labelled_stream``
+holds each bar until that one arrives.
 
 The written table also holds the running averages of price, so that
 ``preview_indicators`` can extend it over hours that are still open without
@@ -53,6 +54,9 @@ STATE_SCHEMA = T.StructType(
         T.StructField("k_macd", T.LongType()),
     ]
 )
+# A bar as the model needs it: its indicators, its volume and, once the next bar is known, its label.
+LABELLED_SCHEMA = T.StructType(OUTPUT_SCHEMA.fields + [T.StructField("volume", T.DoubleType()), T.StructField("target", T.IntegerType())])
+HOLDING_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("held", T.ArrayType(T.DoubleType()))])
 
 
 def _extender(history: int = HISTORY):
@@ -157,6 +161,56 @@ def extend_indicators_fn(history: int = HISTORY):
     return step
 
 
+def label_fn(history: int = HISTORY):
+    """The per-series state function that also gives labels: each bar comes out
+    with its label when the next one arrives, and the newest without one."""
+    extend = _extender(history)
+    values = LABELLED_SCHEMA.names[2:-1]
+    carried_fields = len(STATE_SCHEMA)
+
+    def step(key, batches, state):
+        import pandas as pd
+
+        new = pd.concat(list(batches), ignore_index=True).sort_values("ts", kind="mergesort")
+        carried = state.get if state.exists else None
+        if carried is not None:
+            new = new[new["ts"] > pd.Timestamp(carried[1])]
+        if not len(new):
+            return
+        rows, after = extend(key[0], carried and carried[:carried_fields], new)
+        rows["volume"] = new["volume"].to_numpy(dtype="float64")
+        rows = rows[["symbol", "ts", *values]]
+        state.update((*after, rows[values].iloc[-1].astype("float64").tolist()))
+        if carried is not None:
+            held = pd.DataFrame([[key[0], pd.Timestamp(carried[1]), *carried[carried_fields]]], columns=rows.columns)
+            rows = pd.concat([held.astype(rows.dtypes), rows], ignore_index=True)
+        target = (rows["close"].shift(-1) > rows["close"]).astype("Int32")
+        target.iloc[-1] = pd.NA
+        yield rows.assign(target=target)
+
+    return step
+
+
+def labelled_stream(bars: DataFrame) -> DataFrame:
+    """Rows of ``LABELLED_SCHEMA`` per symbol, with bounded state. A bar that is
+    the newest of its micro-batch comes twice: at once, and later with its label."""
+    return bars.select("symbol", "ts", "close", "volume").groupBy("symbol").applyInPandasWithState(
+        label_fn(),
+        outputStructType=LABELLED_SCHEMA,
+        stateStructType=HOLDING_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def model_rows(labelled: DataFrame) -> DataFrame:
+    """What ``indicator_table`` keeps of all bars, from the rows that
+    ``labelled_stream`` gave so far: complete ones, each symbol's newest bar with label 0."""
+    newest = labelled.filter("target is null").groupBy("symbol").agg(F.max_by(F.struct(*LABELLED_SCHEMA.names[1:-1]), "ts").alias("bar"))
+    newest = newest.select("symbol", "bar.*", F.lit(0).alias("target"))
+    return labelled.filter("target is not null").unionByName(newest).dropna()
+
+
 def preview_indicators(stored: DataFrame, open_bars: DataFrame) -> DataFrame:
     """Indicators of bars that follow the stored ones, from the last rows that
     the stream wrote for each symbol. A group holds those rows and the open bars."""

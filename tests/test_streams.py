@@ -3,6 +3,7 @@ micro-batches, and a restart from the checkpoint changes nothing."""
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -14,6 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import bruteforce as bf
+from candlewick.operators.indicators import indicator_table
+from candlewick.operators.model import FEATURES
 from candlewick.plans import stream_jobs
 from candlewick.sources import payloads as pl
 from candlewick.sources.tables import QUOTE_PAYLOADS, TICKS, table_path
@@ -138,11 +141,23 @@ def test_jobs_follow_hours_split_between_landings(spark, data_dir):
     assert 0 < closed.count() == closed.select("symbol", "ts").distinct().count() < len(exp)
 
 
-def test_signal_refresh_equals_batch_refit(spark, out_root):
-    small = scale_dir("sf0.001")
-    board = spark_pdf(stream_jobs.stream_signal_refresh_job(spark, small, out_root=out_root))
-    root = stream_jobs._root(spark, small, out_root)
-    bars = sbars.read_bars(spark, f"{root}/hourly_bars").drop("n_ticks")
-    batch = spark_pdf(stream_jobs.refresh_board(spark, bars))
-    cols = ["symbol", "ts", "last_price", "change_pct", "direction", "prob_down", "prob_up", "confidence", "signal"]
-    assert_same_rows(board[cols], batch[cols])
+def test_signal_refresh_stores_features_once(spark):
+    """Over two landings, the second starting inside an hour: stored features equal
+    batch ones, the board is a fit on them, and old ones stay as they were written."""
+    landed, out, staging = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    os.mkdir(f"{landed}/ticks.parquet")
+    root = stream_jobs._root(spark, landed, out)
+    first = {}
+    for f in split_into_files(spark, scale_dir("sf0.001"), "ticks", TICKS, "received_at", 2, staging):
+        os.link(f, f"{landed}/ticks.parquet/{os.path.basename(f)}")
+        board = stream_jobs.stream_signal_refresh_job(spark, landed, out_root=out)
+        stored = spark.read.parquet(f"{root}/signal_features")
+        kept = sind.model_rows(stored.select(*sind.LABELLED_SCHEMA.names))
+        batch = indicator_table(sbars.read_bars(spark, f"{root}/hourly_bars").drop("n_ticks"), keys=("symbol",))
+        cols = ["symbol", "ts", *FEATURES, "target"]
+        assert_same_rows(spark_pdf(kept.select(*cols)), spark_pdf(batch.select(*cols)), rtol=1e-7, atol=1e-7)
+        assert_same_rows(spark_pdf(board.drop("refresh")), spark_pdf(stream_jobs.refresh_board(kept).select(*board.columns[:-1])))
+        written = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{root}/signal_features/refresh=*/*.parquet")}
+        assert len(written) > len(first) and first.items() <= written.items()
+        first = written
+    assert stored.groupBy("symbol", "ts").count().filter("count > 2").isEmpty()
