@@ -286,17 +286,17 @@ def _replay_fn(spans: Sequence[int], value: str):
 
 
 def adaptive_block_seconds(ticks: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Per symbol, the longest block length from ``BLOCK_CHOICES`` whose
-    expected size on the symbol's busiest day stays within ``block_rows``.
+    """Per symbol, the longest block length from ``BLOCK_CHOICES`` with which a
+    block holds at most ``block_rows`` ticks at the pace of its busiest hour.
 
-    One small aggregation (partial counts per symbol and day): a hot symbol
-    gets short blocks, a sparse one day-long blocks.
+    One small aggregation (partial counts per symbol and hour): a hot symbol or
+    one with bursts gets short blocks, a sparse one day-long blocks.
     """
-    daily = ticks.groupBy("symbol", F.to_date("ts").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-    busiest = daily.groupBy("symbol").agg(F.max("_n").alias("_n"))
+    hourly = ticks.groupBy("symbol", bucket_start(F.col("ts"), 3600).alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    busiest = hourly.groupBy("symbol").agg(F.max("_n").alias("_n"))
     pick = None
     for secs in sorted(BLOCK_CHOICES, reverse=True):
-        fits = F.col("_n") * F.lit(secs) <= F.lit(block_rows * 86400)
+        fits = F.col("_n") * F.lit(secs) <= F.lit(block_rows * 3600)
         pick = (F.when if pick is None else pick.when)(fits, F.lit(secs))
     return busiest.select("symbol", pick.otherwise(F.lit(BLOCK_CHOICES[0])).alias("_block_seconds"))
 
@@ -313,7 +313,7 @@ def ema_blocked(
     ``(ts, seq)`` within each symbol, computed block by block.
 
     Blocks are ``block_seconds`` long when given; otherwise each symbol's
-    block length adapts to its busiest day so a block holds about
+    block length adapts to its busiest hour so a block holds about
     ``block_rows`` ticks at most. The ticks are read several times, so pass a
     written table rather than a plan that must be computed again.
     """
