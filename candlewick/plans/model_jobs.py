@@ -3,7 +3,6 @@ per-series forests."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,8 +174,9 @@ def save_model(bars: DataFrame, path: str, **forest) -> None:
     statistics = save_and_reload(model.scaling_statistics(features).join(starts, list(SERIES)), f"{path}/statistics")
     fitted = model.forest_fit(materialize(model.scale(features, statistics)), **forest)
     if fitted is not None:
-        fitted.write().overwrite().save(f"{path}/forest")
-    save_and_reload(bars.sparkSession.createDataFrame([(fitted is not None,)], "fitted boolean"), f"{path}/about")
+        fitted.save(f"{path}/forest")
+    parts = len(fitted.parts) if fitted is not None else 0
+    save_and_reload(bars.sparkSession.createDataFrame([(parts,)], "forest_parts int"), f"{path}/about")
 
 
 def score_with_saved(bars: DataFrame, path: str) -> DataFrame:
@@ -184,8 +184,8 @@ def score_with_saved(bars: DataFrame, path: str) -> DataFrame:
     last training row, by the model saved under ``path`` and without a fit."""
     spark = bars.sparkSession
     statistics = spark.read.parquet(f"{path}/statistics")
-    fitted = spark.read.parquet(f"{path}/about").first().fitted
-    forest = RandomForestClassificationModel.load(f"{path}/forest") if fitted else None
+    parts = spark.read.parquet(f"{path}/about").first().forest_parts
+    forest = model.Forest.load(f"{path}/forest", parts) if parts else None
     span = statistics.select(*SERIES, "first_ts", "last_ts")
     known = bars.join(span, list(SERIES)).filter(F.col("ts") >= F.col("first_ts"))
     rows = indicator_table(known).filter(F.col("ts") > F.col("last_ts"))

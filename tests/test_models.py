@@ -116,3 +116,26 @@ def test_request_board_agrees_with_status(spark):
     assert m[m.status != "ok"].signal.isna().all()
     known = ok[ok.prob_up.notna()]
     assert np.allclose(known.prob_up + known.prob_down, 1.0)
+
+
+def test_large_partitions_are_fitted_in_passes(spark, monkeypatch, out_root):
+    """Each pass holds a bounded number of rows times trees, and together they are one forest."""
+    assert model.trees_by_pass(300, 390_000, 16) == [300]
+    for rows in (4_000_000, 24_000_000):
+        trees = model.trees_by_pass(300, rows, model.training_partitions(spark, rows))
+        assert sum(trees) == 300 and max(trees) * model.PARTITION_ROWS <= 1.1 * model.PASS_TREE_ROWS
+
+    monkeypatch.setattr(model, "PASS_TREE_ROWS", 100)
+    rows = feature_rows(spark, {"A": (150, lambda x, i, n: x[0] > 0), "B": (90, lambda x, i, n: x[0] > 0)})
+    z = model.standardize(model.feature_matrix(rows)).cache()
+    forest = model.forest_fit(z, numTrees=20)
+    assert [part.getNumTrees for part in forest.parts] == [7, 7, 6]
+    assert len({part.trees[0].toDebugString.split("\n", 1)[1] for part in forest.parts}) == 3
+    assert np.isclose(sum(v for _, v in model.feature_importances(forest)), 1.0)
+    got = spark_pdf(model.forest_probabilities(forest, z)).sort_values(["symbol", "ts"])
+    labels = spark_pdf(z).sort_values(["symbol", "ts"]).target
+    assert np.allclose(got.prob_down + got.prob_up, 1.0)
+    assert ((got.prob_up > 0.5).to_numpy() == (labels == 1).to_numpy()).mean() > 0.95
+    forest.save(f"{out_root}/passes")
+    loaded = model.Forest.load(f"{out_root}/passes", len(forest.parts))
+    assert np.array_equal(spark_pdf(model.forest_probabilities(loaded, z)).sort_values(["symbol", "ts"]).prob_up, got.prob_up)
