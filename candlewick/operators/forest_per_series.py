@@ -31,6 +31,28 @@ from candlewick.operators.model import FEATURES, FOREST, LABEL
 def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, tried: int, seed: int):
     label_col = LABEL
 
+    # Series of equal length share their draws; a few lengths are kept at a time.
+    drawn = {}
+
+    def draws(n, m):
+        """Per tree, bootstrap counts and then one feature order per level, from the
+        tree's own stream; they depend on the number of rows alone."""
+        import numpy as np
+
+        if n in drawn:
+            return drawn[n]
+        if len(drawn) >= 16:
+            drawn.clear()
+        counts = np.empty((trees, n))
+        perms = np.empty((trees, depth, m), dtype="int64")
+        for t in range(trees):
+            rng = np.random.default_rng([seed, t])
+            counts[t] = np.bincount(rng.integers(0, n, n), minlength=n)
+            for level in range(depth):
+                perms[t, level] = rng.permutation(m)
+        drawn[n] = counts, perms
+        return drawn[n]
+
     def score(pdf):
         import numpy as np
         import pandas as pd
@@ -46,20 +68,11 @@ def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, t
         X = pdf[zcols].to_numpy(dtype="float64")
         q = X[-1]
         n, m = X.shape
-        # Per tree: bootstrap counts, then one feature order per level, drawn
-        # from the tree's own stream.
-        counts = np.empty((trees, n))
-        perms = np.empty((trees, depth, m), dtype="int64")
-        for t in range(trees):
-            rng = np.random.default_rng([seed, t])
-            counts[t] = np.bincount(rng.integers(0, n, n), minlength=n)
-            for level in range(depth):
-                perms[t, level] = rng.permutation(m)
+        counts, perms = draws(n, m)
         order = np.argsort(X, axis=0, kind="mergesort")
         xs = np.take_along_axis(X, order, axis=0)
         inside = counts > 0
         active = np.ones(trees, dtype=bool)
-        pos_idx = np.arange(n)
         for level in range(depth):
             # Work only on trees whose path is still splitting.
             act = np.flatnonzero(active)
@@ -76,36 +89,45 @@ def _path_forest_fn(keys: list[str], zcols: list[str], trees: int, depth: int, t
                 break
             k = len(act)
             rows = np.arange(k)
-            big = np.where(ins_a[:, :, None], X[None, :, :], np.inf).min(axis=1)
-            small = np.where(ins_a[:, :, None], X[None, :, :], -np.inf).max(axis=1)
-            varies = small > big
+            # Each tree's own rows in the order of each feature.
+            ordered = [ins_a[:, order[:, f]] for f in range(m)]
+            varies = np.empty((k, m), dtype=bool)
+            for f, ins in enumerate(ordered):
+                varies[:, f] = xs[n - 1 - ins[:, ::-1].argmax(axis=1), f] > xs[ins.argmax(axis=1), f]
             order_l = perms[act, level]
             ranked = np.take_along_axis(varies, order_l, axis=1)
             candidate_in_order = ranked & (np.cumsum(ranked, axis=1) <= tried)
+            candidate = np.zeros((k, m), dtype=bool)
+            np.put_along_axis(candidate, order_l, candidate_in_order, axis=1)
             cost = np.full((k, m), np.inf)
             thr = np.zeros((k, m))
             for f in range(m):
-                o = order[:, f]
-                ws = w[:, o]
+                trying = np.flatnonzero(candidate[:, f])
+                if not trying.size:
+                    continue
+                # Only the node's rows, padded to the largest node by rows of no weight.
+                ins = ordered[f][trying]
+                size = ins.sum(axis=1)[:, None]
+                filled = np.arange(size.max()) < size
+                member = np.zeros(filled.shape, dtype="int64")
+                member[filled] = order[np.nonzero(ins)[1], f]
+                ws = np.where(filled, counts[act[trying][:, None], member], 0.0)
+                x = X[member, f]
                 cw = np.cumsum(ws, axis=1)[:, :-1]
-                cp = np.cumsum(ws * y[o], axis=1)[:, :-1]
-                rw = tot[:, None] - cw
-                rp = pos[:, None] - cp
+                cp = np.cumsum(ws * y[member], axis=1)[:, :-1]
+                rw = tot[trying, None] - cw
+                rp = pos[trying, None] - cp
                 with np.errstate(divide="ignore", invalid="ignore"):
                     fl = cp / cw
                     fr = rp / rw
                     c = cw * (1.0 - fl**2 - (1.0 - fl) ** 2) + rw * (1.0 - fr**2 - (1.0 - fr) ** 2)
-                ok = (xs[1:, f] > xs[:-1, f])[None, :] & (cw > 0) & (rw > 0)
-                c = np.where(ok, c, np.inf)
+                c = np.where((x[:, 1:] > x[:, :-1]) & (rw > 0), c, np.inf)
                 i = np.argmin(c, axis=1)
-                cost[:, f] = c[rows, i]
-                ins = ins_a[:, o]
-                last_in = np.maximum.accumulate(np.where(ins, pos_idx, -1), axis=1)
-                next_in = np.minimum.accumulate(np.where(ins, pos_idx, n)[:, ::-1], axis=1)[:, ::-1]
-                left = xs[np.clip(last_in[rows, i], 0, n - 1), f]
-                right = xs[np.clip(next_in[rows, np.minimum(i + 1, n - 1)], 0, n - 1), f]
+                each = np.arange(len(trying))
+                cost[trying, f] = c[each, i]
+                left, right = x[each, i], x[each, i + 1]
                 mid = (left + right) / 2.0
-                thr[:, f] = np.where(mid == right, left, mid)
+                thr[trying, f] = np.where(mid == right, left, mid)
             in_order = np.take_along_axis(cost, order_l, axis=1)
             in_order = np.where(candidate_in_order, in_order, np.inf)
             pick = np.argmin(in_order, axis=1)

@@ -5,13 +5,15 @@ follows from the probabilities."""
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import model
-from candlewick.operators.forest_per_series import forest_score_per_series
+from candlewick.operators.forest_per_series import _path_forest_fn, forest_score_per_series
 from candlewick.plans import model_jobs
 from conftest import scale_dir
 from helpers import spark_pdf
@@ -139,3 +141,19 @@ def test_large_partitions_are_fitted_in_passes(spark, monkeypatch, out_root):
     forest.save(f"{out_root}/passes")
     loaded = model.Forest.load(f"{out_root}/passes", len(forest.parts))
     assert np.array_equal(spark_pdf(model.forest_probabilities(loaded, z)).sort_values(["symbol", "ts"]).prob_up, got.prob_up)
+
+
+def test_per_series_forest_looks_at_its_nodes_rows_only():
+    """A level weighs the rows of each tree's node for the features it tries, not all rows for all features."""
+    rng = np.random.default_rng(7)
+    n, trees = 1000, 300
+    series = pd.DataFrame(rng.normal(size=(n, len(FEATURES))), columns=[f"z_{f}" for f in FEATURES])
+    series = series.assign(symbol="A", ts=pd.date_range("2025-01-01", periods=n), target=rng.integers(0, 2, n))
+    score = _path_forest_fn(["symbol"], [f"z_{f}" for f in FEATURES], trees, 10, 2, 42)
+    score(series.head(40))
+    tracemalloc.start()
+    up = score(series).prob_up[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert up == float.fromhex("0x1.8e2001dd5e25ep-2")
+    assert peak < 100 * n * trees
