@@ -105,6 +105,24 @@ def test_saved_model_scores_as_the_fitted_one(spark, out_root):
     assert (np.abs(both.prob_up_x - both.prob_up_y) < 1e-6).mean() > 0.98
 
 
+def test_a_forest_of_several_passes_is_saved_whole(spark, out_root, monkeypatch):
+    monkeypatch.setattr(model, "PASS_TREE_ROWS", 1000)
+    fits = []
+    fit = model.forest_fit
+    monkeypatch.setattr(model, "forest_fit", lambda *a, **k: fits.append(fit(*a, **k)) or fits[-1])
+    raw = load(spark, scale_dir("sf0.01"), "vendor_bars")
+    early = bars_ingest(raw.filter(F.col("downloaded_at") < F.to_timestamp(F.lit(model_jobs.CUTOFF))))
+    path = f"{out_root}/model_of_passes"
+    model_jobs.save_model(early, path, **TREES)
+    parts = fits[0].parts
+    assert len(parts) > 1 and sum(part.getNumTrees for part in parts) == TREES["numTrees"]
+    kept = model.Forest.load(f"{path}/forest", spark.read.parquet(f"{path}/about").first().forest_parts)
+    trees = [[tree.toDebugString.split("\n", 1)[1] for part in forest.parts for tree in part.trees] for forest in (fits[0], kept)]
+    assert trees[0] == trees[1]
+    scored = spark_pdf(model_jobs.score_with_saved(bars_ingest(raw), path))
+    assert len(scored) and np.allclose(scored.prob_down + scored.prob_up, 1.0)
+
+
 def test_partitions_follow_the_rows(spark):
     assert model.training_partitions(spark, 1000) == 16
     assert model.training_partitions(spark, 16_000_001) == 81
