@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import model
 from candlewick.operators.forest_per_series import _path_forest_fn, forest_score_per_series
+from candlewick.operators.large_forest import LargeForest
 from candlewick.plans import model_jobs
 from conftest import scale_dir
 from helpers import spark_pdf
@@ -143,6 +144,27 @@ def test_large_partitions_are_fitted_in_passes(spark, monkeypatch, out_root):
     assert np.array_equal(spark_pdf(model.forest_probabilities(loaded, z)).sort_values(["symbol", "ts"]).prob_up, got.prob_up)
 
 
+def test_large_tables_get_a_forest_without_state_per_row(spark, monkeypatch, out_root):
+    """It learns the labels, agrees with MLlib's forest, repeats itself and is saved whole."""
+    rows = feature_rows(spark, {"A": (900, lambda x, i, n: x[0] + x[3] > 0), "B": (700, lambda x, i, n: x[0] + x[3] > 0)})
+    z = model.standardize(model.feature_matrix(rows)).cache()
+    by_mllib = spark_pdf(model.forest_probabilities(model.forest_fit(z, numTrees=40), z)).sort_values(["symbol", "ts"])
+    monkeypatch.setattr(model, "LARGE_FIT_ROWS", 1000)
+    forest = model.forest_fit(z, numTrees=40)
+    assert isinstance(forest.parts[0], LargeForest) and forest.parts[0].getNumTrees == 40
+    got = spark_pdf(model.forest_probabilities(forest, z)).sort_values(["symbol", "ts"])
+    labels = spark_pdf(z).sort_values(["symbol", "ts"]).target.to_numpy()
+    assert len(got) == 1600 and np.allclose(got.prob_down + got.prob_up, 1.0)
+    assert ((got.prob_up > 0.5).to_numpy() == (labels == 1)).mean() > 0.97
+    assert np.abs(got.prob_up.to_numpy() - by_mllib.prob_up.to_numpy()).mean() < 0.05
+    assert np.isclose(sum(v for _, v in model.feature_importances(forest)), 1.0)
+    again = model.forest_fit(z.repartition(5), numTrees=40)
+    assert again.toDebugString == forest.toDebugString
+    forest.save(f"{out_root}/large")
+    loaded = model.Forest.load(f"{out_root}/large", len(forest.parts))
+    assert np.array_equal(spark_pdf(model.forest_probabilities(loaded, z)).sort_values(["symbol", "ts"]).prob_up, got.prob_up)
+
+
 def test_per_series_forest_looks_at_its_nodes_rows_only():
     """A level weighs the rows of each tree's node for the features it tries, not all rows for all features."""
     rng = np.random.default_rng(7)
