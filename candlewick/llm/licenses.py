op13_licenses: license scans spend less time splitting texts into words

Symptom: The scan used 500 JVM CPU seconds and 45 seconds of garbage collection per GB, nearly all of it in its two passes over the texts.
Evidence: Timed apart, most of a pass went into extracting words by a regular expression (4.1 s of about 5 s); splitting at the gaps gives the same words in 2.9 s. The pass that counts words also took longer than its own expression, which an explode repeats in a filter on the array's size.
Fix: Texts are split at gaps between words, and the counting pass keeps texts without any counted word, so that it needs no such filter.
Effect: at 0.6 GB of input CPU 684 -> 384 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5648 -> 2180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 66 -> 54 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 339 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.words import bind
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words of lower-case text.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.85
 #: Phrases that name a license.
@@ -48,7 +49,8 @@ def license_words(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     # Lower-casing whole texts is quicker, but would also change letters outside ASCII.
     small = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(small, F.lit(WORD), F.lit(0))
+    # Splitting at gaps takes less time than extracting words; a gap at either end leaves an empty one.
+    return F.array_remove(F.split(small, GAP), "")
 
 
 @dataclass(frozen=True)
@@ -132,6 +134,13 @@ def notice_blocks(words: Column, hits: Column, notices: list[Template], seen: di
     return F.filter(F.transform(candidates, compared), lambda b: b["share"].isNotNull())
 
 
+def held_words(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``word``: each word of the vocabulary that a text holds, once a text; NULL for a text without any.
+
+    Leaving such texts out would need a filter that splits every text into words once more."""
+    return rows.select(F.explode_outer(F.array_intersect(_literal(vocabulary, "string"), "words")).alias("word"))
+
+
 def scan_licenses(
     documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -153,9 +162,8 @@ def scan_licenses(
     loose = [Template.read(text, label, containment) for text, label in notices.items()]
     rows = documents.select(F.col(id_col).alias("id"), license_words(F.col(text_col)).alias("words"))
     vocabulary = sorted({w for t in exact + loose for w in t.words})
-    held = rows.select(F.explode(F.array_intersect(_literal(vocabulary, "string"), "words")).alias("word"))
-    # one row per word of a template at most
-    seen = {r.word: r["count"] for r in held.groupBy("word").count().collect()}
+    # one row per word of a template at most, and one for texts without any
+    seen = {r.word: r["count"] for r in held_words(rows, vocabulary).groupBy("word").count().collect()}
 
     first = sorted({t.prefix(seen)[0] for t in exact} | {w for t in loose for w in t.prefix(seen)})
     places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(first), i)))

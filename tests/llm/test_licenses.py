@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from candlewick.llm.licenses import CONTAINMENT, NOTICES, PHRASES, scan_licenses
+from candlewick.llm.licenses import CONTAINMENT, NOTICES, PHRASES, held_words, license_words, scan_licenses
 
 SCHEMA = "doc_id long, text string, words string"
 
@@ -65,3 +65,11 @@ def test_own_templates(spark):
     df = spark.createDataFrame([(1, "All rights reserved by Example"), (2, "all rights are reserved")], "doc_id long, text string")
     found = scan_licenses(df, {"all rights reserved": "closed"}, {}).orderBy("doc_id").collect()
     assert [(r.n_base, r.labels) for r in found] == [(1, "closed"), (0, "")]
+
+
+def test_texts_are_split_into_words_once_to_count_them(spark):
+    df = spark.createDataFrame([("the MIT license, the",), (" mit ",), ("",), (None,), ("other",)], "text string")
+    held = held_words(df.select(license_words(df.text).alias("words")), ["license", "mit"])
+    assert sorted(r.word or "" for r in held.collect()) == ["", "", "", "license", "mit", "mit"]
+    plan = held._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1, plan
